@@ -264,7 +264,7 @@ def quarantine_summary(checked: DataFrame) -> DataFrame:
     )
 
 
-def encode_envelopes(raw: DataFrame) -> DataFrame:
+def encode_envelopes(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows back into keyed wire messages for replay.
 
     ``data`` is padded base64 of one JSON object with the eleven event fields
@@ -283,6 +283,8 @@ def encode_envelopes(raw: DataFrame) -> DataFrame:
     )
     body = F.to_json(obj, {"ignoreNullFields": "false"})
     return raw.select(
-        F.base64(F.encode(body, "UTF-8")).alias("data"),
+        *keep,
+        # Some Spark versions wrap long base64 text into lines; the wire form is one line.
+        F.regexp_replace(F.base64(F.encode(body, "UTF-8")), "[\\r\\n]", "").alias("data"),
         F.coalesce(F.col("device_id"), F.lit("unknown")).alias("partition_key"),
     )

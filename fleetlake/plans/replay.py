@@ -20,9 +20,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import AsOf, to_utc
+from fleetlake.functions.clock import AsOf, to_utc, ts_lit
+from fleetlake.functions.sizing import broadcast_if_small, with_dense_index
 from fleetlake.operators.staging import MAX_CLOCK_SKEW, REQUIRED_COLUMNS
-from fleetlake.plans.etl import DIM_DEVICES_TABLE, publish_dim_devices
+from fleetlake.plans.etl import DIM_DEVICES_TABLE
 from fleetlake.plans.settings import REPLAY_FIRST_RUN, REPLAY_LAST_RUN
 from fleetlake.schemas import DIM_DEVICES
 from fleetlake.session import configure, new_work_dir
@@ -123,21 +124,49 @@ def device_state_changes(raw: DataFrame, first_run: AsOf, last_run: AsOf,
     )
 
 
+def merge_changes(dim: DataFrame, changes: DataFrame, run_at: AsOf, first_key: int, rows: int) -> DataFrame:
+    """One run's type 2 merge when every batch device is new or changed.
+
+    Equal to :func:`fleetlake.operators.star.scd2_merge` with absent devices
+    kept, for a batch holding only states that differ from the device's current
+    row: each batch device's current row closes at ``run_at`` and a new row opens
+    with keys ``first_key, first_key + 1, ...`` in device id order.
+    """
+    at = ts_lit(run_at)
+    ids = broadcast_if_small(changes.select("device_id"), rows=rows)
+    touched = dim.join(ids, "device_id", "left_semi")
+    closed = touched.select(
+        "device_sk", "device_id", "firmware_version", "facility_id", "valid_from",
+        F.when(F.col("is_current"), at).otherwise(F.col("valid_to")).alias("valid_to"),
+        F.lit(False).alias("is_current"),
+    )
+    opened = with_dense_index(changes, "device_id", "device_sk", start=first_key, rows=rows).select(
+        "device_sk", "device_id", "firmware_version", "facility_id", at.alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
+    )
+    return dim.join(ids, "device_id", "left_anti").unionByName(closed).unionByName(opened)
+
+
 def replay_hourly_etl(spark: SparkSession, lake: Lake, raw: DataFrame, first_run: AsOf = REPLAY_FIRST_RUN,
                       last_run: AsOf = REPLAY_LAST_RUN) -> DataFrame:
     """Run the device-dimension part of every hourly run in order; return the final dimension.
 
-    Each run with state changes merges them into the dimension the previous
-    run published and publishes the result as a new snapshot.
+    Each run with state changes reads the dimension the previous run
+    published, merges its changes and publishes the result as a new snapshot:
+    one write per run. Key numbering continues from the previous run's
+    largest key, which the loop carries forward from the per-run batch sizes.
     """
     configure(spark)
     first = to_utc(first_run)
     changes = device_state_changes(raw, first, last_run).checkpoint(eager=True)
-    run_indexes = [r[0] for r in changes.select("k").distinct().orderBy("k").collect()]
-    for k in run_indexes:
+    sizes = changes.groupBy("k").agg(F.count(F.lit(1)).alias("n")).orderBy("k").collect()
+    next_key = 1
+    for k, n in ((int(r["k"]), int(r["n"])) for r in sizes):
         run_at: datetime = first + timedelta(hours=k)
+        dim = lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
         batch = changes.where(F.col("k") == k).drop("k")
-        publish_dim_devices(spark, lake, batch, run_at)
+        lake.publish(merge_changes(dim, batch, run_at, next_key, n), *DIM_DEVICES_TABLE)
+        next_key += n
     return lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
 
 

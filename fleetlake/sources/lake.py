@@ -71,8 +71,13 @@ def version_path(table_root: str, version: int) -> str:
 
 
 def current_snapshot_path(spark: SparkSession, table_root: str) -> str | None:
-    versions = committed_versions(spark, table_root)
-    return version_path(table_root, versions[-1]) if versions else None
+    """The newest version folder with a commit marker (checked newest first)."""
+    fs, _ = _fs_path(spark, table_root)
+    for version in reversed(_all_versions(spark, table_root)):
+        path = version_path(table_root, version)
+        if fs.exists(_fs_path(spark, f"{path}/_SUCCESS")[1]):
+            return path
+    return None
 
 
 def read_snapshot(spark: SparkSession, table_root: str, schema: StructType | None = None,
