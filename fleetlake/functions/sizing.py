@@ -78,3 +78,16 @@ def with_dense_index(
         .withColumn(index_col, base + F.col("_offset") + F.col("_local"))
         .drop("_bucket", "_local", "_offset")
     )
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
+
+    For CPU-heavy row work (parsing and validating JSON) on inputs that arrive
+    as few large splits; inputs already split wider are left alone, so large
+    scans pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import utc_date_text, utc_hour_text
+from fleetlake.functions.sizing import spread_for_cpu
 from fleetlake.schemas import (
     ALLOWED_FIELDS,
     EVENT_TYPES,
@@ -128,7 +129,7 @@ def validate_events(decoded: DataFrame) -> DataFrame:
         return F.try_element_at(f, F.lit(name))
 
     allowed = F.array(*[F.lit(k) for k in ALLOWED_FIELDS])
-    unknown = F.exists(F.map_keys(f), lambda k: ~F.array_contains(allowed, k))
+    unknown = F.size(F.array_except(F.map_keys(f), allowed)) > 0
     missing = F.lit(False)
     for name in REQUIRED_FIELDS:
         missing = missing | _is_null_value(field(name))
@@ -161,8 +162,12 @@ def validate_events(decoded: DataFrame) -> DataFrame:
 
 
 def check_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Decode and validate: every envelope with ``payload``, ``event_id`` and ``reject_reason``."""
-    return validate_events(decode_envelopes(envelopes))
+    """Decode and validate: every envelope with ``payload``, ``event_id`` and ``reject_reason``.
+
+    Parsing dominates the cost, so an input that arrives in fewer splits than
+    there are cores is spread over all of them first.
+    """
+    return validate_events(decode_envelopes(spread_for_cpu(envelopes)))
 
 
 def flatten_events(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

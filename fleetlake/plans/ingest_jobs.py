@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import utc_date_text, utc_hour_text
+from fleetlake.functions.sizing import spread_for_cpu
 from fleetlake.operators import ingest
 from fleetlake.schemas import INGEST_METRICS, RAW_EVENT_COLUMNS
 from fleetlake.session import configure, new_work_dir
@@ -109,7 +110,7 @@ def parse_backfill_lines(lines: DataFrame) -> DataFrame:
         & F.schema_of_variant(first).startswith("OBJECT<")
     )
     fields = F.when(one_object, F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
-    df = lines.select(fields.alias("_f")).where(F.col("_f").isNotNull())
+    df = spread_for_cpu(lines).select(F.explode(F.array(fields)).alias("_f")).where(F.col("_f").isNotNull())
 
     def value(name: str):
         return F.try_element_at(F.col("_f"), F.lit(name))

@@ -31,6 +31,8 @@ from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import read_table
 
 HOUR_US = 3_600_000_000
+# Dimension versions up to this many rows are written as one file.
+SINGLE_FILE_ROWS = 1_000_000
 
 
 def _run_index(instant_us: Column, first_us: int) -> Column:
@@ -91,7 +93,7 @@ def device_state_changes(raw: DataFrame, first_run: AsOf, last_run: AsOf,
         F.col("kept._dev").alias("device_id"),
         F.struct(F.col("kept.event_ts").alias("ts"), F.col("event_id"), F.col("kept._fw").alias("fw"),
                  F.col("kept._fac").alias("fac")).alias("val"),
-    )
+    ).checkpoint(eager=True)  # read four times below; about one row per event
 
     open_ended = intervals.where(F.col("to_k").isNull()).groupBy("device_id", F.col("from_k").alias("k")).agg(
         F.max("val").alias("a")
@@ -124,27 +126,27 @@ def device_state_changes(raw: DataFrame, first_run: AsOf, last_run: AsOf,
     )
 
 
-def merge_changes(dim: DataFrame, changes: DataFrame, run_at: AsOf, first_key: int, rows: int) -> DataFrame:
+def merge_changes(dim: DataFrame, opened: DataFrame, run_at: AsOf, rows: int) -> DataFrame:
     """One run's type 2 merge when every batch device is new or changed.
 
-    Equal to :func:`fleetlake.operators.star.scd2_merge` with absent devices
-    kept, for a batch holding only states that differ from the device's current
-    row: each batch device's current row closes at ``run_at`` and a new row opens
-    with keys ``first_key, first_key + 1, ...`` in device id order.
+    ``opened`` holds the run's new versions with their keys. Equal to
+    :func:`fleetlake.operators.star.scd2_merge` with absent devices kept, for
+    a batch holding only states that differ from the device's current row: each
+    batch device's current row closes at ``run_at`` and its new row opens.
     """
     at = ts_lit(run_at)
-    ids = broadcast_if_small(changes.select("device_id"), rows=rows)
+    ids = broadcast_if_small(opened.select("device_id"), rows=rows)
     touched = dim.join(ids, "device_id", "left_semi")
     closed = touched.select(
         "device_sk", "device_id", "firmware_version", "facility_id", "valid_from",
         F.when(F.col("is_current"), at).otherwise(F.col("valid_to")).alias("valid_to"),
         F.lit(False).alias("is_current"),
     )
-    opened = with_dense_index(changes, "device_id", "device_sk", start=first_key, rows=rows).select(
+    new_rows = opened.select(
         "device_sk", "device_id", "firmware_version", "facility_id", at.alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
     )
-    return dim.join(ids, "device_id", "left_anti").unionByName(closed).unionByName(opened)
+    return dim.join(ids, "device_id", "left_anti").unionByName(closed).unionByName(new_rows)
 
 
 def replay_hourly_etl(spark: SparkSession, lake: Lake, raw: DataFrame, first_run: AsOf = REPLAY_FIRST_RUN,
@@ -153,20 +155,26 @@ def replay_hourly_etl(spark: SparkSession, lake: Lake, raw: DataFrame, first_run
 
     Each run with state changes reads the dimension the previous run
     published, merges its changes and publishes the result as a new snapshot:
-    one write per run. Key numbering continues from the previous run's
-    largest key, which the loop carries forward from the per-run batch sizes.
+    one write per run. A run numbers its new versions after every key issued
+    before it, in device id order, so all keys are assigned up front in
+    ``(run, device_id)`` order.
     """
     configure(spark)
     first = to_utc(first_run)
-    changes = device_state_changes(raw, first, last_run).checkpoint(eager=True)
-    sizes = changes.groupBy("k").agg(F.count(F.lit(1)).alias("n")).orderBy("k").collect()
-    next_key = 1
-    for k, n in ((int(r["k"]), int(r["n"])) for r in sizes):
+    changes = device_state_changes(raw, first, last_run)
+    order = F.concat(F.lpad(F.col("k").cast("string"), 12, "0"), F.col("device_id"))
+    keyed = with_dense_index(changes.withColumn("_order", order), "_order", "device_sk").drop("_order")
+    keyed = keyed.checkpoint(eager=True)
+    sizes = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("device_sk").alias("top")).orderBy("k")
+    for k, n, top in ((int(r["k"]), int(r["n"]), int(r["top"])) for r in sizes.collect()):
         run_at: datetime = first + timedelta(hours=k)
         dim = lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
-        batch = changes.where(F.col("k") == k).drop("k")
-        lake.publish(merge_changes(dim, batch, run_at, next_key, n), *DIM_DEVICES_TABLE)
-        next_key += n
+        merged = merge_changes(dim, keyed.where(F.col("k") == k).drop("k"), run_at, n)
+        # The dimension holds one row per device version; while that is small,
+        # each version is written as a single file so later runs read one file.
+        if top <= SINGLE_FILE_ROWS:
+            merged = merged.coalesce(1)
+        lake.publish(merged, *DIM_DEVICES_TABLE)
     return lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
 
 

@@ -202,8 +202,11 @@ def write_quarantine(rejects: DataFrame, path: str, stream_batch: int | None = N
     if stream_batch is not None:
         out = out.withColumn("stream_batch", F.lit(int(stream_batch)).cast("long"))
         parts.append("stream_batch")
+    # One writer per minute folder (one file each), folders spread over all
+    # cores: a day replayed as one batch touches ~1,400 folders.
+    writers = rejects.sparkSession.sparkContext.defaultParallelism
     (
-        out.hint("rebalance", "batch_id")
+        out.repartition(writers, "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
