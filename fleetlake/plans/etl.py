@@ -15,8 +15,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.functions.clock import AsOf, to_utc
 from fleetlake.operators import health, staging, star
@@ -61,11 +60,11 @@ def run_etl(spark: SparkSession, lake: Lake, raw: DataFrame, as_of: AsOf,
     run = RunRecord(started_at=utc_now())
     tables: dict[str, str] = {}
     try:
-        # The raw row count is observed while staging is built: one scan, not two.
-        seen = Observation("raw_read")
-        observed = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
-        path, clean_rows = lake.publish(staging.events_clean(observed, as_of), *STAGING)
-        run.raw_records_read = int(seen.get["rows"])
+        # A plain count (Parquet answers it from file footers); a count observed
+        # inside the staging plan would run in a shuffle map stage, where a
+        # re-run after a lost executor can add its rows twice.
+        run.raw_records_read = raw.count()
+        path, clean_rows = lake.publish(staging.events_clean(raw, as_of), *STAGING)
         tables["events_clean"] = path
         clean = lake.read(spark, *STAGING, schema=EVENTS_CLEAN)
 

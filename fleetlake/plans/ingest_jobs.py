@@ -13,7 +13,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import utc_date_text, utc_hour_text
@@ -136,11 +136,9 @@ def parse_backfill_lines(lines: DataFrame) -> DataFrame:
 def backfill_load(lines: DataFrame, raw_path: str) -> dict:
     """Append parsed history lines to the raw zone; return loaded and dropped line counts."""
     parsed = parse_backfill_lines(lines)
-    from pyspark.sql import Observation
-
     obs = Observation("backfill")
-    write_raw_events(parsed.observe(obs, F.count(F.lit(1)).alias("loaded")), raw_path)
-    loaded = int(obs.get.get("loaded", 0))
+    write_raw_events(parsed, raw_path, observation=obs)
+    loaded = int(obs.get.get("rows", 0))
     total = lines.count()
     return {"loaded": loaded, "dropped": total - loaded}
 

@@ -98,7 +98,9 @@ def publish_snapshot(df: DataFrame, table_root: str, catalog_table: str | None =
                      partition_by: list[str] | None = None) -> tuple[str, int]:
     """Write ``df`` as the next version of the table and return ``(path, rows)``.
 
-    The row count is observed during the write, not by a second query. The
+    The row count is observed by the writing tasks themselves (the result
+    stage, where each task's count is applied exactly once), not by a second
+    query. The
     new version is written to its own folder; the previous one stays readable
     until this commit and is never touched.
     """
@@ -170,19 +172,21 @@ class Lake:
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
-def write_raw_events(rows: DataFrame, path: str) -> None:
+def write_raw_events(rows: DataFrame, path: str, observation: Observation | None = None) -> None:
     """Append rows to the raw zone in ``dt=/hour=`` folders.
 
     ``rebalance`` groups each folder's rows into few tasks, and adaptive
     execution splits a folder that is far larger than the rest, so a busy hour
     is written by several tasks rather than one; files are capped in rows.
-    An empty input writes nothing.
+    An empty input writes nothing. An ``observation`` counts the written rows
+    in the writing stage itself, where each task's count is applied once.
     """
     cols = [f.name for f in RAW_EVENTS.fields]
+    out = rows.select(*cols).hint("rebalance", "dt", "hour")
+    if observation is not None:
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
-        rows.select(*cols)
-        .hint("rebalance", "dt", "hour")
-        .write.mode("append")
+        out.write.mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("dt", "hour")
         .parquet(path)
