@@ -18,8 +18,8 @@ from fleetlake.functions.sizing import broadcast_if_small
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 SILENCE = timedelta(minutes=30)
-# Largest relative standard error allowed for the approximate device counts.
-APPROX_RSD = 0.02
+# Relative standard error of the approximate device counts (5% is five standard errors).
+APPROX_RSD = 0.01
 # Approximate hourly counts at or below this are replaced by exact counts.
 EXACT_BELOW = 200
 
