@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AsOf = datetime | str
@@ -38,6 +38,24 @@ def since(col: str | Column, as_of: AsOf, lookback: timedelta) -> Column:
     return c >= ts_lit(to_utc(as_of) - lookback)
 
 
+# Partition column of published facts: the UTC date of the event time.
+EVENT_DATE = "event_date"
+
+
+def in_window(df: DataFrame, as_of: AsOf, lookback: timedelta, col: str = "event_ts") -> DataFrame:
+    """Rows of ``df`` in the lookback window (:func:`since`).
+
+    When ``df`` carries the ``event_date`` partition column of published facts,
+    the matching date bound is added as well, so the scan skips every folder
+    before the window instead of reading all history.
+    """
+    out = df.where(since(col, as_of, lookback))
+    if EVENT_DATE in df.columns:
+        first_day = (to_utc(as_of) - lookback).date().isoformat()
+        out = out.where(F.col(EVENT_DATE) >= F.lit(first_day).cast("date"))
+    return out
+
+
 def hour_bucket(col: str | Column) -> Column:
     """The UTC hour an instant falls in (jobs run with a UTC session)."""
     c = F.col(col) if isinstance(col, str) else col

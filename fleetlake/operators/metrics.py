@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import AsOf, hour_bucket, since
+from fleetlake.functions.clock import AsOf, hour_bucket, in_window
 from fleetlake.functions.sizing import broadcast_if_small
 
 DAY = timedelta(days=1)
@@ -40,7 +40,7 @@ def _with_dim(facts: DataFrame, dim: DataFrame, cols: list[str], dim_rows: int |
 def error_rate_by_device(facts: DataFrame, dim: DataFrame, as_of: AsOf, lookback: timedelta = DAY,
                          dim_rows: int | None = None) -> DataFrame:
     """Share of each device's events in the window that are errors, highest first."""
-    window = facts.where(since("event_ts", as_of, lookback)).select("device_sk", "event_type")
+    window = in_window(facts, as_of, lookback).select("device_sk", "event_type")
     return (
         _with_dim(window, dim, ["device_id"], dim_rows)
         .groupBy("device_id")
@@ -53,7 +53,7 @@ def error_rate_by_device(facts: DataFrame, dim: DataFrame, as_of: AsOf, lookback
 def top_error_codes(errors: DataFrame, as_of: AsOf, lookback: timedelta = WEEK, k: int = 10) -> DataFrame:
     """The ``k`` most frequent codes; NULL is its own group; ties by code, NULL last."""
     return (
-        errors.where(since("event_ts", as_of, lookback))
+        in_window(errors, as_of, lookback)
         .groupBy("error_code")
         .agg(F.count(F.lit(1)).alias("error_count"))
         .orderBy(F.col("error_count").desc(), F.col("error_code").asc_nulls_last())
@@ -73,7 +73,7 @@ def mtbe_per_device(errors: DataFrame, dim: DataFrame, as_of: AsOf, lookback: ti
     """
     secs = F.unix_seconds(F.col("event_ts"))
     per_key = (
-        errors.where(since("event_ts", as_of, lookback))
+        in_window(errors, as_of, lookback)
         .groupBy("device_sk")
         .agg(
             (F.count(F.lit(1)) - 1).alias("gaps"),
@@ -100,7 +100,7 @@ def silent_devices(facts: DataFrame, dim: DataFrame, as_of: AsOf, silence: timed
     An event stamped up to an hour ahead counts as recent. Devices with a
     current row that never reported are listed.
     """
-    recent = facts.where(since("event_ts", as_of, silence)).select("device_sk")
+    recent = in_window(facts, as_of, silence).select("device_sk")
     return (
         dim.where(F.col("is_current"))
         .join(recent, "device_sk", "left_anti")
@@ -112,7 +112,7 @@ def silent_devices(facts: DataFrame, dim: DataFrame, as_of: AsOf, silence: timed
 def firmware_cohort_errors(facts: DataFrame, dim: DataFrame, as_of: AsOf, lookback: timedelta = WEEK,
                            dim_rows: int | None = None) -> DataFrame:
     """Error share per firmware version of the dimension row the facts point at."""
-    window = facts.where(since("event_ts", as_of, lookback)).select("device_sk", "event_type")
+    window = in_window(facts, as_of, lookback).select("device_sk", "event_type")
     return (
         _with_dim(window, dim, ["firmware_version"], dim_rows)
         .groupBy("firmware_version")
@@ -132,7 +132,7 @@ def anomaly_error_burst(errors: DataFrame, dim: DataFrame, as_of: AsOf, lookback
     per hour of the lookback, so the statistics window is bounded.
     """
     hourly = (
-        errors.where(since("event_ts", as_of, lookback))
+        in_window(errors, as_of, lookback)
         .groupBy("device_sk", hour_bucket("event_ts").alias("hour_bucket"))
         .agg(F.count(F.lit(1)).alias("error_count"))
     )
@@ -155,7 +155,7 @@ def anomaly_error_burst(errors: DataFrame, dim: DataFrame, as_of: AsOf, lookback
 def overview_totals(facts: DataFrame, as_of: AsOf, lookback: timedelta = DAY) -> DataFrame:
     """Always one row: events, exact distinct active devices and error share (0.0 when empty)."""
     return (
-        facts.where(since("event_ts", as_of, lookback))
+        in_window(facts, as_of, lookback)
         .agg(
             F.count(F.lit(1)).alias("total_events"),
             F.count_distinct("device_sk").alias("active_devices"),
@@ -173,7 +173,7 @@ def overview_totals_approx(facts: DataFrame, as_of: AsOf, lookback: timedelta =
     shuffle of every distinct key; an empty window gives exactly 0.
     """
     return (
-        facts.where(since("event_ts", as_of, lookback))
+        in_window(facts, as_of, lookback)
         .agg(
             F.count(F.lit(1)).alias("total_events"),
             F.approx_count_distinct("device_sk", rsd).alias("active_devices"),
@@ -191,7 +191,7 @@ def hourly_active_devices_approx(facts: DataFrame, as_of: AsOf, lookback: timede
     at most ``exact_below`` are small by construction, and for those the exact
     distinct count replaces the estimate, so small counts are exact.
     """
-    window = facts.where(since("event_ts", as_of, lookback)).select(
+    window = in_window(facts, as_of, lookback).select(
         hour_bucket("event_ts").alias("hour_bucket"), "device_sk"
     )
     approx = window.groupBy("hour_bucket").agg(F.approx_count_distinct("device_sk", rsd).alias("_approx"))
@@ -211,7 +211,7 @@ def hourly_active_devices_approx(facts: DataFrame, as_of: AsOf, lookback: timede
 def events_per_hour(facts: DataFrame, as_of: AsOf, lookback: timedelta = WEEK) -> DataFrame:
     """Hourly event and error counts over the window, oldest hour first; empty hours absent."""
     return (
-        facts.where(since("event_ts", as_of, lookback))
+        in_window(facts, as_of, lookback)
         .groupBy(hour_bucket("event_ts").alias("hour_bucket"))
         .agg(F.count(F.lit(1)).alias("event_count"), F.count_if(_is_error()).alias("error_count"))
         .orderBy("hour_bucket")
@@ -231,7 +231,7 @@ def recent_errors(errors: DataFrame, dim: DataFrame, as_of: AsOf, lookback: time
 
     Sort-and-limit plans as a per-partition top-k merged once, never a full sort.
     """
-    window = errors.where(since("event_ts", as_of, lookback))
+    window = in_window(errors, as_of, lookback)
     return (
         _with_dim(window, dim, ["device_id"], dim_rows)
         .select("event_id", "event_ts", "device_id", "error_code", "message")

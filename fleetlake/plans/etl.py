@@ -16,8 +16,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import AsOf, to_utc
+from fleetlake.functions.clock import EVENT_DATE, AsOf, to_utc
 from fleetlake.operators import health, staging, star
 from fleetlake.plans.settings import report_clock
 from fleetlake.schemas import DIM_DEVICES, EVENTS_CLEAN
@@ -76,9 +77,9 @@ def run_etl(spark: SparkSession, lake: Lake, raw: DataFrame, as_of: AsOf,
         )
         dim = lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
 
-        tables["fct_events"] = lake.publish(star.fct_events(clean, dim, dim_rows), "curated", "fct_events")[0]
-        tables["fct_errors"] = lake.publish(star.fct_errors(clean, dim, dim_rows), "curated", "fct_errors")[0]
-        facts = lake.read(spark, "curated", "fct_events")
+        tables["fct_events"] = publish_fact(lake, star.fct_events(clean, dim, dim_rows), "fct_events")
+        tables["fct_errors"] = publish_fact(lake, star.fct_errors(clean, dim, dim_rows), "fct_errors")
+        facts = read_fact(spark, lake, "fct_events")
 
         health.assert_reconciled(health.reconcile_counts(clean, facts, threshold))
         run.clean_records_written = clean_rows
@@ -96,6 +97,21 @@ def run_etl(spark: SparkSession, lake: Lake, raw: DataFrame, as_of: AsOf,
         raise
 
 
+def publish_fact(lake: Lake, facts: DataFrame, name: str) -> str:
+    """Publish a fact table partitioned by the UTC date of its events.
+
+    Lookback reports then read only the folders of their window
+    (:func:`fleetlake.functions.clock.in_window` adds the date bound).
+    """
+    dated = facts.withColumn(EVENT_DATE, F.to_date("event_ts"))
+    return lake.publish(dated.hint("rebalance", EVENT_DATE), "curated", name, partition_by=[EVENT_DATE])[0]
+
+
+def read_fact(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
+    """A published fact table, with its ``event_date`` partition column."""
+    return lake.read(spark, "curated", name)
+
+
 def upsert_staging(spark: SparkSession, lake: Lake, slice_rows: DataFrame, as_of: AsOf) -> tuple[str, int]:
     """Merge a new slice of raw rows into the published staging table.
 
@@ -152,8 +168,8 @@ def _facts_job(spark: SparkSession, tables_dir: str, as_of: AsOf | None, name: s
     _, dim_rows = publish_dim_devices(spark, lake, star.latest_device_state(clean), t, initial_dim=stored)
     dim = lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
     build = star.fct_events if name == "fct_events" else star.fct_errors
-    lake.publish(build(clean, dim, dim_rows), "curated", name)
-    return lake.read(spark, "curated", name)
+    publish_fact(lake, build(clean, dim, dim_rows), name)
+    return read_fact(spark, lake, name).drop(EVENT_DATE)
 
 
 def fct_events_job(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:

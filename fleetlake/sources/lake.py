@@ -158,8 +158,8 @@ class Lake:
     def catalog_name(self, zone: str, name: str) -> str | None:
         return f"{self.catalog_prefix}_{zone}.{name}" if self.catalog_prefix else None
 
-    def publish(self, df: DataFrame, zone: str, name: str) -> tuple[str, int]:
-        return publish_snapshot(df, self.table(zone, name), self.catalog_name(zone, name))
+    def publish(self, df: DataFrame, zone: str, name: str, partition_by: list[str] | None = None) -> tuple[str, int]:
+        return publish_snapshot(df, self.table(zone, name), self.catalog_name(zone, name), partition_by)
 
     def read(self, spark: SparkSession, zone: str, name: str, schema: StructType | None = None,
              initial: DataFrame | None = None) -> DataFrame:

@@ -163,3 +163,22 @@ def test_replay_equals_running_every_hour(spark):
     assert _rows(got.select(*[f.name for f in DIM_DEVICES.fields])) == _rows(dim)
     keys = sorted(r["device_sk"] for r in got.collect())
     assert keys == list(range(1, len(keys) + 1))
+
+
+def test_published_facts_prune_by_date_and_match_reports(spark, small_tables):
+    from fleetlake.operators import metrics
+    from fleetlake.plans import dashboard
+
+    lake = _lake()
+    as_of = "2026-03-16T00:00:00Z"
+    etl.run_etl(spark, lake, read_table(spark, small_tables, "raw_events"), as_of,
+                initial_dim=read_table(spark, small_tables, "device_versions"))
+    published = dashboard.published_star(spark, lake)
+    rates = metrics.error_rate_by_device(published.facts, published.dim, as_of, dim_rows=published.dim_rows)
+    assert _rows(rates) == _rows(reports.error_rate_by_device_report(spark, small_tables, as_of))
+    plan = rates._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-03-15" in plan
+    tiles = dashboard.dashboard_tiles(published, lakes.read_audit(spark, lake.audit),
+                                      read_table(spark, small_tables, "dlq_depth_samples"), as_of)
+    index = dashboard.refresh_dashboard(spark, lake, tiles).collect()
+    assert len(index) == 14
