@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import AsOf, ts_lit, to_utc, utc_date_text, utc_hour_text
+from fleetlake.functions.sizing import spread_for_cpu
 from fleetlake.schemas import CLEAN_COLUMNS, RAW_EVENT_COLUMNS, REQUIRED_FIELDS
 
 # Columns that must be non-null in staging (the required wire fields).
@@ -62,8 +63,12 @@ def dedupe_earliest(events: DataFrame, key: str = "event_id") -> DataFrame:
 
 
 def events_clean(raw: DataFrame, as_of: AsOf, max_skew: timedelta = MAX_CLOCK_SKEW) -> DataFrame:
-    """The staging table: valid raw rows, one per ``event_id``, earliest copy first."""
-    return dedupe_earliest(filter_valid_events(raw, as_of, max_skew))
+    """The staging table: valid raw rows, one per ``event_id``, earliest copy first.
+
+    The first-copy sort runs map-side too, so a raw input arriving in fewer
+    splits than there are cores is spread over all of them first.
+    """
+    return dedupe_earliest(spread_for_cpu(filter_valid_events(raw, as_of, max_skew)))
 
 
 def merge_into_staging(staging: DataFrame, slice_rows: DataFrame, as_of: AsOf,
