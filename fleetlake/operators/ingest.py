@@ -97,17 +97,13 @@ def _metric_value(x: Column) -> Column:
     )
 
 
-def validate_events(decoded: DataFrame) -> DataFrame:
-    """Check each decoded message against the contract.
-
-    Adds ``event_id`` (when the payload is an object with a string id),
-    ``reject_reason`` (first failing rule, NULL when valid) and the typed
-    fields later flattened: ``_fields`` (map of the object), ``_event_time``
-    and ``_metrics`` (map of doubles).
+def parse_events(decoded: DataFrame) -> DataFrame:
+    """Parse each decoded payload once; adds ``_fields``, the object's keys mapped to values.
 
-    A payload is one JSON object only if ``'[' + payload + ']'`` parses to an
-    array of exactly one object; this rejects trailing text, and the strict
-    parser rejects single quotes, NaN and repeated keys.
+    ``_fields`` is NULL unless the payload is exactly one JSON object: the
+    payload is wrapped as ``'[' + payload + ']'`` and must parse to an array of
+    one object, which rejects trailing text, while the strict parser rejects
+    single quotes, NaN and repeated keys.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
@@ -121,8 +117,18 @@ def validate_events(decoded: DataFrame) -> DataFrame:
     # check refers to the parse result instead of inlining the parse: filters on
     # the reject reason stop at the generator rather than repeating the parse
     # in each of the ~30 places the map is read.
-    df = decoded.select("*", F.explode(F.array(fields)).alias("_fields"))
+    return decoded.select("*", F.explode(F.array(fields)).alias("_fields"))
+
 
+def validate_events(decoded: DataFrame) -> DataFrame:
+    """Check each decoded message against the contract.
+
+    Adds ``event_id`` (when the payload is an object with a string id),
+    ``reject_reason`` (first failing rule, NULL when valid) and the typed
+    fields later flattened: ``_fields`` (map of the object), ``_event_time``
+    and ``_metrics`` (map of doubles).
+    """
+    df = parse_events(decoded)
     f = F.col("_fields")
 
     def field(name: str) -> Column:

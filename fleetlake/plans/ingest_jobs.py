@@ -55,31 +55,35 @@ def ingest_batch(spark: SparkSession, lake: Lake, envelopes: DataFrame, batch_id
                  batch_ts: datetime | None = None, stream_batch: int | None = None) -> BatchCounts:
     """Ingest ``envelopes`` as one batch into ``lake``; return its counters.
 
-    The checked batch is checkpointed once so the raw write, the quarantine
-    write and the counts all read the same rows (a replayed batch recomputes it
-    identically from the same input).
+    The checked batch and the kept rows are checkpointed once, so the raw
+    write, the quarantine write and the counts all read the same rows (a
+    replayed batch recomputes them identically from the same input).
     """
     configure(spark)
     batch_ts = batch_ts or datetime.now(timezone.utc)
     checked = ingest.check_envelopes(envelopes).checkpoint(eager=True)
     flat = ingest.flatten_events(ingest.accepted(checked))
-    kept = ingest.dedupe_last_wins(flat, [])
-    counts = BatchCounts()
-    try:
-        write_raw_events(kept.select(*RAW_COLUMNS), lake.raw)
-    except Exception:
-        _record(spark, lake, batch_id, batch_ts, BatchCounts(errors=1))
-        raise
-    write_quarantine(ingest.quarantine_rows(checked), lake.quarantine, stream_batch)
+    kept = ingest.dedupe_last_wins(flat, []).checkpoint(eager=True)
     stats = checked.agg(
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
     ).first()
     written = kept.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("dt", "hour").alias("g")).first()
-    counts.processed = int(written["n"])
-    counts.groups = int(written["g"])
-    counts.rejected = int(stats["rejected"])
-    counts.duplicates = int(stats["accepted"]) - counts.processed
+    counts = BatchCounts(
+        processed=int(written["n"]),
+        rejected=int(stats["rejected"] or 0),
+        duplicates=int(stats["accepted"] or 0) - int(written["n"]),
+        groups=int(written["g"]),
+    )
+    # An empty batch writes no files; its counter row still records zeros.
+    if counts.processed:
+        try:
+            write_raw_events(kept.select(*RAW_COLUMNS), lake.raw)
+        except Exception:
+            _record(spark, lake, batch_id, batch_ts, BatchCounts(errors=1))
+            raise
+    if counts.rejected:
+        write_quarantine(ingest.quarantine_rows(checked), lake.quarantine, stream_batch)
     _record(spark, lake, batch_id, batch_ts, counts)
     return counts
 

@@ -224,9 +224,12 @@ def append_ingest_metrics(rows: DataFrame, path: str) -> None:
 
 
 def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
+    """The raw zone under ``path`` (see :func:`fleetlake.sources.tables.read_raw_events`); empty if none."""
+    from fleetlake.sources.tables import read_raw_events
+
     if not path_exists(spark, path):
         return spark.createDataFrame([], RAW_EVENTS)
-    return spark.read.schema(RAW_EVENTS).option("basePath", path).parquet(path)
+    return read_raw_events(spark, path)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
