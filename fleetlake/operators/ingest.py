@@ -299,3 +299,39 @@ def encode_envelopes(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.regexp_replace(F.base64(F.encode(body, "UTF-8")), "[\\r\\n]", "").alias("data"),
         F.coalesce(F.col("device_id"), F.lit("unknown")).alias("partition_key"),
     )
+
+
+# Share of messages counted as late: arriving more than this after their event time.
+LATE_AFTER_SECONDS = 30 * 60
+# Accuracy of the approximate lag percentiles (rank error at most 1 / accuracy).
+LAG_PERCENTILE_ACCURACY = 10_000
+
+
+def arrival_lag(checked: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: accepted messages and how long after their event time they arrived.
+
+    Lag percentiles are approximate (a mergeable quantile sketch per hour, rank
+    error at most 1/10,000); counts, maximum and the late share are exact.
+    """
+    lag = (F.unix_micros("arrival_ts") - F.unix_micros("_event_time")) / F.lit(1_000_000.0)
+    rows = accepted(checked).select(F.date_trunc("hour", "arrival_ts").alias("arrival_hour"), lag.alias("lag"))
+    quantiles = F.percentile_approx("lag", [0.5, 0.95, 0.99], LAG_PERCENTILE_ACCURACY)
+    return (
+        rows.groupBy("arrival_hour")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            quantiles.alias("_q"),
+            F.max("lag").alias("max_lag_seconds"),
+            F.avg((F.col("lag") > LATE_AFTER_SECONDS).cast("double")).alias("late_share"),
+        )
+        .select(
+            "arrival_hour",
+            "messages",
+            F.col("_q")[0].alias("p50_lag_seconds"),
+            F.col("_q")[1].alias("p95_lag_seconds"),
+            F.col("_q")[2].alias("p99_lag_seconds"),
+            "max_lag_seconds",
+            "late_share",
+        )
+        .orderBy("arrival_hour")
+    )

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import AsOf, hour_bucket, in_window
+from fleetlake.functions.clock import AsOf, hour_bucket, in_window, ts_lit
 from fleetlake.functions.sizing import broadcast_if_small
 
 DAY = timedelta(days=1)
@@ -245,3 +245,23 @@ def device_health(rates: DataFrame, mtbe: DataFrame) -> DataFrame:
     return rates.select("device_id", "total_events", "error_count", "error_rate").join(
         mtbe.select("device_id", "error_gaps", "mtbe_seconds"), "device_id", "full_outer"
     )
+
+
+def device_last_seen(facts: DataFrame, dim: DataFrame, as_of: AsOf, dim_rows: int | None = None) -> DataFrame:
+    """Each current device with the time of its newest event and the minutes since ``as_of``.
+
+    Facts carry the current key, so one aggregation per key finds a device's
+    newest event over all history. Devices that never reported have NULLs;
+    an event stamped ahead of the run gives negative minutes. Longest silent first.
+    """
+    newest = facts.groupBy("device_sk").agg(F.max("event_ts").alias("last_event_ts"))
+    current = broadcast_if_small(
+        dim.where(F.col("is_current")).select("device_sk", "device_id", "facility_id", "firmware_version"),
+        rows=dim_rows,
+    )
+    minutes = (F.unix_micros(ts_lit(as_of)) - F.unix_micros("last_event_ts")) / F.lit(60_000_000.0)
+    return (
+        newest.join(current, "device_sk", "right")
+        .select("device_id", "facility_id", "firmware_version", "last_event_ts", minutes.alias("minutes_since"))
+        .orderBy(F.col("minutes_since").desc_nulls_first(), F.col("device_id").asc())
+    )

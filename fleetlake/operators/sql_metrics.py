@@ -108,3 +108,12 @@ DEVICE_HEALTH_SQL = f"""WITH {STAR_CTES}, {_RATES_CTE}, {_MTBE_CTE}
 SELECT coalesce(r.device_id, m.device_id) AS device_id, r.total_events, r.error_count, r.error_rate,
        m.error_gaps, m.mtbe_seconds
 FROM rates r FULL OUTER JOIN mtbe m ON r.device_id = m.device_id"""
+
+# Current devices with their newest event time and minutes since the run.
+DEVICE_LAST_SEEN_SQL = f"""WITH {STAR_CTES},
+newest AS (SELECT device_sk, max(event_ts) AS last_event_ts FROM facts GROUP BY 1)
+SELECT d.device_id, d.facility_id, d.firmware_version, n.last_event_ts,
+       (epoch_us({AS_OF}) - epoch_us(n.last_event_ts)) / 60000000.0 AS minutes_since
+FROM dim d LEFT JOIN newest n ON n.device_sk = d.device_sk
+WHERE d.is_current
+ORDER BY minutes_since DESC NULLS FIRST, d.device_id"""

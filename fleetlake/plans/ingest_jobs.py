@@ -215,3 +215,8 @@ def backfill_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = backfill_load(read_table(spark, tables_dir, "backfill_lines"), lake.raw)
     log.info("backfill loaded %(loaded)s lines, dropped %(dropped)s", result)
     return read_raw_zone(spark, lake.raw)
+
+
+def ingest_arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival hour: accepted messages and percentiles of their delivery lag."""
+    return ingest.arrival_lag(_checked(spark, tables_dir))

@@ -254,3 +254,10 @@ def reject_alarm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dead_letter_depth_report(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
     """Current dead-letter backlog."""
     return health.dead_letter_depth(read_table(spark, tables_dir, "dlq_depth_samples"), _clock(spark, as_of))
+
+
+def device_last_seen_report(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
+    """Current devices with their newest event time and minutes of silence."""
+    t = _clock(spark, as_of)
+    s = build_star(spark, tables_dir, t)
+    return metrics.device_last_seen(s.facts, s.dim, t, dim_rows=s.dim_rows)

@@ -284,3 +284,29 @@ def test_encode_then_flatten_round_trip(spark, mid_tables):
         assert all(r[f"b_{c}"] == r[f"r_{c}"] for c in cols), r
         parsed = (lambda t: None if t is None else json.loads(t))
         assert parsed(r["b_metrics_json"]) == parsed(r["r_metrics_json"])
+
+
+def test_arrival_lag_matches_exact_lags(spark, mid_tables):
+    import math
+
+    envelopes = read_table(spark, mid_tables, "envelopes")
+    report = {r["arrival_hour"]: r for r in ingest.arrival_lag(ingest.check_envelopes(envelopes)).collect()}
+    lags: dict = {}
+    for r in envelopes.select("data", "arrival_ts").collect():
+        if python_check(r["data"])[1] is not None:
+            continue
+        obj = json.loads(base64.b64decode(r["data"]).decode("utf-8"))
+        arrival = r["arrival_ts"]
+        lag = (arrival - python_time(obj["timestamp"]).replace(tzinfo=None)).total_seconds()
+        lags.setdefault(arrival.replace(minute=0, second=0, microsecond=0), []).append(lag)
+    assert report.keys() == lags.keys()
+    for hour, values in lags.items():
+        values.sort()
+        row = report[hour]
+        assert row["messages"] == len(values)
+        assert math.isclose(row["max_lag_seconds"], values[-1], abs_tol=1e-6)
+        assert math.isclose(row["late_share"], sum(v > 1800 for v in values) / len(values))
+        for q, col in ((0.5, "p50_lag_seconds"), (0.95, "p95_lag_seconds"), (0.99, "p99_lag_seconds")):
+            assert values[0] - 1e-6 <= row[col] <= values[-1] + 1e-6
+            rank = sum(v <= row[col] + 1e-6 for v in values)
+            assert rank >= math.ceil(q * len(values)) - max(1, len(values) // 10_000)

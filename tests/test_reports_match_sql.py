@@ -38,6 +38,7 @@ CASES = {
     "hourly_series_long": (reports.hourly_series_long_report, sql_metrics.HOURLY_SERIES_LONG_SQL, None),
     "recent_errors": (reports.recent_errors_report, sql_metrics.RECENT_ERRORS_SQL, ["event_ts", "event_id"]),
     "device_health": (reports.device_health_report, sql_metrics.DEVICE_HEALTH_SQL, None),
+    "device_last_seen": (reports.device_last_seen_report, sql_metrics.DEVICE_LAST_SEEN_SQL, ["device_id"]),
     "reconcile_counts": (reports.reconcile_counts_report, sql_health.RECONCILE_COUNTS_SQL, None),
     "latest_etl_run": (reports.latest_etl_run_report, sql_health.LATEST_ETL_RUN_SQL, None),
     "last_successful_run": (reports.last_successful_run_report, sql_health.LAST_SUCCESSFUL_RUN_SQL, None),
