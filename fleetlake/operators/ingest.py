@@ -4,7 +4,7 @@ Every check is a built-in expression over one parse of the payload into a
 VARIANT, so validation stays in generated JVM code; there is no per-row Python.
 The same transforms serve a batch job and each micro-batch of the stream.
 
-Validation follows a closed contract; a message gets the first reason that
+Validation follows a closed event schema; a message gets the first reason that
 applies, in the order of :data:`fleetlake.schemas.REJECT_REASONS`.
 """
 
@@ -121,7 +121,7 @@ def parse_events(decoded: DataFrame) -> DataFrame:
 
 
 def validate_events(decoded: DataFrame) -> DataFrame:
-    """Check each decoded message against the contract.
+    """Check each decoded message against the closed event schema.
 
     Adds ``event_id`` (when the payload is an object with a string id),
     ``reject_reason`` (first failing rule, NULL when valid) and the typed

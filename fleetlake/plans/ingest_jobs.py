@@ -99,7 +99,7 @@ def _record(spark: SparkSession, lake: Lake, batch_id: int, batch_ts: datetime,
 
 
 def parse_backfill_lines(lines: DataFrame) -> DataFrame:
-    """JSON lines as raw rows, with no contract check and no deduplication.
+    """JSON lines as raw rows, with no schema check and no deduplication.
 
     A line counts only if it is exactly one JSON object; missing keys give
     NULL, unknown keys are ignored and string fields are taken as sent. Time
@@ -161,7 +161,7 @@ def decode_envelopes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_envelopes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every envelope's event id and first failing contract rule."""
+    """Every envelope's event id and first failing event-schema rule."""
     return _checked(spark, tables_dir).select("seq", "event_id", "reject_reason")
 
 

@@ -1,4 +1,4 @@
-"""Table schemas and the closed event contract.
+"""Table schemas and the closed event schema of wire messages.
 
 Every table the library reads or writes has one explicit ``StructType`` here, so
 scans never infer types (inference would turn the ``dt``/``hour`` folder names

@@ -1,5 +1,5 @@
 """Wire-message checks: the Spark validation against a plain-Python statement of the
-contract, over the whole message table and over hand-made edge cases."""
+event rules, over the whole message table and over hand-made edge cases."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ def _no_constants(name):
 
 
 def python_time(value):
-    """Reference reading of a sent time; None if invalid."""
+    """Independent reading of a sent time; None if invalid."""
     if isinstance(value, bool):
         return None
     if isinstance(value, (int, float)):
@@ -65,7 +65,7 @@ def python_time(value):
 
 
 def python_check(data):
-    """(event_id, reason) following the contract, written without Spark."""
+    """(event_id, reason) following the event rules, written without Spark."""
     if data is None or len(data) % 4 or not re.fullmatch(r"[A-Za-z0-9+/]*={0,2}", data):
         return None, "bad_envelope"
     try:

@@ -89,7 +89,7 @@ LINES = [
 ]
 
 
-def test_backfill_parses_lines_without_contract(spark):
+def test_backfill_parses_lines_without_schema_checks(spark):
     lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(LINES)], BACKFILL_LINES)
     rows = ingest_jobs.parse_backfill_lines(lines).collect()
     assert len(rows) == 4
