@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,3 +40,63 @@ def device_version_changes(dim: DataFrame) -> DataFrame:
         .where(F.col("_pos") > 1)
         .drop("_pos")
     )
+
+
+def firmware_upgrade_effect(changes: DataFrame, facts: DataFrame, dim: DataFrame,
+                            window: timedelta = timedelta(days=7), dim_rows: int | None = None) -> DataFrame:
+    """Error rate in the ``window`` before and after each firmware transition, per old and new version.
+
+    ``changes`` are rows of :func:`device_version_changes`; only firmware
+    transitions count. Events are matched to the changes of their device whose
+    windows cover them through day buckets: each change is expanded into the
+    days its two windows touch, facts are joined on ``(device_id, day)`` and the
+    exact bounds are applied afterwards, so an event meets only the few changes
+    near it, never every change of its device.
+    """
+    from fleetlake.functions.sizing import broadcast_if_small
+
+    days = int(window / timedelta(days=1)) + 1
+    upgrades = changes.where(~F.col("old_firmware").eqNullSafe(F.col("new_firmware"))).select(
+        "device_id", "changed_at", "old_firmware", "new_firmware"
+    )
+    offsets = F.sequence(F.lit(-days), F.lit(days))
+    buckets = upgrades.select(
+        "*", F.explode(F.transform(offsets, lambda d: F.date_add(F.to_date("changed_at"), d))).alias("day")
+    )
+    keyed = facts.select("device_sk", "event_ts", "event_type").join(
+        broadcast_if_small(dim.select("device_sk", "device_id"), rows=dim_rows), "device_sk"
+    ).withColumn("day", F.to_date("event_ts"))
+    span = F.expr(f"INTERVAL {int(window.total_seconds())} SECONDS")
+    matched = keyed.join(buckets, ["device_id", "day"]).where(
+        (F.col("event_ts") >= F.col("changed_at") - span) & (F.col("event_ts") < F.col("changed_at") + span)
+    )
+    before = F.col("event_ts") < F.col("changed_at")
+    is_error = F.col("event_type") == "error"
+    per_change = matched.groupBy("device_id", "changed_at", "old_firmware", "new_firmware").agg(
+        F.count_if(before).alias("events_before"),
+        F.count_if(before & is_error).alias("errors_before"),
+        F.count_if(~before).alias("events_after"),
+        F.count_if(~before & is_error).alias("errors_after"),
+    )
+    keys = ["device_id", "changed_at", "old_firmware", "new_firmware"]
+    counted = per_change.select(*[F.col(k).alias(f"_{k}") for k in keys], "events_before", "errors_before",
+                                "events_after", "errors_after")
+    same_change = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    all_changes = upgrades.join(counted, same_change[0] & same_change[1] & same_change[2] & same_change[3], "left")
+
+    def rate(errors, events):
+        return F.try_divide(F.col(errors).cast("double"), F.col(events).cast("double"))
+
+    return (
+        all_changes.groupBy("old_firmware", "new_firmware")
+        .agg(
+            F.count(F.lit(1)).alias("upgrades"),
+            F.coalesce(F.sum("events_before"), F.lit(0)).cast("long").alias("events_before"),
+            F.coalesce(F.sum("errors_before"), F.lit(0)).cast("long").alias("errors_before"),
+            F.coalesce(F.sum("events_after"), F.lit(0)).cast("long").alias("events_after"),
+            F.coalesce(F.sum("errors_after"), F.lit(0)).cast("long").alias("errors_after"),
+        )
+        .withColumn("error_rate_before", rate("errors_before", "events_before"))
+        .withColumn("error_rate_after", rate("errors_after", "events_after"))
+        .orderBy("old_firmware", "new_firmware")
+    )

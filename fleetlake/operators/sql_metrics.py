@@ -117,3 +117,32 @@ SELECT d.device_id, d.facility_id, d.firmware_version, n.last_event_ts,
 FROM dim d LEFT JOIN newest n ON n.device_sk = d.device_sk
 WHERE d.is_current
 ORDER BY minutes_since DESC NULLS FIRST, d.device_id"""
+
+# Error rates in the week before and after each firmware transition.
+FIRMWARE_UPGRADE_EFFECT_SQL = f"""WITH {STAR_CTES},
+changes AS (
+  SELECT device_id, changed_at, old_firmware, new_firmware FROM (
+    SELECT device_id, valid_from AS changed_at,
+           lag(firmware_version) OVER w AS old_firmware, firmware_version AS new_firmware,
+           row_number() OVER w AS pos
+    FROM dim WINDOW w AS (PARTITION BY device_id ORDER BY valid_from, device_sk)
+  ) WHERE pos > 1 AND old_firmware IS DISTINCT FROM new_firmware
+),
+per_change AS (
+  SELECT c.device_id, c.changed_at, c.old_firmware, c.new_firmware,
+         count(f.event_id) FILTER (WHERE f.event_ts < c.changed_at) AS events_before,
+         count(f.event_id) FILTER (WHERE f.event_ts < c.changed_at AND f.event_type = 'error') AS errors_before,
+         count(f.event_id) FILTER (WHERE f.event_ts >= c.changed_at) AS events_after,
+         count(f.event_id) FILTER (WHERE f.event_ts >= c.changed_at AND f.event_type = 'error') AS errors_after
+  FROM changes c
+  LEFT JOIN (SELECT f.*, d.device_id FROM facts f JOIN dim d ON d.device_sk = f.device_sk) f
+    ON f.device_id = c.device_id AND f.event_ts >= c.changed_at - INTERVAL 7 DAY
+   AND f.event_ts < c.changed_at + INTERVAL 7 DAY
+  GROUP BY 1, 2, 3, 4
+)
+SELECT old_firmware, new_firmware, count(*)::BIGINT AS upgrades,
+       sum(events_before)::BIGINT AS events_before, sum(errors_before)::BIGINT AS errors_before,
+       sum(events_after)::BIGINT AS events_after, sum(errors_after)::BIGINT AS errors_after,
+       sum(errors_before)::DOUBLE / nullif(sum(events_before), 0) AS error_rate_before,
+       sum(errors_after)::DOUBLE / nullif(sum(events_after), 0) AS error_rate_after
+FROM per_change GROUP BY 1, 2 ORDER BY 1, 2"""

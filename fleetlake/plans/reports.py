@@ -261,3 +261,11 @@ def device_last_seen_report(spark: SparkSession, tables_dir: str, as_of: AsOf |
     t = _clock(spark, as_of)
     s = build_star(spark, tables_dir, t)
     return metrics.device_last_seen(s.facts, s.dim, t, dim_rows=s.dim_rows)
+
+
+def firmware_upgrade_effect_report(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
+    """Error rates in the week before and after each firmware transition of the merged history."""
+    t = _clock(spark, as_of)
+    s = build_star(spark, tables_dir, t)
+    changes = history.device_version_changes(s.dim)
+    return history.firmware_upgrade_effect(changes, s.facts, s.dim, dim_rows=s.dim_rows)

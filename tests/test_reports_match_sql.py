@@ -39,6 +39,8 @@ CASES = {
     "recent_errors": (reports.recent_errors_report, sql_metrics.RECENT_ERRORS_SQL, ["event_ts", "event_id"]),
     "device_health": (reports.device_health_report, sql_metrics.DEVICE_HEALTH_SQL, None),
     "device_last_seen": (reports.device_last_seen_report, sql_metrics.DEVICE_LAST_SEEN_SQL, ["device_id"]),
+    "firmware_upgrade_effect": (reports.firmware_upgrade_effect_report, sql_metrics.FIRMWARE_UPGRADE_EFFECT_SQL,
+                                ["old_firmware", "new_firmware"]),
     "reconcile_counts": (reports.reconcile_counts_report, sql_health.RECONCILE_COUNTS_SQL, None),
     "latest_etl_run": (reports.latest_etl_run_report, sql_health.LATEST_ETL_RUN_SQL, None),
     "last_successful_run": (reports.last_successful_run_report, sql_health.LAST_SUCCESSFUL_RUN_SQL, None),
