@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import utc_date_text, utc_hour_text
+from fleetlake.functions.clock import epoch_minute, utc_date_text, utc_hour_text
 from fleetlake.functions.sizing import spread_for_cpu
 from fleetlake.schemas import (
     ALLOWED_FIELDS,
@@ -257,8 +257,6 @@ def ingest_stats(checked: DataFrame, kept: DataFrame, batch_cols: list[str]) ->
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:
     """Rejected envelopes unchanged, with reason and ``batch_id`` (whole minutes since the epoch)."""
-    from fleetlake.functions.clock import epoch_minute
-
     return rejected(checked).select(
         "data", "partition_key", "seq", "arrival_ts", "reject_reason",
         epoch_minute("arrival_ts").alias("batch_id"),
