@@ -12,7 +12,8 @@ hours of the replaced rows lose a count and the hours of the winners gain one,
 so an event moved to another hour by a later copy moves its count.
 
 Each publish is a new snapshot, and merging a batch twice changes nothing, so
-a replayed micro-batch after a restart is harmless.
+a replayed micro-batch after a restart is harmless; counts that fell behind a
+staging publish (a stop between the two writes) are rebuilt from staging.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from fleetlake.sources.lake import Lake
 from fleetlake.sources.streams import read_raw_stream
 
 HOURLY = ("staging", "hourly_event_counts")
+# Column of the counts snapshot naming the staging version the counts describe.
+SOURCE_COL = "_staging_version"
 HOURLY_SCHEMA = StructType(
     [
         StructField("hour_bucket", TimestampType()),
@@ -49,20 +52,55 @@ def _hour_counts(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def _counts_of(clean: DataFrame) -> DataFrame:
+    return _hour_counts(clean, 1).select(
+        "hour_bucket", F.col("event_count").cast("long"), F.col("error_count").cast("long")
+    )
+
+
+def _publish_counts(lake: Lake, counts: DataFrame, staging_path: str) -> None:
+    # Each counts snapshot names the staging version it describes, so a restart
+    # can tell whether the counts kept up with the last staging publish.
+    lake.publish(counts.withColumn(SOURCE_COL, F.lit(staging_path)), *HOURLY)
+
+
+def _counts_source(spark: SparkSession, lake: Lake) -> str | None:
+    from fleetlake.sources.lake import current_snapshot_path
+
+    if current_snapshot_path(spark, lake.table(*HOURLY)) is None:
+        return None
+    row = lake.read(spark, *HOURLY).select(SOURCE_COL).limit(1).first()
+    return row[0] if row else None
+
+
 def merge_batch(spark: SparkSession, lake: Lake, raw_batch: DataFrame, as_of: AsOf) -> dict:
-    """Merge one batch of raw rows into staging and the hourly counts; return row counts."""
+    """Merge one batch of raw rows into staging and the hourly counts; return row counts.
+
+    If a previous attempt stopped between the staging publish and the counts
+    publish, the counts are rebuilt from staging before this batch is merged.
+    """
+    from fleetlake.sources.lake import current_snapshot_path
+
+    staging_path = current_snapshot_path(spark, lake.table(*STAGING))
+    stored = lake.read(spark, *STAGING, schema=EVENTS_CLEAN)
+    if staging_path is not None and _counts_source(spark, lake) != staging_path:
+        _publish_counts(lake, _counts_of(stored), staging_path)
+
     incoming = staging.dedupe_earliest(staging.filter_valid_events(raw_batch, as_of)).checkpoint(eager=True)
     n_in = incoming.count()
     if n_in == 0:
         return {"incoming": 0}
-    stored = lake.read(spark, *STAGING, schema=EVENTS_CLEAN)
     ids = broadcast_if_small(incoming.select("event_id"), rows=n_in)
     matched = stored.join(ids, "event_id", "left_semi").select(*CLEAN_COLUMNS).checkpoint(eager=True)
-    winners = staging.dedupe_earliest(matched.unionByName(incoming.select(*CLEAN_COLUMNS)))
+    winners = staging.dedupe_earliest(matched.unionByName(incoming.select(*CLEAN_COLUMNS))).checkpoint(eager=True)
+    if winners.exceptAll(matched).isEmpty():
+        # Every incoming copy lost to the stored one (a replayed batch or pure
+        # redeliveries): staging and the counts are already right.
+        return {"incoming": n_in, "changed": 0}
     untouched = stored.join(ids, "event_id", "left_anti").select(*CLEAN_COLUMNS)
-    _, rows = lake.publish(untouched.unionByName(winners), *STAGING)
+    new_path, rows = lake.publish(untouched.unionByName(winners), *STAGING)
 
-    counts = lake.read(spark, *HOURLY, schema=HOURLY_SCHEMA)
+    counts = lake.read(spark, *HOURLY, schema=HOURLY_SCHEMA).select(*HOURLY_SCHEMA.names)
     delta = _hour_counts(winners, 1).unionByName(_hour_counts(matched, -1))
     merged = (
         counts.unionByName(delta)
@@ -71,7 +109,7 @@ def merge_batch(spark: SparkSession, lake: Lake, raw_batch: DataFrame, as_of: As
              F.sum("error_count").cast("long").alias("error_count"))
         .where(F.col("event_count") > 0)
     )
-    lake.publish(merged, *HOURLY)
+    _publish_counts(lake, merged, new_path)
     return {"incoming": n_in, "staging_rows": rows}
 
 
@@ -106,4 +144,4 @@ def stream_clean_events_job(spark: SparkSession, tables_dir: str, as_of: AsOf |
 def hourly_event_counts_stream_job(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
     """Stream the folder's raw table through staging; return the hourly counts after the stream."""
     lake = _run_to_end(spark, tables_dir, as_of)
-    return lake.read(spark, *HOURLY, schema=HOURLY_SCHEMA).orderBy("hour_bucket")
+    return lake.read(spark, *HOURLY).select(*HOURLY_SCHEMA.names).orderBy("hour_bucket")

@@ -80,7 +80,7 @@ def test_staging_stream_equals_batch_staging(spark, small_tables):
                                         available_now=True).awaitTermination()
     clean = staging.events_clean(raw, AS_OF)
     assert _rows(lake.read(spark, "staging", "events_clean")) == _rows(clean)
-    hourly = lake.read(spark, *staging_stream.HOURLY, schema=staging_stream.HOURLY_SCHEMA)
+    hourly = lake.read(spark, *staging_stream.HOURLY).select("hour_bucket", "event_count", "error_count")
     expected = clean.groupBy(F.date_trunc("hour", "event_ts").alias("hour_bucket")).agg(
         F.count(F.lit(1)).alias("event_count"), F.count_if(F.col("event_type") == "error").alias("error_count"))
     assert _rows(hourly) == _rows(expected)
@@ -100,3 +100,21 @@ def test_ops_stream_equals_batch_counters(spark, mid_tables):
     assert _rows(outcomes) == _rows(health.ingest_outcomes(metrics))
     alarm = lake.read(spark, *ops_stream.ALARM, schema=ops_stream.ALARM_SCHEMA)
     assert _rows(alarm) == _rows(health.reject_alarm(health.ingest_outcomes(metrics)))
+
+
+def test_staging_counts_recover_after_a_stop_between_writes(spark, small_tables):
+    raw = read_table(spark, small_tables, "raw_events")
+    lake = lakes.Lake(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    first, second = raw.where("dt < '2026-03-09'"), raw.where("dt >= '2026-03-09'")
+    staging_stream.merge_batch(spark, lake, first, AS_OF)
+    # Simulate a stop after the staging publish of the second batch: publish
+    # its merged staging without updating the counts.
+    stored = lake.read(spark, "staging", "events_clean")
+    lake.publish(staging.merge_into_staging(stored, second, AS_OF), "staging", "events_clean")
+    staging_stream.merge_batch(spark, lake, second, AS_OF)  # the replayed batch
+    clean = staging.events_clean(raw, AS_OF)
+    assert _rows(lake.read(spark, "staging", "events_clean")) == _rows(clean)
+    hourly = lake.read(spark, *staging_stream.HOURLY).select("hour_bucket", "event_count", "error_count")
+    expected = clean.groupBy(F.date_trunc("hour", "event_ts").alias("hour_bucket")).agg(
+        F.count(F.lit(1)).alias("event_count"), F.count_if(F.col("event_type") == "error").alias("error_count"))
+    assert _rows(hourly) == _rows(expected)
