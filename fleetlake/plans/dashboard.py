@@ -8,6 +8,8 @@ dashboard reads precomputed results and every tile agrees on the same instant.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.functions.clock import AsOf, in_window
@@ -21,6 +23,10 @@ from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import read_table
 
 
+# Tile tables written at the same time by one refresh.
+TILE_WRITERS = 4
+
+
 def dashboard_tiles(star_tables: Star, runs: DataFrame, samples: DataFrame, as_of: AsOf) -> dict[str, DataFrame]:
     """Every dashboard tile as a lazy DataFrame over one shared star schema.
 
@@ -63,12 +69,21 @@ def published_star(spark: SparkSession, lake: Lake) -> Star:
     )
 
 
-def refresh_dashboard(spark: SparkSession, lake: Lake, tiles: dict[str, DataFrame]) -> DataFrame:
-    """Write every tile as a new snapshot under the lake's ``dashboard`` zone; return a tile index."""
-    rows = []
-    for name, tile in tiles.items():
+def refresh_dashboard(spark: SparkSession, lake: Lake, tiles: dict[str, DataFrame],
+                      concurrent_writes: int = TILE_WRITERS) -> DataFrame:
+    """Write every tile as a new snapshot under the lake's ``dashboard`` zone; return a tile index.
+
+    Tiles are independent small tables, so their write jobs are submitted from
+    a few threads at once and share the cluster instead of queueing behind each
+    other's fixed start-up cost.
+    """
+    def write(item):
+        name, tile = item
         path, count = lake.publish(tile, "dashboard", name)
-        rows.append((name, path, count))
+        return name, path, count
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        rows = list(pool.map(write, tiles.items()))
     return spark.createDataFrame(rows, "tile string, path string, row_count bigint")
 
 
