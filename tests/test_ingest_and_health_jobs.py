@@ -132,3 +132,14 @@ def test_empty_batch_writes_nothing_and_counts_zeros(spark):
     assert not os.path.exists(lake.raw) and not os.path.exists(lake.quarantine)
     rows = lakes.read_ingest_metrics(spark, lake.ingest_metrics).collect()
     assert [(r["batch_id"], r["processed"]) for r in rows] == [(5, 0)]
+
+
+def test_replayed_stream_batch_replaces_only_its_quarantine_rows(spark, small_tables):
+    lake = _lake()
+    rejects = ingest.quarantine_rows(ingest.check_envelopes(read_table(spark, small_tables, "envelopes")))
+    first, second = rejects.where("seq % 2 = 0"), rejects.where("seq % 2 = 1")
+    lakes.write_quarantine(first, lake.quarantine, stream_batch=0)
+    lakes.write_quarantine(second, lake.quarantine, stream_batch=1)
+    lakes.write_quarantine(second, lake.quarantine, stream_batch=1)  # the replay of batch 1
+    got = sorted(r["seq"] for r in lakes.read_quarantine(spark, lake.quarantine).collect())
+    assert got == sorted(r["seq"] for r in rejects.collect())
