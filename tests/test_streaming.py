@@ -118,3 +118,22 @@ def test_staging_counts_recover_after_a_stop_between_writes(spark, small_tables)
     expected = clean.groupBy(F.date_trunc("hour", "event_ts").alias("hour_bucket")).agg(
         F.count(F.lit(1)).alias("event_count"), F.count_if(F.col("event_type") == "error").alias("error_count"))
     assert _rows(hourly) == _rows(expected)
+
+
+def test_ops_stream_restart_counts_late_reports_once(spark, mid_tables):
+    metrics = read_table(spark, mid_tables, "ingest_metrics")
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/m"
+    early, late = metrics.where("batch_id % 3 <> 0"), metrics.where("batch_id % 3 = 0")
+    _split_into_files(early, src, 2, "batch_ts")
+    lake = lakes.Lake(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    ckpt = f"{lake.root}/_ckpt"
+
+    def run():
+        stream = read_parquet_stream(spark, src, INGEST_METRICS, max_files_per_trigger=1)
+        ops_stream.start_ops_stream(spark, stream, lake, ckpt, available_now=True).awaitTermination()
+
+    run()
+    _split_into_files(late, src, 1, "batch_ts")  # reports for periods already emitted
+    run()  # restart from the checkpoint
+    outcomes = lake.read(spark, *ops_stream.OUTCOMES, schema=ops_stream.OUTCOMES_SCHEMA)
+    assert _rows(outcomes) == _rows(health.ingest_outcomes(metrics))
