@@ -23,7 +23,7 @@ def _merge_ctes(keep_absent: bool) -> str:
   FROM (SELECT * FROM stored WHERE is_current) c
   FULL OUTER JOIN latest l ON c.device_id = l.device_id
 ),
-judged AS (
+compared AS (
   SELECT *, (firmware_version IS NOT DISTINCT FROM l_fw AND facility_id IS NOT DISTINCT FROM l_fac) AS same
   FROM joined
 ),
@@ -31,11 +31,11 @@ carried AS (
   SELECT device_sk, device_id, firmware_version, facility_id, valid_from,
          CASE WHEN l_id IS NOT NULL AND NOT same THEN {AS_OF} ELSE valid_to END AS valid_to,
          CASE WHEN l_id IS NOT NULL AND NOT same THEN false ELSE is_current END AS is_current
-  FROM judged WHERE device_sk IS NOT NULL {absent_rule}
+  FROM compared WHERE device_sk IS NOT NULL {absent_rule}
 ),
 opened AS (
   SELECT l_id AS device_id, l_fw AS firmware_version, l_fac AS facility_id
-  FROM judged WHERE l_id IS NOT NULL AND (device_sk IS NULL OR NOT same)
+  FROM compared WHERE l_id IS NOT NULL AND (device_sk IS NULL OR NOT same)
 ),
 new_rows AS (
   SELECT (SELECT coalesce(max(device_sk), 0) FROM stored) + row_number() OVER (ORDER BY device_id) AS device_sk,
