@@ -3,8 +3,8 @@
 Old shards supply bytes, new shards have capacities, and a minimum-cost flow
 between them says how many bytes go where: staying costs nothing, moving costs one
 per byte. Only these totals reach the driver. Each shard's documents are laid out
-in one line, largest first, and the flows cut that line, so what moves is made of
-small documents and the shards come out almost exactly as planned.
+in one line and the flows cut that line. Further rounds move small documents until
+the shards are almost exactly as planned.
 """
 
 from __future__ import annotations
@@ -50,14 +50,15 @@ def equal_capacities(total: int, shards: int) -> dict[int, int]:
     return {s: total // shards + (s < total % shards) for s in range(shards)}
 
 
-def assign_shards(sizes: DataFrame, shards: int, rounds: int = 3) -> DataFrame:
+def assign_shards(sizes: DataFrame, shards: int, rounds: int = 4) -> DataFrame:
     """Add ``shard`` to documents with ``id``, ``size`` (bytes) and ``old_shard``.
 
-    The first round follows the flows up to the documents that straddle a cut; the
-    others even out what those left over, moving ever smaller documents.
+    The first round follows the flows up to the documents that straddle a cut, and
+    gives every shard documents of all sizes. The others even out what is left over
+    with the smallest documents.
     """
     now = sizes.withColumn("shard", F.col("old_shard").cast("int"))
-    for _ in range(rounds):
+    for turn in range(rounds):
         totals = now.groupBy("shard").agg(F.sum("size"), F.count(F.lit(1))).collect()
         supply, rows = {r[0]: r[1] for r in totals}, sum(r[2] for r in totals)
         flows = cheapest_flows(supply, equal_capacities(sum(supply.values()), shards))
@@ -68,8 +69,8 @@ def assign_shards(sizes: DataFrame, shards: int, rounds: int = 3) -> DataFrame:
         plan = (sizes.sparkSession.createDataFrame(cuts, "shard int, new int, upto long").groupBy("shard")
                 .agg(F.array_sort(F.collect_list(F.struct("upto", "new"))).alias("cuts")))
         # Doublings of size, largest first, keep the small documents for the end of the line.
-        line = running_total(now, "shard", F.col("size"), F.struct("id", "size"), "_at", rows,
-                             coarse=62 - F.floor(F.log2(F.col("size") + 1)))
+        by_size = 62 - F.floor(F.log2(F.col("size") + 1)) if turn else None
+        line = running_total(now, "shard", F.col("size"), F.struct("id", "size"), "_at", rows, coarse=by_size)
         middle = F.col("_at") + F.col("size") / 2
         into = F.filter("cuts", lambda c: c["upto"] > middle)[0]["new"]
         now = save(line.join(F.broadcast(plan), "shard")
