@@ -24,11 +24,11 @@ from fleetlake.schemas import (
 )
 
 # Standard base64 alphabet with at most two trailing pad characters.
-BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}\z"
 # ISO-8601 date, or date and time with optional seconds, fraction and zone.
-ISO_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?\z"
 # Decimal number text accepted as a metric value.
-NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 # Variant types that hold a JSON number.
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 # Epoch values above this magnitude are milliseconds, below it seconds.
@@ -89,30 +89,39 @@ def _event_time(t: Column) -> Column:
 
 
 def _metric_value(x: Column) -> Column:
-    """A metric value as a double: numbers, booleans (1.0/0.0) and number text; else NULL."""
+    """A metric value as a double: numbers, booleans (1.0/0.0) and number text.
+
+    NULL for anything else, and for numbers too large for a double.
+    """
     kind = _schema(x)
-    return (
+    number = (
         F.when(kind.rlike(NUMERIC_VARIANT) | (kind == "BOOLEAN"), F.try_variant_get(x, "$", "double"))
         .when((kind == "STRING") & _text(x).rlike(NUMBER_TEXT), F.trim(_text(x)).try_cast("double"))
     )
+    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+
+
+def single_json_object(text: Column) -> Column:
+    """The keys and values of a text that is exactly one JSON object; else NULL.
+
+    The text is parsed as the first element of an array whose second is the
+    text's hash. Anything after the object, a closing bracket included, leaves
+    the hash out of its place. The strict parser rejects single quotes, NaN and
+    repeated keys.
+    """
+    mark = F.md5(text.cast("binary"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    alone = (F.try_variant_get(wrapped, "$[1]", "string") == mark) & _schema(first).startswith("OBJECT<")
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
 
 
 def parse_events(decoded: DataFrame) -> DataFrame:
     """Parse each decoded payload once; adds ``_fields``, the object's keys mapped to values.
 
-    ``_fields`` is NULL unless the payload is exactly one JSON object: the
-    payload is wrapped as ``'[' + payload + ']'`` and must parse to an array of
-    one object, which rejects trailing text, while the strict parser rejects
-    single quotes, NaN and repeated keys.
+    ``_fields`` is NULL unless the payload is exactly one JSON object.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    single_object = (
-        wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-        & _schema(first).startswith("OBJECT<")
-    )
-    fields = F.when(single_object, F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
+    fields = single_json_object(F.col("payload"))
     # The parsed map is produced by a one-element generator, so every later
     # check refers to the parse result instead of inlining the parse: filters on
     # the reject reason stop at the generator rather than repeating the parse

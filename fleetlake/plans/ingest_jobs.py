@@ -52,7 +52,7 @@ def _metrics_row(spark: SparkSession, batch_id: int, batch_ts: datetime, c: Batc
 
 
 def ingest_batch(spark: SparkSession, lake: Lake, envelopes: DataFrame, batch_id: int,
-                 batch_ts: datetime | None = None, stream_batch: int | None = None) -> BatchCounts:
+                 batch_ts: datetime | None = None) -> BatchCounts:
     """Ingest ``envelopes`` as one batch into ``lake``; return its counters.
 
     The checked batch and the kept rows are checkpointed once, so the raw
@@ -76,14 +76,14 @@ def ingest_batch(spark: SparkSession, lake: Lake, envelopes: DataFrame, batch_id
         groups=int(written["g"]),
     )
     # An empty batch writes no files; its counter row still records zeros.
-    if counts.processed:
-        try:
+    try:
+        if counts.processed:
             write_raw_events(kept.select(*RAW_COLUMNS), lake.raw)
-        except Exception:
-            _record(spark, lake, batch_id, batch_ts, BatchCounts(errors=1))
-            raise
-    if counts.rejected:
-        write_quarantine(ingest.quarantine_rows(checked), lake.quarantine, stream_batch)
+        if counts.rejected:
+            write_quarantine(ingest.quarantine_rows(checked), lake.quarantine)
+    except Exception:
+        _record(spark, lake, batch_id, batch_ts, BatchCounts(errors=1))
+        raise
     _record(spark, lake, batch_id, batch_ts, counts)
     return counts
 
@@ -106,14 +106,7 @@ def parse_backfill_lines(lines: DataFrame) -> DataFrame:
     is the ISO text in UTC truncated to the millisecond; ``metrics`` is kept
     as JSON text.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    one_object = (
-        wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-        & F.schema_of_variant(first).startswith("OBJECT<")
-    )
-    fields = F.when(one_object, F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
+    fields = ingest.single_json_object(F.col("line"))
     df = spread_for_cpu(lines).select(F.explode(F.array(fields)).alias("_f")).where(F.col("_f").isNotNull())
 
     def value(name: str):

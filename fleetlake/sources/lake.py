@@ -20,14 +20,17 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlake.schemas import INGEST_METRICS, PIPELINE_RUNS, QUARANTINE, RAW_EVENTS
 
-_VERSION = re.compile(r"^v(\d{6})$")
+# Column of the stored quarantine that names the write a row came with.
+WRITE_ID = "write_id"
+_VERSION = re.compile(r"^v(\d{6,})$")
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -115,6 +118,8 @@ def publish_snapshot(df: DataFrame, table_root: str, catalog_table: str | None =
     rows = int(obs.get["rows"])
     if catalog_table:
         point_catalog_table(spark, catalog_table, path)
+        if partition_by and rows:
+            spark.sql(f"ALTER TABLE {catalog_table} RECOVER PARTITIONS")
     return path, rows
 
 
@@ -193,27 +198,19 @@ def write_raw_events(rows: DataFrame, path: str, observation: Observation | None
     )
 
 
-def write_quarantine(rejects: DataFrame, path: str, stream_batch: int | None = None) -> None:
-    """Write rejected envelopes partitioned by ``batch_id``; a rerun replaces its batches.
+def write_quarantine(rejects: DataFrame, path: str) -> None:
+    """Append rejected envelopes in ``batch_id`` folders; nothing stored is ever replaced.
 
-    A stream's micro-batches need not align with arrival minutes, so stream
-    writes add a ``stream_batch`` sub-folder: a replayed micro-batch replaces
-    only what it wrote itself.
+    Each write carries its own id, by which :func:`read_quarantine` recognises
+    envelopes that a rerun or a replayed stream batch wrote again. A minute with
+    very many rejects is written by several tasks.
     """
-    cols = [f.name for f in QUARANTINE.fields]
-    parts = ["batch_id"]
-    out = rejects.select(*cols)
-    if stream_batch is not None:
-        out = out.withColumn("stream_batch", F.lit(int(stream_batch)).cast("long"))
-        parts.append("stream_batch")
-    # One writer per minute folder (one file each), folders spread over all
-    # cores: a day replayed as one batch touches ~1,400 folders.
-    writers = rejects.sparkSession.sparkContext.defaultParallelism
     (
-        out.repartition(writers, "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
+        rejects.select(*[f.name for f in QUARANTINE.fields])
+        .withColumn(WRITE_ID, F.lit(uuid4().hex))
+        .hint("rebalance", "batch_id")
+        .write.mode("append")
+        .partitionBy("batch_id")
         .parquet(path)
     )
 
@@ -233,9 +230,13 @@ def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Every rejected envelope once, however often its batch was written."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], QUARANTINE)
-    return spark.read.option("basePath", path).parquet(path).select(*[f.name for f in QUARANTINE.fields])
+    stored = spark.read.schema(StructType([*QUARANTINE.fields, StructField(WRITE_ID, StringType())])).parquet(path)
+    first_write = F.min(WRITE_ID).over(Window.partitionBy("seq"))
+    return (stored.withColumn("_first", first_write).where(F.col(WRITE_ID) == F.col("_first"))
+            .select(*[f.name for f in QUARANTINE.fields]))
 
 
 def read_ingest_metrics(spark: SparkSession, path: str) -> DataFrame:

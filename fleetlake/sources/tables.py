@@ -8,6 +8,7 @@ can prune columns and push filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.schemas import RAW_EVENTS, TABLE_SCHEMAS
 from fleetlake.session import configure
@@ -33,5 +34,7 @@ def read_raw_events(spark: SparkSession, path: str, merge_schema: bool = False)
     configure(spark)
     reader = spark.read.option("basePath", path)
     if merge_schema:
-        return reader.option("mergeSchema", "true").parquet(path)
+        merged = reader.option("mergeSchema", "true").parquet(path)
+        # Discovery takes the folder names for a date and a number.
+        return merged.withColumns({"dt": F.col("dt").cast("string"), "hour": F.lpad(F.col("hour").cast("string"), 2, "0")})
     return reader.schema(RAW_EVENTS).parquet(path)

@@ -25,7 +25,7 @@ def start_ingest_stream(spark: SparkSession, envelopes: DataFrame, lake: Lake, c
     configure(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, lake, batch, batch_id, stream_batch=batch_id)
+        ingest_batch(spark, lake, batch, batch_id)
 
     writer = envelopes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
