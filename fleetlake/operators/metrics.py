@@ -100,7 +100,7 @@ def silent_devices(facts: DataFrame, dim: DataFrame, as_of: AsOf, silence: timed
     An event stamped up to an hour ahead counts as recent. Devices with a
     current row that never reported are listed.
     """
-    recent = in_window(facts, as_of, silence).select("device_sk")
+    recent = in_window(facts, as_of, silence).select("device_sk").distinct()
     return (
         dim.where(F.col("is_current"))
         .join(recent, "device_sk", "left_anti")

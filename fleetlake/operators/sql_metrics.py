@@ -58,21 +58,17 @@ FROM facts f JOIN dim d ON d.device_sk = f.device_sk
 WHERE f.event_ts >= {_WEEK}
 GROUP BY d.firmware_version ORDER BY error_rate DESC"""
 
-# Device-hours above mean plus three sample deviations.
-ANOMALY_ERROR_BURST_SQL = f"""WITH {STAR_CTES},
-hourly AS (
-  SELECT device_sk, date_trunc('hour', event_ts) AS hour_bucket, count(*)::BIGINT AS error_count
-  FROM errors WHERE event_ts >= {_WEEK} GROUP BY 1, 2
-),
-stats AS (
-  SELECT device_sk, avg(error_count)::DOUBLE AS mean_errors, stddev_samp(error_count)::DOUBLE AS std_errors
-  FROM hourly GROUP BY 1
-)
-SELECT d.device_id, h.hour_bucket, h.error_count, s.mean_errors, s.std_errors
-FROM hourly h JOIN stats s USING (device_sk) JOIN dim d ON d.device_sk = h.device_sk
-WHERE s.std_errors IS NOT NULL AND s.std_errors > 0
-  AND h.error_count > s.mean_errors + 3 * s.std_errors
-ORDER BY h.hour_bucket DESC, h.error_count DESC"""
+# Hours in which a device had over three sample deviations more errors than in its mean hour.
+ANOMALY_ERROR_BURST_SQL = f"""WITH {STAR_CTES}
+SELECT dim.device_id, date_trunc('hour', errors.event_ts) AS hour_bucket, count(*)::BIGINT AS error_count,
+       (avg(count(*)) OVER same_device)::DOUBLE AS mean_errors,
+       (stddev_samp(count(*)) OVER same_device)::DOUBLE AS std_errors
+FROM errors JOIN dim USING (device_sk)
+WHERE errors.event_ts >= {_WEEK}
+GROUP BY device_sk, dim.device_id, hour_bucket
+WINDOW same_device AS (PARTITION BY device_sk)
+QUALIFY std_errors > 0 AND (error_count - mean_errors) / std_errors > 3
+ORDER BY hour_bucket DESC, error_count DESC"""
 
 # Headline tile of the last day.
 OVERVIEW_TOTALS_SQL = f"""WITH {STAR_CTES}

@@ -67,6 +67,7 @@ def run_etl(spark: SparkSession, lake: Lake, raw: DataFrame, as_of: AsOf,
         run.raw_records_read = raw.count()
         path, clean_rows = lake.publish(staging.events_clean(raw, as_of), *STAGING)
         tables["events_clean"] = path
+        run.clean_records_written = clean_rows
         clean = lake.read(spark, *STAGING, schema=EVENTS_CLEAN)
 
         tables["dim_facilities"] = lake.publish(star.dim_facilities(clean), "curated", "dim_facilities")[0]
@@ -82,7 +83,6 @@ def run_etl(spark: SparkSession, lake: Lake, raw: DataFrame, as_of: AsOf,
         facts = read_fact(spark, lake, "fct_events")
 
         health.assert_reconciled(health.reconcile_counts(clean, facts, threshold))
-        run.clean_records_written = clean_rows
         run.ended_at = utc_now()
         audit = append_run_audit(spark, lake.audit, run)
         return EtlResult(audit=audit, run=run, tables=tables)
@@ -108,8 +108,13 @@ def publish_fact(lake: Lake, facts: DataFrame, name: str) -> str:
 
 
 def read_fact(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    """A published fact table, with its ``event_date`` partition column."""
-    return lake.read(spark, "curated", name)
+    """A published fact table, with its ``event_date`` partition column.
+
+    The declared schema keeps a table without rows, and so without files, readable.
+    """
+    build = star.fct_events if name == "fct_events" else star.fct_errors
+    facts = build(spark.createDataFrame([], EVENTS_CLEAN), spark.createDataFrame([], DIM_DEVICES), 0)
+    return lake.read(spark, "curated", name, schema=facts.withColumn(EVENT_DATE, F.to_date("event_ts")).schema)
 
 
 def upsert_staging(spark: SparkSession, lake: Lake, slice_rows: DataFrame, as_of: AsOf) -> tuple[str, int]:

@@ -220,9 +220,10 @@ def device_version_changes_report(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def reconcile_counts_report(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
-    """Staging versus event fact row counts, with the five-percent check."""
+    """Staging versus event fact row counts; fails when they differ by more than five percent."""
     s = build_star(spark, tables_dir, _clock(spark, as_of))
-    return health.reconcile_counts(s.clean, s.facts)
+    check = health.reconcile_counts(s.clean, s.facts)
+    return spark.createDataFrame([tuple(health.assert_reconciled(check)[c] for c in check.columns)], check.schema)
 
 
 def latest_etl_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def start_ops_stream(spark: SparkSession, metrics_stream: DataFrame, lake: Lake,
         _upsert(spark, lake, OUTCOMES, OUTCOMES_SCHEMA, updated)
         alarm = health.reject_alarm(updated, threshold)
         _upsert(spark, lake, ALARM, ALARM_SCHEMA, alarm)
-        for row in alarm.where(F.col("breaching")).select("window_start", "rejected").take(20):
+        for row in alarm.where(F.col("breaching")).select("window_start", "rejected").toLocalIterator():
             log.warning("reject alarm: %s rejects in period starting %s (batch %s)",
                         row["rejected"], row["window_start"], batch_id)
 

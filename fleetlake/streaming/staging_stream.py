@@ -18,22 +18,26 @@ staging publish (a stop between the two writes) are rebuilt from staging.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from fleetlake.functions.clock import AsOf, hour_bucket
+from fleetlake.functions.clock import AsOf, hour_bucket, to_utc, ts_lit
 from fleetlake.functions.sizing import broadcast_if_small
 from fleetlake.operators import staging
 from fleetlake.plans.etl import STAGING
 from fleetlake.plans.settings import report_clock
-from fleetlake.schemas import CLEAN_COLUMNS, EVENTS_CLEAN
+from fleetlake.schemas import CLEAN_COLUMNS, EVENTS_CLEAN, RAW_EVENTS
 from fleetlake.session import configure, new_work_dir
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.streams import read_raw_stream
 
 HOURLY = ("staging", "hourly_event_counts")
+# Raw rows stamped too far ahead of the last merge; they are tried again with every batch.
+AHEAD = ("staging", "events_ahead")
 # Column of the counts snapshot naming the staging version the counts describe.
 SOURCE_COL = "_staging_version"
 HOURLY_SCHEMA = StructType(
@@ -73,11 +77,30 @@ def _counts_source(spark: SparkSession, lake: Lake) -> str | None:
     return row[0] if row else None
 
 
+def _with_due_rows(spark: SparkSession, lake: Lake, raw_batch: DataFrame, as_of: AsOf) -> DataFrame:
+    """The batch with the rows that waited; those still too far ahead are stored to wait on.
+
+    The table of waiting rows only ever grows by new rows here and keeps those that
+    have come due, so a batch replayed after a stop finds them again. Merging a row
+    twice changes nothing.
+    """
+    columns = [f.name for f in RAW_EVENTS.fields]
+    waiting = lake.read(spark, *AHEAD, schema=RAW_EVENTS)
+    limit = ts_lit(to_utc(as_of) + staging.MAX_CLOCK_SKEW)
+    early = raw_batch.select(*columns).where(F.col("timestamp") > limit)
+    new = early.distinct().exceptAll(waiting.distinct()).checkpoint(eager=True)
+    everything = raw_batch.select(*columns).unionByName(waiting)
+    if not new.isEmpty():
+        lake.publish(waiting.unionByName(new), *AHEAD)
+    return everything
+
+
 def merge_batch(spark: SparkSession, lake: Lake, raw_batch: DataFrame, as_of: AsOf) -> dict:
     """Merge one batch of raw rows into staging and the hourly counts; return row counts.
 
     If a previous attempt stopped between the staging publish and the counts
-    publish, the counts are rebuilt from staging before this batch is merged.
+    publish, the counts are rebuilt from staging before this batch is merged. Rows
+    whose time lies too far ahead wait in a table of their own until they are due.
     """
     from fleetlake.sources.lake import current_snapshot_path
 
@@ -86,6 +109,7 @@ def merge_batch(spark: SparkSession, lake: Lake, raw_batch: DataFrame, as_of: As
     if staging_path is not None and _counts_source(spark, lake) != staging_path:
         _publish_counts(lake, _counts_of(stored), staging_path)
 
+    raw_batch = _with_due_rows(spark, lake, raw_batch, as_of)
     incoming = staging.dedupe_earliest(staging.filter_valid_events(raw_batch, as_of)).checkpoint(eager=True)
     n_in = incoming.count()
     if n_in == 0:
@@ -113,13 +137,17 @@ def merge_batch(spark: SparkSession, lake: Lake, raw_batch: DataFrame, as_of: As
     return {"incoming": n_in, "staging_rows": rows}
 
 
-def start_staging_stream(spark: SparkSession, raw_stream: DataFrame, lake: Lake, checkpoint: str, as_of: AsOf,
-                         available_now: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
-    """Start merging a streaming DataFrame of raw rows into ``lake``'s staging table."""
+def start_staging_stream(spark: SparkSession, raw_stream: DataFrame, lake: Lake, checkpoint: str,
+                         as_of: AsOf | None = None, available_now: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
+    """Start merging a streaming DataFrame of raw rows into ``lake``'s staging table.
+
+    Each micro-batch is judged by the time at which it runs, or always by ``as_of``
+    when a replay of the past needs a fixed clock.
+    """
     configure(spark)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        merge_batch(spark, lake, batch, as_of)
+        merge_batch(spark, lake, batch, as_of if as_of is not None else datetime.now(timezone.utc))
 
     writer = raw_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
