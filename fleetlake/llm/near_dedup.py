@@ -6,9 +6,8 @@ and empty bins borrow from other bins along a fixed random walk (optimal
 densification). Groups of bins form bands; texts that agree on a band share a
 bucket. A bucket proposes a star, each member with one hub, so the number of
 pairs grows with the members and not with their square. Every proposed pair is
-confirmed on the full shingle sets. Members that the confirmed links leave in
-different groups get further hubs until no bucket holds an untried pair, so
-stars lose no link that a bucket could show.
+confirmed on the full shingle sets. Buckets whose members the confirmed links leave
+in different groups propose further stars, with other hubs, until a turn adds no link.
 """
 
 from __future__ import annotations
@@ -160,22 +159,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = save(docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
                  .join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
 
-    links, components, hubs_per_bucket = None, None, 1
+    links = components = None
+    turn = 0
     while True:
-        pairs = save(_star_pairs(members, hubs_per_bucket, percent), "pairs")
-        if pairs.isEmpty():
+        pairs = _star_pairs(members, turn, percent)
+        if not turn:  # most groups are whole once each document is linked to the hub it shares most buckets with
+            pairs = pairs.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("top")).select("top.a", "b")
+        new = save(confirmed_links(save(pairs.select("a", "b"), "pairs"), texts, words, percent), "confirmed")
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
+            components = connected_components(links)
+            members = save(members.drop("component").join(components, "id", "left")
+                           .withColumn("component", F.coalesce("component", "id")), "buckets")
+        elif turn:
             break
-        # First each document with the hub it shares most buckets with; most groups are then whole.
-        best = pairs.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("top")).select("top.a", "b")
-        for tried in (best, None):
-            if tried is None:
-                tried = _across(pairs.join(best, ["a", "b"], "left_anti"), components)
-            new = save(confirmed_links(tried, texts, words, percent), "confirmed")
-            if not new.isEmpty():
-                links = new if links is None else links.union(new)
-                components = connected_components(links)
-        members = save(_without_hubs(members, hubs_per_bucket, components), "buckets")
-        hubs_per_bucket = 16
+        turn += 1
 
     of_set = sets.select("set_key", F.col("first_id").alias("id"))
     if components is not None:
@@ -189,39 +187,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept")))
 
 
-def _hubs(members: DataFrame, per_bucket: int) -> DataFrame:
-    """Up to ``per_bucket`` members of every bucket that still spans several groups."""
-    slot = F.pmod(F.xxhash64("id"), F.lit(per_bucket)).alias("slot")
-    span = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    hubs = members.groupBy("bucket", slot).agg(F.min(F.struct("id", "n_shingles", "component")).alias("hub"))
-    return hubs.join(span.where("low < high").select("bucket"), "bucket", "left_semi").select("bucket", "hub")
-
-
-def _star_pairs(members: DataFrame, per_bucket: int, percent: int) -> DataFrame:
-    """Distinct hub-member pairs of different groups whose set sizes allow the similarity."""
-    hubs = save(_hubs(members, per_bucket), "hubs")
-    return (members.join(hubs, "bucket")
-            .where((F.col("hub.id") != F.col("id")) & (F.col("hub.component") != F.col("component"))
-                   & (100 * F.least("hub.n_shingles", "n_shingles") >= percent * F.greatest("hub.n_shingles", "n_shingles")))
-            .groupBy(F.col("hub.id").alias("a"), F.col("id").alias("b"))
-            .agg(F.count(F.lit(1)).alias("shared")))
-
-
-def _across(pairs: DataFrame, components: DataFrame | None) -> DataFrame:
-    """The pairs that confirmed links have not yet put into one group."""
-    if components is None:
-        return pairs.select("a", "b")
-    of = lambda end: components.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
-    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
-
-
-def _without_hubs(members: DataFrame, per_bucket: int, components: DataFrame | None) -> DataFrame:
-    """Members left to try after their buckets' hubs, with their present groups."""
-    tried = save(_hubs(members, per_bucket).select("bucket", F.col("hub.id").alias("id")), "tried")
-    left = members.join(tried.select("bucket").distinct(), "bucket", "left_semi").join(tried, ["bucket", "id"], "left_anti")
-    if components is None:
-        return left
-    return (left.drop("component").join(components, "id", "left")
-            .select("id", "n_shingles", "bucket", F.coalesce("component", "id").alias("component"))
-            .select("bucket", "id", "n_shingles", "component"))
+def _star_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Hub-member pairs (``a``, ``b``) and how many buckets they share.
+
+    Every group of linked documents sends one member to each of its buckets, and one
+    of those is the hub; ``turn`` decides which. Pairs whose set sizes rule out the
+    similarity are left out.
+    """
+    order = F.xxhash64(F.lit(turn), "id") if turn else F.col("id")
+    sent = members.groupBy("bucket", "component").agg(F.min(F.struct(order.alias("order"), "id", "n_shingles")).alias("one"))
+    hubs = save(sent.groupBy("bucket").agg(F.min("one").alias("hub"), F.count(F.lit(1)).alias("groups"))
+                .where("groups > 1").select("bucket", "hub"), "hubs")
+    return (sent.join(hubs, "bucket").where(F.col("hub.id") != F.col("one.id"))
+            .where(100 * F.least("hub.n_shingles", "one.n_shingles") >= percent * F.greatest("hub.n_shingles", "one.n_shingles"))
+            .groupBy(F.col("hub.id").alias("a"), F.col("one.id").alias("b")).agg(F.count(F.lit(1)).alias("shared")))
