@@ -13,6 +13,8 @@ import os
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ SLICE = 48
 # Probability of a character that no piece covers, the same in every language.
 UNCOVERED = 1e-7
 # Words remembered per Python worker before the memory starts afresh.
-REMEMBERED = 150_000
+REMEMBERED = 600_000
 UNDETERMINED = "und"
 
 
@@ -133,6 +135,12 @@ def fit_pieces(training: DataFrame, id_col: str, text_col: str, lang_col: str, p
     return languages, {p: tuple(max(model[k].get(p, 0.0), UNCOVERED) for k in languages) for p in seen}
 
 
+@lru_cache(maxsize=1)
+def _memory_of(model: int) -> dict[str, tuple[float, ...]]:
+    """Word scores under one model, shared by all tasks of a Python worker."""
+    return {}
+
+
 def identify(docs: DataFrame, languages: list[str], table: dict[str, tuple[float, ...]],
              text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, its posterior probability under equal priors.
@@ -142,12 +150,13 @@ def identify(docs: DataFrame, languages: list[str], table: dict[str, tuple[float
     """
     prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((languages, table))
+    version = uuid4().int
     longest = max(map(len, table), default=1)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names, pieces = shared.value
-        memory: dict[str, list[float]] = {}
+        memory = _memory_of(version)
         for texts in batches:
             out = []
             for text in texts:
@@ -161,7 +170,7 @@ def identify(docs: DataFrame, languages: list[str], table: dict[str, tuple[float
                 for word in words:
                     row = memory.get(word)
                     if row is None:
-                        row = memory[word] = forward(word, pieces, len(names), longest)
+                        row = memory[word] = tuple(forward(word, pieces, len(names), longest))
                     rows.append(row)
                 total = np.fromiter(words.values(), float, len(words)) @ np.array(rows)
                 best = int(total.argmax())

@@ -14,6 +14,7 @@ import math
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,16 +25,26 @@ from fleetlake.llm.common import prepare, save
 
 PIECES_PER_GROUP = 20_000
 END = 0
-REMEMBERED = 400_000
+# Words remembered per Python worker (some 200 bytes each) before the memory starts afresh.
+REMEMBERED = 1_200_000
 # The local search moves pieces into so many of the emptiest other sequences.
 SEARCHED = 256
 
 
+def _plain(text: str) -> str:
+    """Lower case for texts in Latin-1, where that changes letters one by one; others as they are."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
+
+
 class WordTokenizer:
     """Token ids of whole texts, remembering those of frequent words.
 
-    For vocabularies that drop white space and never join words across it, the ids
-    of a text are those of its words in order.
+    For vocabularies that ignore case and white space and never join words across
+    it, the ids of a text are those of its words in order.
     """
 
     def __init__(self, path: str):
@@ -46,17 +57,28 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit little-endian integers, with an end mark."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
+        words = [_plain(text).replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({w for found in words for w in found if w not in self.known})
-        for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = {w for found in words for w in found if w not in self.known}
+        # A full stop or comma after a letter is a token of its own.
+        stopped = {w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
+        bare = [w for w in (new - stopped) | {w[:-1] for w in stopped} | {".", ","} if w not in self.known]
+        for word, ids in zip(bare, self.tokenizer.encode_batch_fast(bare, add_special_tokens=False)):
             self.known[word] = np.array(ids.ids, "<u2").tobytes()
+        for word in stopped:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         end = np.array([END], "<u2").tobytes()
         known = self.known
         return [np.frombuffer(b"".join([known[w] for w in found]) + end, "<u2").astype("<u4") for found in words]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokeniser per Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def tokenize_pieces(docs: DataFrame, capacity: int, tokenizer: str | None = None, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Documents as pieces of at most ``capacity`` tokens, each ending document closed by token 0.
@@ -69,7 +91,7 @@ def tokenize_pieces(docs: DataFrame, capacity: int, tokenizer: str | None = None
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(path)
+        words = word_tokenizer(path)
         for batch in batches:
             out = []
             for doc, ids in zip(batch["doc_id"], words.encode(batch["text"].fillna("").tolist())):
