@@ -84,7 +84,7 @@ def _expected_use(word: str, probability: dict[str, float], longest: int) -> lis
 
 
 def fit_pieces(training: DataFrame, id_col: str, text_col: str, lang_col: str, pieces: set[str],
-               docs_per_language: int = 2000, rounds: int = 3) -> tuple[list[str], dict[str, tuple[float, ...]]]:
+               docs_per_language: int = 500, rounds: int = 3) -> tuple[list[str], dict[str, tuple[float, ...]]]:
     """The languages and, per piece, its probability in each of them.
 
     Fits on about ``docs_per_language`` rows of each language, picked by a hash of
@@ -93,7 +93,8 @@ def fit_pieces(training: DataFrame, id_col: str, text_col: str, lang_col: str, p
     known = training.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = known.groupBy(F.col(lang_col).alias("_lang")).agg(F.count(F.lit(1)).alias("_rows"))
     share = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) * F.col("_rows") < docs_per_language * 1_000_000
-    sample = known.join(sizes, F.col(lang_col) == F.col("_lang")).where(share)
+    # One row per language: small enough for every executor, and no text is shuffled.
+    sample = known.join(F.broadcast(sizes), F.col(lang_col) == F.col("_lang")).where(share)
     longest = max(map(len, pieces), default=1)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,7 +132,7 @@ def fit_pieces(training: DataFrame, id_col: str, text_col: str, lang_col: str, p
         model = {lang: {p: v / sum(found.values()) for p, v in found.items()} for lang, found in use.items()}
 
     languages = sorted(model)
-    seen = {p for found in model.values() for p, v in found.items() if v > 1e-9}
+    seen = {p for found in model.values() for p, v in found.items() if v > UNCOVERED}
     return languages, {p: tuple(max(model[k].get(p, 0.0), UNCOVERED) for k in languages) for p in seen}
 
 
