@@ -137,7 +137,7 @@ def learn_weights(cells: pd.DataFrame, types: int, rounds: int = 60) -> np.ndarr
     for _ in range(rounds):
         share = weights[bucket] * p
         share *= (n / share.sum(axis=1))[:, None]
-        use = np.column_stack([np.bincount(bucket, weights=share[:, k], minlength=BUCKETS) for k in range(3)])
+        use = np.column_stack([np.bincount(bucket, weights=share[:, k], minlength=BUCKETS) for k in range(3)]).astype(float)
         # A trace of every estimate stays, so that no text gets probability zero.
         use += np.where(np.arange(BUCKETS)[:, None] > 0, 1e-3, [0.0, 1e-3, 1e-3])
         weights = np.where(use.sum(axis=1, keepdims=True) > 0.01, use / use.sum(axis=1, keepdims=True), weights)

@@ -205,11 +205,11 @@ def added_spans(text: str, rules: list[Span], potentials: Potentials) -> list[Sp
     return [(*field.spans[i], int(best[i])) for i in np.flatnonzero(beliefs.max(axis=1) >= SURE) if field.rule[i] == OTHER]
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add ``spans``: kind, start, end (code points, end exclusive) and whether a rule found it.
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", spans_col: str = "spans") -> DataFrame:
+    """Add ``spans_col``: kind, start, end (code points, end exclusive) and whether a rule found it.
 
     Spans come by start, then in the order of ``KINDS``. Null and empty texts have
-    none. All other columns pass through.
+    none. A column of that name is replaced; all others pass through.
     """
     spark = prepare(docs.sparkSession)
     shared = spark.sparkContext.broadcast(fit_potentials(docs, id_col, text_col))
@@ -225,12 +225,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 out.append([{"kind": KINDS[k], "start": a, "end": b, "by_rule": r} for a, b, k, r in found])
             yield pd.Series(out)
 
-    return docs.withColumn("spans", run(F.col(text_col)))
+    return docs.withColumn(spans_col, run(F.col(text_col)))
 
 
 def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace every span by its kind in angle brackets; overlapping spans become one."""
-    found = find_personal_data(docs, id_col, text_col)
+    found = find_personal_data(docs, id_col, text_col, "_spans")
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -244,4 +244,4 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             out.append("".join([*parts, text[at:]]) if parts else text)
         return pd.Series(out, dtype=object)
 
-    return found.withColumn(text_col, mask(text_col, "spans")).drop("spans")
+    return found.withColumn(text_col, mask(text_col, "_spans")).drop("_spans")
