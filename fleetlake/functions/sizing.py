@@ -2,25 +2,17 @@
 
 Broadcasting is only safe for a side whose size is known; these helpers count
 first and fall back to a shuffle join beyond the limit. Dense keys (1, 2, 3 ...
-in key order) are numbered per range bucket with offsets, so no single task has
+in key order) are numbered per key range with offsets, so no single task has
 to see every row, whatever the input size.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest row count a dimension may have to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
-# Inputs up to this many rows are numbered by one ordered window (one task).
-SINGLE_TASK_MAX_ROWS = 1_000_000
-# Target rows per range bucket when numbering larger inputs.
-ROWS_PER_BUCKET = 500_000
-# Sampled keys per bucket used to place the bucket boundaries.
-SAMPLES_PER_BUCKET = 40
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
@@ -34,49 +26,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def with_dense_index(
-    df: DataFrame,
-    key: str,
-    index_col: str,
-    start: int = 1,
-    rows: int | None = None,
-) -> DataFrame:
+def with_dense_index(df: DataFrame, key: str, index_col: str, start: int = 1) -> DataFrame:
     """Number the rows 1, 2, 3 ... (plus ``start - 1``) in ascending binary order of ``key``.
 
-    ``key`` must be non-null and unique. Small inputs (their count is checked)
-    use one ordered window. Larger ones are cut into range buckets from a
-    bounded sample of keys; each bucket is numbered on its own and shifted by
-    the sizes of the buckets before it, which are few and broadcast.
+    ``key`` must be non-null and unique. Spark deals the rows into ranges of the
+    key; each range is numbered on its own and shifted by the sizes of the ranges
+    before it, of which there is one number each. The dealt rows are checkpointed,
+    so that both steps see the same ranges and ``df`` is computed once.
     """
-    n = df.count() if rows is None else rows
-    base = F.lit(start - 1).cast("long")
-    if n <= SINGLE_TASK_MAX_ROWS:
-        w = Window.orderBy(F.col(key).asc())
-        return df.withColumn(index_col, base + F.row_number().over(w))
-
-    buckets = max(2, math.ceil(n / ROWS_PER_BUCKET))
-    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / n)
-    sample = sorted(r[0] for r in df.select(key).sample(False, fraction, seed=17).collect())
-    step = max(1, len(sample) // buckets)
-    bounds = sorted(set(sample[step::step]))
-    bound_arr = F.array(*[F.lit(b) for b in bounds])
-    bucket: Column = F.size(F.filter(bound_arr, lambda b: b <= F.col(key)))
-
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_bucket", "_offset")
-    local = Window.partitionBy("_bucket").orderBy(F.col(key).asc())
+    ranged = df.repartitionByRange(key).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(key))
     return (
-        tagged.withColumn("_local", F.row_number().over(local))
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(index_col, base + F.col("_offset") + F.col("_local"))
-        .drop("_bucket", "_local", "_offset")
+        ranged.withColumn("_place", place)
+        .join(F.broadcast(offsets), "_range")
+        .withColumn(index_col, (F.lit(start - 1) + F.col("_offset") + F.col("_place")).cast("long"))
+        .drop("_range", "_place", "_offset")
     )
 
 

@@ -101,6 +101,11 @@ def _metric_value(x: Column) -> Column:
     return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
+def numeric_value(x: Column) -> Column:
+    """A JSON number as a double; NULL for anything else, and for numbers too large for a double."""
+    return F.when(_schema(x).rlike(NUMERIC_VARIANT), _metric_value(x))
+
+
 def single_json_object(text: Column) -> Column:
     """The keys and values of a text that is exactly one JSON object; else NULL.
 

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import AsOf, hour_bucket, in_window, ts_lit
 from fleetlake.functions.sizing import broadcast_if_small
+from fleetlake.operators.ingest import numeric_value, single_json_object
 
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 SILENCE = timedelta(minutes=30)
 # Relative standard error of the approximate device counts (5% is five standard errors).
 APPROX_RSD = 0.01
-# Approximate hourly counts at or below this are replaced by exact counts.
-EXACT_BELOW = 200
 
 
 def _is_error():
@@ -183,27 +182,16 @@ def overview_totals_approx(facts: DataFrame, as_of: AsOf, lookback: timedelta =
     )
 
 
-def hourly_active_devices_approx(facts: DataFrame, as_of: AsOf, lookback: timedelta = WEEK,
-                                 rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def hourly_active_devices_approx(facts: DataFrame, as_of: AsOf, lookback: timedelta = WEEK) -> DataFrame:
     """Estimated distinct reporting devices per hour with facts, oldest first.
 
-    Each hour is estimated with a HyperLogLog sketch. Hours whose estimate is
-    at most ``exact_below`` are small by construction, and for those the exact
-    distinct count replaces the estimate, so small counts are exact.
+    A theta sketch keeps up to 4,096 keys as they are, so smaller counts are exact;
+    beyond that it estimates within a few percent, at a fixed size per hour.
     """
-    window = in_window(facts, as_of, lookback).select(
-        hour_bucket("event_ts").alias("hour_bucket"), "device_sk"
-    )
-    approx = window.groupBy("hour_bucket").agg(F.approx_count_distinct("device_sk", rsd).alias("_approx"))
-    small_hours = approx.where(F.col("_approx") <= exact_below).select("hour_bucket")
-    exact_small = (
-        window.join(F.broadcast(small_hours), "hour_bucket", "left_semi")
-        .groupBy("hour_bucket")
-        .agg(F.count_distinct("device_sk").alias("_exact"))
-    )
     return (
-        approx.join(exact_small, "hour_bucket", "left")
-        .select("hour_bucket", F.coalesce("_exact", "_approx").cast("long").alias("active_devices"))
+        in_window(facts, as_of, lookback)
+        .groupBy(hour_bucket("event_ts").alias("hour_bucket"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("device_sk")).cast("long").alias("active_devices"))
         .orderBy("hour_bucket")
     )
 
@@ -265,3 +253,43 @@ def device_last_seen(facts: DataFrame, dim: DataFrame, as_of: AsOf, dim_rows: in
         .select("device_id", "facility_id", "firmware_version", "last_event_ts", minutes.alias("minutes_since"))
         .orderBy(F.col("minutes_since").desc_nulls_first(), F.col("device_id").asc())
     )
+
+
+def device_outages(clean: DataFrame, as_of: AsOf, lookback: timedelta = WEEK, silence: timedelta = SILENCE) -> DataFrame:
+    """Stretches longer than ``silence`` between two events of a device, or since its newest one.
+
+    An outage cannot fit between two events of the same ``silence``-long slot of
+    time, so each slot is first reduced to its first and last event. What is then put
+    in order per device is a few hundred rows, however many events it sent. Outages
+    that last have no ``resumed_at``.
+    """
+    micros = int(silence.total_seconds() * 1_000_000)
+    slots = (
+        in_window(clean, as_of, lookback)
+        .groupBy("device_id", F.floor(F.unix_micros("event_ts") / F.lit(micros)).alias("_slot"))
+        .agg(F.min("event_ts").alias("_first"), F.max("event_ts").alias("silent_from"))
+    )
+    following = F.lead("_first").over(Window.partitionBy("device_id").orderBy("_slot"))
+    until = F.coalesce(F.col("resumed_at"), ts_lit(as_of))
+    return (
+        slots.withColumn("resumed_at", following)
+        .where(F.unix_micros(until) - F.unix_micros("silent_from") > micros)
+        .select("device_id", "silent_from", "resumed_at")
+    )
+
+
+def device_metrics_hourly(clean: DataFrame) -> DataFrame:
+    """Readings per device, hour and metric: how many, least, greatest and mean.
+
+    Each key of ``metrics_json`` with a finite JSON number is a reading. Anything else
+    is passed over, and so is text that is not exactly one JSON object.
+    """
+    sent = clean.select("device_id", hour_bucket("event_ts").alias("hour_bucket"),
+                        F.explode(single_json_object(F.col("metrics_json"))).alias("metric", "_sent"))
+    return (
+        sent.withColumn("_value", numeric_value(F.col("_sent")))
+        .where(F.col("_value").isNotNull())
+        .groupBy("device_id", "hour_bucket", "metric")
+        .agg(F.count(F.lit(1)).alias("readings"), F.min("_value").alias("min_value"), F.max("_value").alias("max_value"),
+             F.avg("_value").alias("mean_value"))
+    )

@@ -1,6 +1,6 @@
 """DuckDB statements of the fleet metrics, for checking the Spark jobs."""
 
-from fleetlake.operators.sql_staging import AS_OF
+from fleetlake.operators.sql_staging import AS_OF, CLEAN_CTE, FILTERED_CTE, RAW_CTE
 from fleetlake.operators.sql_star import STAR_CTES
 
 _DAY = f"{AS_OF} - INTERVAL 1 DAY"
@@ -142,3 +142,22 @@ SELECT old_firmware, new_firmware, count(*)::BIGINT AS upgrades,
        sum(errors_before)::DOUBLE / nullif(sum(events_before), 0) AS error_rate_before,
        sum(errors_after)::DOUBLE / nullif(sum(events_after), 0) AS error_rate_after
 FROM per_change GROUP BY 1, 2 ORDER BY 1, 2"""
+
+# Silences of over thirty minutes, from each event to the next of its device.
+DEVICE_OUTAGES_SQL = f"""WITH {RAW_CTE}, {FILTERED_CTE}, {CLEAN_CTE}
+SELECT device_id, event_ts AS silent_from,
+       lead(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts) AS resumed_at
+FROM clean WHERE event_ts >= {_WEEK}
+QUALIFY coalesce(resumed_at, {AS_OF}) - event_ts > INTERVAL 30 MINUTE"""
+
+# Numbers in metrics_json per device, hour and key.
+DEVICE_METRICS_HOURLY_SQL = f"""WITH {RAW_CTE}, {FILTERED_CTE}, {CLEAN_CTE},
+sent AS (
+  SELECT c.device_id, date_trunc('hour', c.event_ts) AS hour_bucket, e.key AS metric, e.value::VARCHAR::DOUBLE AS v
+  FROM (SELECT * FROM clean WHERE CASE WHEN json_valid(metrics_json) THEN json_type(metrics_json) = 'OBJECT' END) c,
+       json_each(c.metrics_json) e
+  WHERE e.type IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+)
+SELECT device_id, hour_bucket, metric, count(*)::BIGINT AS readings, min(v) AS min_value, max(v) AS max_value,
+       avg(v) AS mean_value
+FROM sent GROUP BY ALL"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import AsOf, ts_lit
+from fleetlake.functions.clock import EVENT_DATE, AsOf, ts_lit
 from fleetlake.functions.sizing import broadcast_if_small, with_dense_index
 from fleetlake.schemas import DIM_DEVICES
 
@@ -141,6 +141,11 @@ def current_keys(dim: DataFrame) -> DataFrame:
     return dim.where(F.col("is_current")).select("device_id", "device_sk")
 
 
+def _date_column(clean: DataFrame) -> list[str]:
+    """The date folder of staging rows, if they have one; facts keep it, so that lookbacks prune."""
+    return [EVENT_DATE] if EVENT_DATE in clean.columns else []
+
+
 def fct_events(clean: DataFrame, dim: DataFrame, dim_rows: int | None = None) -> DataFrame:
     """Every staging event with its device's current key; events without one are dropped.
 
@@ -149,7 +154,7 @@ def fct_events(clean: DataFrame, dim: DataFrame, dim_rows: int | None = None) ->
     """
     keys = broadcast_if_small(current_keys(dim), rows=dim_rows)
     return clean.join(keys, "device_id", "inner").select(
-        "event_id", "device_sk", "event_ts", "event_type", "severity", "metrics_json"
+        "event_id", "device_sk", "event_ts", "event_type", "severity", "metrics_json", *_date_column(clean)
     )
 
 
@@ -163,7 +168,7 @@ def fct_errors(clean: DataFrame, dim: DataFrame, dim_rows: int | None = None) ->
     return (
         clean.where(F.col("event_type") == "error")
         .join(keys, "device_id", "inner")
-        .select("event_id", "device_sk", "event_ts", "error_code", "message")
+        .select("event_id", "device_sk", "event_ts", "error_code", "message", *_date_column(clean))
     )
 
 

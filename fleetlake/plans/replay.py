@@ -31,8 +31,6 @@ from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import read_table
 
 HOUR_US = 3_600_000_000
-# Dimension versions up to this many rows are written as one file.
-SINGLE_FILE_ROWS = 1_000_000
 
 
 def _run_index(instant_us: Column, first_us: int) -> Column:
@@ -165,15 +163,13 @@ def replay_hourly_etl(spark: SparkSession, lake: Lake, raw: DataFrame, first_run
     order = F.concat(F.lpad(F.col("k").cast("string"), 12, "0"), F.col("device_id"))
     keyed = with_dense_index(changes.withColumn("_order", order), "_order", "device_sk").drop("_order")
     keyed = keyed.checkpoint(eager=True)
-    sizes = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("device_sk").alias("top")).orderBy("k")
-    for k, n, top in ((int(r["k"]), int(r["n"]), int(r["top"])) for r in sizes.collect()):
+    sizes = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n")).orderBy("k")
+    for k, n in ((int(r["k"]), int(r["n"])) for r in sizes.collect()):
         run_at: datetime = first + timedelta(hours=k)
         dim = lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
         merged = merge_changes(dim, keyed.where(F.col("k") == k).drop("k"), run_at, n)
-        # The dimension holds one row per device version; while that is small,
-        # each version is written as a single file so later runs read one file.
-        if top <= SINGLE_FILE_ROWS:
-            merged = merged.coalesce(1)
+        # Small results end in one file, large ones in several of a good size.
+        merged = merged.hint("rebalance")
         lake.publish(merged, *DIM_DEVICES_TABLE)
     return lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
 

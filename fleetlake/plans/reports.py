@@ -1,10 +1,10 @@
 """Report jobs over a lake's tables folder.
 
 Each job takes ``(spark, tables_dir)`` and returns a lazy DataFrame. The star
-schema is derived in-plan from the raw zone and the stored device dimension,
-exactly as the hourly ETL would build it at the report's ``as_of``; the merged
-dimension is checkpointed once, because it is small and every fact join and
-metric reads it.
+schema is derived from the raw zone and the stored device dimension, exactly as
+the hourly ETL would build it at the report's ``as_of``. Raw rows are deduplicated
+once, into a staging table with a folder per day; the dimension and the facts read
+that, and a report with a lookback reads only the days it covers.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import AsOf
-from fleetlake.operators import health, history, metrics, staging, star
+from fleetlake.functions.clock import EVENT_DATE, AsOf
+from fleetlake.operators import health, history, metrics, quality, staging, star
 from fleetlake.plans.settings import report_clock
+from fleetlake.session import new_work_dir
 from fleetlake.sources.tables import read_table
 
 
@@ -28,10 +30,18 @@ class Star:
     errors: DataFrame
 
 
+def stored_staging(spark: SparkSession, tables_dir: str, as_of: AsOf) -> DataFrame:
+    """Staging at ``as_of``, written once to the shared working folder with a folder per day."""
+    clean = staging.events_clean(read_table(spark, tables_dir, "raw_events"), as_of)
+    dated = clean.withColumn(EVENT_DATE, F.to_date("event_ts"))
+    folder = new_work_dir(spark, "report-staging")
+    dated.hint("rebalance", EVENT_DATE).write.partitionBy(EVENT_DATE).parquet(folder)
+    return spark.read.schema(dated.schema).parquet(folder)
+
+
 def build_star(spark: SparkSession, tables_dir: str, as_of: AsOf, on_absent: str = "keep") -> Star:
     """Staging, the merged device dimension and both facts at ``as_of``."""
-    raw = read_table(spark, tables_dir, "raw_events")
-    clean = staging.events_clean(raw, as_of)
+    clean = stored_staging(spark, tables_dir, as_of)
     stored = read_table(spark, tables_dir, "device_versions")
     dim = star.scd2_merge(stored, star.latest_device_state(clean), as_of, on_absent=on_absent)
     dim_rows = dim.count()
@@ -104,12 +114,12 @@ def scd2_merge_drop_absent_report(spark: SparkSession, tables_dir: str, as_of: A
 
 def fct_events_report(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
     """The event fact keyed by current device versions."""
-    return build_star(spark, tables_dir, _clock(spark, as_of)).facts
+    return build_star(spark, tables_dir, _clock(spark, as_of)).facts.drop(EVENT_DATE)
 
 
 def fct_errors_report(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
     """The error fact keyed by current device versions."""
-    return build_star(spark, tables_dir, _clock(spark, as_of)).errors
+    return build_star(spark, tables_dir, _clock(spark, as_of)).errors.drop(EVENT_DATE)
 
 
 # -- metrics ---------------------------------------------------------------
@@ -270,3 +280,30 @@ def firmware_upgrade_effect_report(spark: SparkSession, tables_dir: str, as_of:
     s = build_star(spark, tables_dir, t)
     changes = history.device_version_changes(s.dim)
     return history.firmware_upgrade_effect(changes, s.facts, s.dim, dim_rows=s.dim_rows)
+
+
+def device_outages_report(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
+    """Stretches of the last week in which a device sent nothing for over thirty minutes."""
+    t = _clock(spark, as_of)
+    return metrics.device_outages(events_clean_report(spark, tables_dir, t), t)
+
+
+def device_metrics_hourly_report(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
+    """Number, range and mean of every reading per device, hour and metric."""
+    return metrics.device_metrics_hourly(events_clean_report(spark, tables_dir, as_of))
+
+
+# -- data quality ----------------------------------------------------------
+
+
+def raw_partition_sizes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, rows and bytes per folder of the raw zone, to choose folders to compact."""
+    return quality.raw_partition_sizes(read_table(spark, tables_dir, "raw_files"))
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
+    """How many rows of raw, staging and the device dimension fail each declared check."""
+    t = _clock(spark, as_of)
+    tables = {"raw_events": read_table(spark, tables_dir, "raw_events"), "events_clean": stored_staging(spark, tables_dir, t),
+              "device_versions": read_table(spark, tables_dir, "device_versions")}
+    return quality.run_checks(tables, quality.CHECKS, t)

@@ -124,6 +124,9 @@ PIPELINE_RUNS = _struct(
 
 DLQ_DEPTH_SAMPLES = _struct(("sample_ts", _TS), ("depth", _L))
 
+# Listing of the raw zone's files.
+RAW_FILES = _struct(("path", _S), ("dt", _S), ("hour", _S), ("row_count", _L), ("size_bytes", _L), ("written_at", _TS))
+
 # Schemas of the tables a tables folder holds, by table name.
 TABLE_SCHEMAS = {
     "raw_events": RAW_EVENTS,
@@ -133,4 +136,5 @@ TABLE_SCHEMAS = {
     "ingest_metrics": INGEST_METRICS,
     "etl_runs": PIPELINE_RUNS,
     "dlq_depth_samples": DLQ_DEPTH_SAMPLES,
+    "raw_files": RAW_FILES,
 }

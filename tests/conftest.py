@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("raw_events", "envelopes", "backfill_lines", "device_versions", "ingest_metrics",
-          "etl_runs", "dlq_depth_samples")
+          "etl_runs", "dlq_depth_samples", "raw_files")
 
 
 def data_root() -> str:

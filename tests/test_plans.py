@@ -58,3 +58,9 @@ def test_first_copy_uses_group_limit(spark, small_tables):
 def test_dimension_join_is_broadcast_after_size_check(spark, small_tables):
     plan = _plan(reports.fct_events_report(spark, small_tables))
     assert "BroadcastHashJoin" in plan
+
+
+def test_reports_read_stored_staging_and_only_the_days_of_their_window(spark, small_tables):
+    plan = _plan(reports.device_health_report(spark, small_tables))
+    assert "raw_events" not in plan and "report-staging" in plan
+    assert any("PartitionFilters" in line and "event_date" in line and ">=" in line for line in plan.splitlines())

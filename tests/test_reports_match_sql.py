@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetlake.operators import sql_health, sql_metrics, sql_staging, sql_star
+from fleetlake.operators import sql_health, sql_metrics, sql_quality, sql_staging, sql_star
 from fleetlake.plans import reports
 from tests.conftest import assert_same_rows
 
@@ -41,6 +41,9 @@ CASES = {
     "device_last_seen": (reports.device_last_seen_report, sql_metrics.DEVICE_LAST_SEEN_SQL, ["device_id"]),
     "firmware_upgrade_effect": (reports.firmware_upgrade_effect_report, sql_metrics.FIRMWARE_UPGRADE_EFFECT_SQL,
                                 ["old_firmware", "new_firmware"]),
+    "device_outages": (reports.device_outages_report, sql_metrics.DEVICE_OUTAGES_SQL, None),
+    "device_metrics_hourly": (reports.device_metrics_hourly_report, sql_metrics.DEVICE_METRICS_HOURLY_SQL, None),
+    "raw_partition_sizes": (reports.raw_partition_sizes_report, sql_quality.RAW_PARTITION_SIZES_SQL, None),
     "reconcile_counts": (reports.reconcile_counts_report, sql_health.RECONCILE_COUNTS_SQL, None),
     "latest_etl_run": (reports.latest_etl_run_report, sql_health.LATEST_ETL_RUN_SQL, None),
     "last_successful_run": (reports.last_successful_run_report, sql_health.LAST_SUCCESSFUL_RUN_SQL, None),

@@ -78,12 +78,10 @@ def test_one_current_row_per_device(spark):
     assert counts == 0
 
 
-def test_dense_index_large_path_matches_window(spark, monkeypatch):
+def test_dense_index_follows_key_order_over_many_ranges(spark):
     from fleetlake.functions import sizing
 
     keys = spark.range(0, 5000).select(F.format_string("dev-%07d", F.col("id") * 7919 % 100003).alias("k"))
-    monkeypatch.setattr(sizing, "SINGLE_TASK_MAX_ROWS", 10)
-    monkeypatch.setattr(sizing, "ROWS_PER_BUCKET", 300)
     numbered = sizing.with_dense_index(keys, "k", "i", start=11)
     got = [(r["k"], r["i"]) for r in numbered.orderBy("i").collect()]
     want = [(k, i + 11) for i, k in enumerate(sorted(r["k"] for r in keys.collect()))]
