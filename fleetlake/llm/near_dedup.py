@@ -6,8 +6,9 @@ and empty bins borrow from other bins along a fixed random walk (optimal
 densification). Groups of bins form bands; texts that agree on a band share a
 bucket. A bucket proposes a star, each member with one hub, so the number of
 pairs grows with the members and not with their square. Every proposed pair is
-confirmed on the full shingle sets. Buckets whose members the confirmed links leave
-in different groups propose further stars, with other hubs, until a turn adds no link.
+confirmed on the full shingle sets, once. Buckets whose members the confirmed links
+leave in different groups propose further stars, with other hubs, until a turn adds
+no link. Hubs that have met everyone leave their bucket, so later turns are small.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from fleetlake.llm.common import blocks, mix, prepare, save, shingle_set, word_hashes
 
 _ATTEMPTS = 64
+# Members of a bucket that meet all its others in one turn, after the first turn.
+HUBS = 4
 
 
 def _walks(bins: int) -> np.ndarray:
@@ -84,6 +87,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, bands: i
 
 def confirmed_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets share ``percent`` of their union or more."""
+    columns = pairs.columns
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -94,11 +98,11 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int
                 a, b = (shingle_set(hashes[bounds[k]:bounds[k + 1]], words) for k in (0, 1))
                 common = len(a) + len(b) - len(np.union1d(a, b))
                 keep[i] = 100 * common >= percent * (len(a) + len(b) - common)
-            yield batch.loc[keep, ["a", "b"]]
+            yield batch.loc[keep, columns]
 
     with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_b.select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long")
+    return with_b.select(*columns, "text_a", "text_b").mapInPandas(run, pairs.schema)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -159,25 +163,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = save(docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
                  .join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
 
-    links = components = None
+    links = tried = None
     turn = 0
     while True:
-        pairs = _star_pairs(members, turn, percent)
+        hubs = save(_hubs(members, turn), "hubs")
+        pairs = _star_pairs(members, hubs, percent)
         if not turn:  # most groups are whole once each document is linked to the hub it shares most buckets with
-            pairs = pairs.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("top")).select("top.a", "b")
-        new = save(confirmed_links(save(pairs.select("a", "b"), "pairs"), texts, words, percent), "confirmed")
+            pairs = pairs.groupBy("b", "group_b").agg(F.max(F.struct("shared", "a", "group_a")).alias("top")).select("top.*", "b", "group_b")
+        else:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = save(pairs.select("a", "b", "group_a", "group_b"), "pairs")
+        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
+        new = save(confirmed_links(pairs, texts, words, percent)
+                   .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), "confirmed")
+        members = members.join(hubs.select("bucket").distinct(), "bucket", "left_semi")
+        if turn:  # a hub has met everyone in its bucket
+            members = members.join(hubs.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti")
         if not new.isEmpty():
             links = new if links is None else links.union(new)
-            components = connected_components(links)
-            members = save(members.drop("component").join(components, "id", "left")
-                           .withColumn("component", F.coalesce("component", "id")), "buckets")
+            merged = connected_components(new).select(F.col("id").alias("a"), F.col("component").alias("to"))
+            members = _relabel(members, merged, "component")
         elif turn:
             break
+        members = save(members, "buckets")
         turn += 1
 
     of_set = sets.select("set_key", F.col("first_id").alias("id"))
-    if components is not None:
-        of_set = of_set.join(components, "id", "left")
+    if links is not None:
+        of_set = of_set.join(connected_components(links), "id", "left")
     else:
         of_set = of_set.withColumn("component", F.col("id"))
     of_set = save(of_set.select("set_key", F.coalesce("component", "id").alias("component")), "groups")
@@ -187,17 +200,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept")))
 
 
-def _star_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Hub-member pairs (``a``, ``b``) and how many buckets they share.
+def _hubs(members: DataFrame, turn: int) -> DataFrame:
+    """The hubs (``bucket``, ``hub``) of every bucket with members of several groups.
 
-    Every group of linked documents sends one member to each of its buckets, and one
-    of those is the hub; ``turn`` decides which. Pairs whose set sizes rule out the
-    similarity are left out.
+    The first turn takes each bucket's smallest id, which copies share over all their
+    buckets; later turns take a few members in an order of their own.
     """
-    order = F.xxhash64(F.lit(turn), "id") if turn else F.col("id")
-    sent = members.groupBy("bucket", "component").agg(F.min(F.struct(order.alias("order"), "id", "n_shingles")).alias("one"))
-    hubs = save(sent.groupBy("bucket").agg(F.min("one").alias("hub"), F.count(F.lit(1)).alias("groups"))
-                .where("groups > 1").select("bucket", "hub"), "hubs")
-    return (sent.join(hubs, "bucket").where(F.col("hub.id") != F.col("one.id"))
-            .where(100 * F.least("hub.n_shingles", "one.n_shingles") >= percent * F.greatest("hub.n_shingles", "one.n_shingles"))
-            .groupBy(F.col("hub.id").alias("a"), F.col("one.id").alias("b")).agg(F.count(F.lit(1)).alias("shared")))
+    orders = [F.xxhash64(F.lit(turn * HUBS + k), "id") for k in range(HUBS)] if turn else [F.col("id")]
+    first = [F.min(F.struct(o.alias("order"), "id", "n_shingles", "component")) for o in orders]
+    plain = [F.struct(h["id"].alias("id"), h["n_shingles"].alias("n_shingles"), h["component"].alias("component")) for h in first]
+    return (members.groupBy("bucket").agg(F.array_distinct(F.array(*plain)).alias("hubs"), (F.min("component") < F.max("component")).alias("mixed"))
+            .where("mixed").select("bucket", F.explode("hubs").alias("hub")))
+
+
+def _star_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a`` < ``b``) of hubs and members of other groups, and how many buckets they share.
+
+    Pairs whose set sizes rule out the similarity are left out.
+    """
+    met = members.join(hubs, "bucket").where(F.col("hub.component") != F.col("component"))
+    sizes = F.col("hub.n_shingles"), F.col("n_shingles")
+    hub, member = F.struct("hub.id", "hub.component"), F.struct("id", "component")
+    return (met.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            .select(F.least(hub, member).alias("a"), F.greatest(hub, member).alias("b"))
+            .groupBy(F.col("a.id").alias("a"), F.col("a.component").alias("group_a"),
+                     F.col("b.id").alias("b"), F.col("b.component").alias("group_b")).agg(F.count(F.lit(1)).alias("shared")))
