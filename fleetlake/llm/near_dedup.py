@@ -176,9 +176,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
         new = save(confirmed_links(pairs, texts, words, percent)
                    .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), "confirmed")
-        members = members.join(hubs.select("bucket").distinct(), "bucket", "left_semi")
+        members = members.join(hubs, "bucket")
         if turn:  # a hub has met everyone in its bucket
-            members = members.join(hubs.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti")
+            members = members.where(~F.array_contains("hubs.id", F.col("id")))
+        members = members.drop("hubs")
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             merged = connected_components(new).select(F.col("id").alias("a"), F.col("component").alias("to"))
@@ -201,7 +202,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _hubs(members: DataFrame, turn: int) -> DataFrame:
-    """The hubs (``bucket``, ``hub``) of every bucket with members of several groups.
+    """The ``hubs`` of every ``bucket`` with members of several groups.
 
     The first turn takes each bucket's smallest id, which copies share over all their
     buckets; later turns take a few members in an order of their own.
@@ -210,7 +211,7 @@ def _hubs(members: DataFrame, turn: int) -> DataFrame:
     first = [F.min(F.struct(o.alias("order"), "id", "n_shingles", "component")) for o in orders]
     plain = [F.struct(h["id"].alias("id"), h["n_shingles"].alias("n_shingles"), h["component"].alias("component")) for h in first]
     return (members.groupBy("bucket").agg(F.array_distinct(F.array(*plain)).alias("hubs"), (F.min("component") < F.max("component")).alias("mixed"))
-            .where("mixed").select("bucket", F.explode("hubs").alias("hub")))
+            .where("mixed").drop("mixed"))
 
 
 def _star_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
@@ -218,7 +219,7 @@ def _star_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
 
     Pairs whose set sizes rule out the similarity are left out.
     """
-    met = members.join(hubs, "bucket").where(F.col("hub.component") != F.col("component"))
+    met = members.join(hubs, "bucket").withColumn("hub", F.explode("hubs")).where(F.col("hub.component") != F.col("component"))
     sizes = F.col("hub.n_shingles"), F.col("n_shingles")
     hub, member = F.struct("hub.id", "hub.component"), F.struct("id", "component")
     return (met.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
