@@ -9,6 +9,11 @@ pairs grows with the members and not with their square. Every proposed pair is
 confirmed on the full shingle sets, once. Buckets whose members the confirmed links
 leave in different groups propose further stars, with other hubs, until a turn adds
 no link. Hubs that have met everyone leave their bucket, so later turns are small.
+
+Texts that still share a bucket but no group may have a long passage in common and
+little else. They are compared by their rarest shingles: similar texts must agree on
+one of these, and where the first such one stands bounds what they can share. This
+leaves out no similar pair, and few others remain to be confirmed.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.common import blocks, mix, prepare, save, shingle_set, word_hashes
@@ -26,6 +31,8 @@ from fleetlake.llm.common import blocks, mix, prepare, save, shingle_set, word_h
 _ATTEMPTS = 64
 # Members of a bucket that meet all its others in one turn, after the first turn.
 HUBS = 4
+# Shingles are counted in so many slots; shingles that share a slot count together.
+SLOTS = 1 << 20
 
 
 def _walks(bins: int) -> np.ndarray:
@@ -105,6 +112,84 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int
     return with_b.select(*columns, "text_a", "text_b").mapInPandas(run, pairs.schema)
 
 
+def _shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
+    for lo, hi in blocks(texts):
+        hashes, bounds = word_hashes(texts[lo:hi])
+        for i in range(hi - lo):
+            yield shingle_set(hashes[bounds[i]:bounds[i + 1]], words)
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(SLOTS)).astype(np.int64)
+
+
+def rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rarest shingles of every text (``id``, ``component``, ``text``), and their ``place`` from the rarest on.
+
+    Two texts that share ``percent`` of their union share one of these. The order of
+    shingles is the same for all texts: by how many texts have them, about, then by hash.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for shingles in _shingle_sets(batch["text"].tolist(), words):
+                np.add.at(total, _slots(shingles), 1)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": used, "n": total[used]})
+
+    counted = texts.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    common = np.zeros(SLOTS, np.float32)
+    common[counted["slot"].to_numpy(np.int64)] = counted["n"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes, rarest = [], []
+            for shingles in _shingle_sets(batch["text"].tolist(), words):
+                n = len(shingles)
+                order = np.argsort(common[_slots(shingles)], kind="stable")
+                sizes.append(n)
+                rarest.append(shingles[order[:n + (-percent * n) // 100 + 1]])
+            if rarest:
+                taken = [len(r) for r in rarest]
+                yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), taken), "component": np.repeat(batch["component"].to_numpy(), taken),
+                                    "n_shingles": np.repeat(sizes, taken), "shingle": np.concatenate(rarest).view(np.int64),
+                                    "place": np.concatenate([np.arange(t) for t in taken])})
+
+    return texts.select("id", "component", "text").mapInPandas(
+        run, "id long, component long, n_shingles long, shingle long, place long")
+
+
+def _size_step(size: Column) -> Column:
+    """Whole numbers that grow with a size, 32 per doubling."""
+    shift = F.greatest(F.lit(0), F.length(F.bin(size)) - 6)
+    return F.call_function("shiftright", size, shift) + 32 * shift
+
+
+def possible_pairs(rarest: DataFrame, percent: int) -> DataFrame:
+    """All pairs of texts of different groups that can share ``percent`` of their union, judged by their rarest shingles.
+
+    Texts whose first common shingle has ``place`` p share at most the ``n_shingles`` - p
+    from there on, which limits how large the other text may be. Pairs are looked up by
+    shingle and both sizes, so that a shingle of many texts does not pair them all.
+    """
+    shared = rarest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    size = F.col("n_shingles")
+    limit = F.floor((100 + percent) * (size - F.col("place")) / percent) - size
+    kept = save(rarest.join(shared, "shingle", "left_semi").withColumn("limit", limit), "rarest")
+    least = F.ceil(percent * size / 100)
+    smaller = (kept.where(F.col("limit") >= size).withColumn("step", _size_step(size))
+               .withColumn("other_step", F.explode(F.sequence(_size_step(size), _size_step(F.col("limit"))))))
+    larger = (kept.where(F.col("limit") >= least).withColumn("other_step", _size_step(size))
+              .withColumn("step", F.explode(F.sequence(_size_step(least), _size_step(F.least(size, "limit"))))))
+    both = smaller.alias("s").join(larger.alias("l"), ["shingle", "step", "other_step"])
+    fits = (F.col("l.n_shingles").between(F.col("s.n_shingles"), F.col("s.limit")) & (F.col("s.n_shingles") <= F.col("l.limit"))
+            & (F.col("s.component") != F.col("l.component")))
+    one, other = (F.struct(f"{side}.id", f"{side}.component") for side in "sl")
+    return (both.where(fits).select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.component").alias("group_a"), F.col("b.component").alias("group_b")))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every id in the links (``a``, ``b``).
 
@@ -189,6 +274,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         members = save(members, "buckets")
         turn += 1
 
+    # Hubs that leave have met everyone; the others in buckets of several groups have not.
+    members = save(members, "buckets")
+    apart = save(members.join(_hubs(members, turn).select("bucket"), "bucket", "left_semi").select("id", "component").distinct(), "apart")
+    if not apart.isEmpty():
+        unmet = save(texts.join(apart, "id"), "unmet")
+        pairs = save(possible_pairs(save(rarest_shingles(unmet, words, percent), "shingles"), percent), "pairs")
+        new = save(confirmed_links(pairs, unmet, words, percent)
+                   .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), "confirmed")
+        links = new if links is None else links.union(new)
+
     of_set = sets.select("set_key", F.col("first_id").alias("id"))
     if links is not None:
         of_set = of_set.join(connected_components(links), "id", "left")
