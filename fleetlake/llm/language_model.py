@@ -25,8 +25,6 @@ from fleetlake.llm.common import prepare, save, window_hashes, word_hashes
 # UTF-8 bytes of text per chunk, and keys per range that one task adds up (about).
 CHUNK_BYTES = 4_000_000
 CHUNKS_PER_RANGE = 2
-# The weights are learned on every tenth chunk.
-TUNING_CHUNKS = 10
 END = np.uint64(0x9DDFEA08EB382D69)
 BUCKETS = 32
 _STEPS_PER_DOUBLING = 4
@@ -178,9 +176,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         cells = pd.DataFrame({"bucket": count_bucket(before[mine] - 1), "pair": cells[:, 0], "word": cells[:, 1]}).astype("int64")
         return cells.value_counts().rename("n").reset_index()
 
-    some = max(1, min(TUNING_CHUNKS, chunks))
-    tuned = F.pmod("chunk", F.lit(some)) == 0
-    cells = (dealt.where(tuned).groupBy("chunk").cogroup(answers.where(tuned).groupBy("chunk"))
+    cells = (dealt.groupBy("chunk").cogroup(answers.groupBy("chunk"))
              .applyInPandas(tally, "bucket long, pair long, word long, n long")
              .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas())
     weights = learn_weights(cells, types)
