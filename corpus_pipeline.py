@@ -26,9 +26,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
-    groups = near_dedup.near_duplicates(docs)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every group of near copies, also where ids repeat or are null."""
+    numbered = save(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_dedup.near_duplicates(numbered, id_col="_row")
+    return numbered.join(groups.where(~F.col("kept")).select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
