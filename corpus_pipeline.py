@@ -39,9 +39,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources reach their target weights."""
+    """Repeat or drop whole documents so that sources come near their target weights."""
     sized = docs.withColumn("_size", mixing.word_count(F.col("text")))
-    mixed = mixing.mixed_texts(mixing.mix_sources(sized, size_col="_size"), size_col="_size")
+    chosen = mixing.mix_sources(sized, size_col="_size")
+    # The last document of a source is taken whole or not at all, whichever is nearer to the target.
+    chosen = chosen.withColumn("part", F.when(2 * F.col("part") >= F.col("_size"), F.col("_size")).otherwise(0))
+    mixed = mixing.mixed_texts(chosen, size_col="_size")
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
