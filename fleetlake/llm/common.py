@@ -105,19 +105,26 @@ def text_bytes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return data, np.cumsum([1] + [len(r) + 1 for r in raw]), _SPACE[data]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """64-bit hashes of the byte ranges ``data[starts:ends]``, none of which may begin at 0; A-Z count as a-z.
+
+    The hash of a range is a polynomial in its bytes, read off running sums over the
+    whole buffer.
+    """
+    power, inverse = _power_tables(len(data))
+    sums = np.cumsum((_BYTE if fold_case else _BYTE_EXACT)[data] * power[: len(data)])
+    return mix((sums[ends - 1] - sums[starts - 1]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(texts: Sequence[str], fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words and where each text's words begin; A-Z count as a-z.
 
-    Text ``i`` owns ``hashes[bounds[i]:bounds[i + 1]]``. The hash of a word is a
-    polynomial in its bytes, read off running sums over the whole buffer.
+    Text ``i`` owns ``hashes[bounds[i]:bounds[i + 1]]``.
     """
     data, text_at, space = text_bytes(texts)
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _power_tables(len(data))
-    sums = np.cumsum((_BYTE if fold_case else _BYTE_EXACT)[data] * power[: len(data)])
-    hashes = mix((sums[ends - 1] - sums[starts - 1]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, text_at)
+    return span_hashes(data, starts, ends, fold_case), np.searchsorted(starts, text_at)
 
 
 _STEP = _splitmix(11, 64)

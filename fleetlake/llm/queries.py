@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import (language_id, language_model, mixing, near_dedup, packing, pii, resharding, token_quality,
-                           topk, toxicity)
+from fleetlake.llm import (collocations, language_id, language_model, mixing, near_dedup, packing, pii, quality_classifier,
+                           resharding, spelling_variants, token_quality, topk, toxicity)
 from fleetlake.llm.common import fold_of, read_corpus_table
 
 SEQUENCE_TOKENS = 2048
@@ -88,3 +88,24 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = mixing.sized_documents(docs)
     return mixing.mix_sources(sized).select("doc_id", "size", "source_size", "target",
                                             (F.col("passes") * F.col("size") + F.col("part")).cast("long").alias("taken"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones."""
+    docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_corpus_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    fold = fold_of("doc_id", 3)
+    weights = quality_classifier.fit_quality(docs.join(labels.where(fold != 1), "doc_id"))
+    return (quality_classifier.score_quality(docs, weights)
+            .select("doc_id", (fold == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def spelling_variants_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long words of all documents with the frequent word that each rare variant stands for."""
+    words = spelling_variants.typed_words(read_corpus_table(spark, tables_dir, "documents"), shortest=7)
+    return spelling_variants.group_variants(words.where("n >= 2"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases per language whose words most belong together."""
+    return collocations.collocations(read_corpus_table(spark, tables_dir, "documents"))

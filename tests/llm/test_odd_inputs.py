@@ -8,10 +8,11 @@ from fleetlake.llm import queries
 
 REPORTS = [queries.near_duplicate_groups, queries.personal_data_spans, queries.resharded_documents, queries.toxicity_scores,
            queries.document_languages, queries.document_quality, queries.packed_sequences, queries.language_model_scores,
-           queries.source_mix, corpus_pipeline.run]
+           queries.source_mix, queries.quality_scores, corpus_pipeline.run]
+WORD_REPORTS = [queries.phrase_collocations, queries.spelling_variants_of_words]
 # Names that the reports use for columns of their own.
 CLASHING = ["size", "score", "kept", "shard", "slot", "file", "piece", "length", "ids", "lang_pred", "spans", "target",
-            "toxic", "n_words", "component_id", "learned", "token", "word", "n", "offset", "_group", "_size", "old_shard", "passes"]
+            "toxic", "n_words", "component_id", "learned", "token", "word", "n", "offset", "_group", "_size", "old_shard", "passes", "quality", "form", "chunk"]
 TEXTS = [None, "", " \t\n ", "one", "7 7 7", " ", "Ünïcode \U0001f600 text", "the same text twice, word for word", "the same text twice, word for word",
          "word " * 30_000, "x" * 60_000, "4111 1111 1111 1111 and +1 (555) 010-9999 and a@b.example and 10.0.0.1"]
 
@@ -38,7 +39,7 @@ def odd_rows(spark, odd_tables, tmp_path_factory):
     return write_tables(spark, odd_tables, tmp_path_factory.mktemp("odd"), TEXTS)
 
 
-@pytest.mark.parametrize("report", [*REPORTS, queries.nearest_vectors], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("report", [*REPORTS, *WORD_REPORTS, queries.nearest_vectors], ids=lambda f: f.__name__)
 def test_tables_without_rows_give_no_rows(spark, no_rows, report):
     assert report(spark, no_rows).collect() == []
 
@@ -51,3 +52,8 @@ def test_odd_rows_all_come_back(spark, odd_rows, report):
 
 def test_pipeline_takes_odd_rows(spark, odd_rows):
     corpus_pipeline.run(spark, odd_rows).collect()
+
+
+@pytest.mark.parametrize("report", WORD_REPORTS, ids=lambda f: f.__name__)
+def test_word_reports_take_odd_rows(spark, odd_rows, report):
+    assert report(spark, odd_rows).count() >= 1
