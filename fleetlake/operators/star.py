@@ -61,6 +61,22 @@ def latest_device_state(clean: DataFrame) -> DataFrame:
     )
 
 
+def device_days(clean: DataFrame) -> DataFrame:
+    """States that each device reported per day: first and newest event of each, and the day's errors in it.
+
+    ``clean`` has its ``event_date``. A few rows per device and day stand for all its events
+    where the dimensions are concerned.
+    """
+    newest = F.max(F.struct("event_ts", "event_id"))
+    return clean.groupBy(EVENT_DATE, "device_id", *TRACKED).agg(
+        F.min("event_ts").alias("first_ts"), newest.alias("newest"), F.count_if(F.col("event_type") == "error").alias("errors"))
+
+
+def latest_of_days(days: DataFrame) -> DataFrame:
+    """:func:`latest_device_state` from :func:`device_days`."""
+    return latest_device_state(days.select("device_id", "newest.*", *TRACKED))
+
+
 def empty_dim_devices(spark) -> DataFrame:
     """The typed, empty device dimension a first run starts from."""
     return spark.createDataFrame([], DIM_DEVICES)
@@ -170,9 +186,3 @@ def fct_errors(clean: DataFrame, dim: DataFrame, dim_rows: int | None = None) ->
         .join(keys, "device_id", "inner")
         .select("event_id", "device_sk", "event_ts", "error_code", "message", *_date_column(clean))
     )
-
-
-def dim_rows_hint(dim: DataFrame) -> int:
-    """Row count of a (materialised) dimension, to decide on broadcasting once."""
-    return dim.count()
-

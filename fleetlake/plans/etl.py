@@ -1,13 +1,18 @@
 """The hourly ETL job and its table-writing steps.
 
-``run_etl`` rebuilds staging from the raw zone, writes the facility and
-firmware dimensions, merges the device history and publishes it as a new
-snapshot, writes both facts, reconciles counts and appends an audit row (also
-on failure, with the counts reached so far, before re-raising).
-
-Each written table is read back from its committed snapshot by the next step,
-which cuts lineage: a lost executor recomputes from the last written table, not
-from the raw zone.
+``run_etl`` rebuilds staging from the whole raw zone; ``run_incremental_etl`` merges
+newly filed raw rows into it. Both then bring the star schema up to date by
+``refresh_star``, reconcile counts and append an audit row (also on failure, with the
+counts reached so far, before re-raising).
+
+Staging and the facts are kept by day. A day is written again only if its staging rows
+changed, or if a device that sent events that day has a new current version. What was
+done is read off the tables themselves: each fact day names the staging files it was made
+from. So a run that was stopped is finished by the next one, and a run without new rows
+writes nothing but its audit row.
+
+Each written table is read back from its committed version by the next step, which cuts
+lineage: a lost executor recomputes from the last written table, not from the raw zone.
 """
 
 from __future__ import annotations
@@ -15,22 +20,29 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import EVENT_DATE, AsOf, to_utc
+from fleetlake.functions.clock import EVENT_DATE, AsOf, to_utc, ts_lit
+from fleetlake.functions.sizing import broadcast_if_small
 from fleetlake.operators import health, staging, star
 from fleetlake.plans.settings import report_clock
-from fleetlake.schemas import DIM_DEVICES, EVENTS_CLEAN
+from fleetlake.schemas import DIM_DEVICES, EVENTS_CLEAN, RAW_EVENTS
 from fleetlake.session import configure, new_work_dir
 from fleetlake.sources.audit import RunRecord, append_run_audit, utc_now
-from fleetlake.sources.lake import Lake, read_audit
+from fleetlake.sources.day_tables import with_day
+from fleetlake.sources.lake import Lake, current_snapshot_path, read_audit
 from fleetlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 STAGING = ("staging", "events_clean")
+# Raw rows stamped too far ahead of the last run; they are tried again by every run.
+EARLY = ("staging", "events_ahead")
+# States that each device reported per day.
+DEVICE_DAYS = ("staging", "device_days")
 DIM_DEVICES_TABLE = ("curated", "dim_devices")
+TABLES = (STAGING, ("curated", "dim_facilities"), ("curated", "dim_firmware"), DIM_DEVICES_TABLE, ("curated", "fct_events"), ("curated", "fct_errors"))
 
 
 @dataclass
@@ -53,36 +65,120 @@ def publish_dim_devices(spark: SparkSession, lake: Lake, latest: DataFrame, as_o
     return lake.publish(merged, *DIM_DEVICES_TABLE)
 
 
-def run_etl(spark: SparkSession, lake: Lake, raw: DataFrame, as_of: AsOf,
-            initial_dim: DataFrame | None = None, threshold: float = health.RECONCILE_THRESHOLD) -> EtlResult:
-    """One ETL run at ``as_of``; returns the appended audit row and the written table paths."""
+def hold_back_early_rows(spark: SparkSession, lake: Lake, new_rows: DataFrame, as_of: AsOf, replace: bool = False) -> None:
+    """Store raw rows stamped too far ahead of ``as_of``: they count from the run on at which they are due."""
+    columns = [f.name for f in RAW_EVENTS.fields]
+    too_early = F.col("timestamp") > ts_lit(to_utc(as_of) + staging.MAX_CLOCK_SKEW)
+    early = new_rows.select(*columns).where(too_early)
+    if not replace:
+        waiting = lake.read(spark, *EARLY, schema=RAW_EVENTS)
+        early = early.unionByName(waiting.where(too_early)).distinct()
+        if early.exceptAll(waiting).isEmpty() and waiting.exceptAll(early).isEmpty():
+            return
+    lake.publish(early.coalesce(8), *EARLY)
+
+
+def rebuild_staging(spark: SparkSession, lake: Lake, raw: DataFrame, as_of: AsOf) -> None:
+    """Publish staging made from all raw rows."""
+    lake.publish_days(staging.events_clean(raw, as_of), *STAGING)
+    hold_back_early_rows(spark, lake, raw, as_of, replace=True)
+
+
+@dataclass
+class StagingChange:
+    """Rows that a merge added to staging and those they replaced, both with their ``event_date``."""
+
+    added: DataFrame
+    replaced: DataFrame
+    days: set[str]
+
+
+def upsert_staging(spark: SparkSession, lake: Lake, new_rows: DataFrame, as_of: AsOf) -> StagingChange | None:
+    """Merge new raw rows into staging; returns what changed, or None if nothing did.
+
+    The ``event_id`` column of the stored days serves as index from event to day: only this
+    column is read to find the days that hold a copy of an incoming event. Whole rows
+    are read from those days alone, and only days whose rows change are written. Rows that an
+    earlier run held back take part as soon as they are due.
+    """
+    columns = [f.name for f in RAW_EVENTS.fields]
+    everything = new_rows.select(*columns).unionByName(lake.read(spark, *EARLY, schema=RAW_EVENTS))
+    incoming = staging.dedupe_earliest(staging.filter_valid_events(everything, as_of)).checkpoint(eager=True)
+    ids = broadcast_if_small(incoming.select("event_id"), rows=incoming.count())
+    days_of = lambda rows: {str(r[0]) for r in rows.select(EVENT_DATE).distinct().collect()}
+
+    index = lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN).select("event_id", EVENT_DATE)
+    found_in = days_of(index.join(ids, "event_id", "left_semi"))
+    stored = lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN, days=found_in).join(ids, "event_id", "left_semi")
+    # Of equal copies the stored one stays, so repeats change nothing.
+    both = stored.withColumn("_new", F.lit(False)).unionByName(with_day(incoming).withColumn("_new", F.lit(True)))
+    first = F.row_number().over(Window.partitionBy("event_id").orderBy(*staging.clean_order(), "_new"))
+    winners = both.withColumn("_first", first).where("_first = 1 and _new").drop("_first", "_new").checkpoint(eager=True)
+    winner_ids = broadcast_if_small(winners.select("event_id"))
+    replaced = stored.join(winner_ids, "event_id", "left_semi").select(*winners.columns).checkpoint(eager=True)
+    days = days_of(winners.unionByName(replaced))
+    if days:
+        # A table that is not kept by day yet is written as a whole this once.
+        whole = lake.day_list(spark, *STAGING) is None
+        kept = lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN, days=None if whole else days).join(winner_ids, "event_id", "left_anti")
+        merged = kept.select(*winners.columns).unionByName(winners)
+        lake.publish_days(merged.select(*EVENTS_CLEAN.names), *STAGING, replace=None if whole else days)
+    hold_back_early_rows(spark, lake, new_rows, as_of)
+    return StagingChange(winners, replaced, days) if days else None
+
+
+def refresh_star(spark: SparkSession, lake: Lake, as_of: AsOf, initial_dim: DataFrame | None = None) -> dict[str, str]:
+    """Bring dimensions and facts up to date with staging; returns the paths of the tables.
+
+    A small table holds the states that each device reported per day; all dimensions are
+    made from it. It is published last, and so marks the days that are done.
+    """
+    days = lake.day_list(spark, *STAGING).days
+    states = lake.day_list(spark, *DEVICE_DAYS)
+    done = states.sources if states else {}
+    stale = {d for d in days.keys() | done.keys() if days.get(d) != done.get(d)}
+    paths = lambda: {name: current_snapshot_path(spark, lake.table(zone, name)) for zone, name in TABLES}
+    if not stale and None not in paths().values():
+        return paths()
+
+    fresh = star.device_days(lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN, days=stale)).checkpoint(eager=True)
+    known = fresh
+    if states:
+        known = fresh.unionByName(lake.read_days(spark, *DEVICE_DAYS, schema=states.schema, days=days.keys() - stale).select(*fresh.columns))
+    lake.publish(star.dim_facilities(known), "curated", "dim_facilities")
+    lake.publish(star.dim_firmware(known.withColumnRenamed("first_ts", "event_ts")), "curated", "dim_firmware")
+    dim_path, dim_rows = publish_dim_devices(spark, lake, star.latest_of_days(known), as_of, initial_dim)
+    dim = lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
+
+    for name, build in (("fct_events", star.fct_events), ("fct_errors", star.fct_errors)):
+        facts = lake.day_list(spark, "curated", name)
+        rewrite = None
+        if facts is not None:
+            old_keys = star.current_keys(spark.read.schema(DIM_DEVICES).parquet(facts.stamp)).withColumnRenamed("device_sk", "_old")
+            changed = star.current_keys(dim).join(old_keys, "device_id", "full_outer").where(~F.col("device_sk").eqNullSafe(F.col("_old")))
+            touched = known.where("errors > 0") if name == "fct_errors" else known
+            rewrite = {d for d in days.keys() | facts.sources.keys() if days.get(d) != facts.sources.get(d)}
+            rewrite |= {str(r[0]) for r in touched.join(changed, "device_id", "left_semi").select(EVENT_DATE).distinct().collect()}
+        clean = lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN, days=rewrite)
+        publish_fact(lake, build(clean, dim, dim_rows), name, rewrite, days, dim_path)
+    lake.publish_days(fresh, *DEVICE_DAYS, replace=stale if states else None, sources=days)
+    return paths()
+
+
+def _audited(spark: SparkSession, lake: Lake, raw: DataFrame, update, as_of: AsOf, initial_dim: DataFrame | None,
+             threshold: float) -> EtlResult:
+    """Update staging, then the star schema; check the counts and append the run's audit row."""
     configure(spark)
-    as_of = to_utc(as_of)
     run = RunRecord(started_at=utc_now())
-    tables: dict[str, str] = {}
     try:
         # A plain count (Parquet answers it from file footers); a count observed
         # inside the staging plan would run in a shuffle map stage, where a
         # re-run after a lost executor can add its rows twice.
         run.raw_records_read = raw.count()
-        path, clean_rows = lake.publish(staging.events_clean(raw, as_of), *STAGING)
-        tables["events_clean"] = path
-        run.clean_records_written = clean_rows
-        clean = lake.read(spark, *STAGING, schema=EVENTS_CLEAN)
-
-        tables["dim_facilities"] = lake.publish(star.dim_facilities(clean), "curated", "dim_facilities")[0]
-        tables["dim_firmware"] = lake.publish(star.dim_firmware(clean), "curated", "dim_firmware")[0]
-
-        tables["dim_devices"], dim_rows = publish_dim_devices(
-            spark, lake, star.latest_device_state(clean), as_of, initial_dim
-        )
-        dim = lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
-
-        tables["fct_events"] = publish_fact(lake, star.fct_events(clean, dim, dim_rows), "fct_events")
-        tables["fct_errors"] = publish_fact(lake, star.fct_errors(clean, dim, dim_rows), "fct_errors")
-        facts = read_fact(spark, lake, "fct_events")
-
-        health.assert_reconciled(health.reconcile_counts(clean, facts, threshold))
+        run.clean_records_written = update()
+        tables = refresh_star(spark, lake, as_of, initial_dim)
+        clean = lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN)
+        health.assert_reconciled(health.reconcile_counts(clean, read_fact(spark, lake, "fct_events"), threshold))
         run.ended_at = utc_now()
         audit = append_run_audit(spark, lake.audit, run)
         return EtlResult(audit=audit, run=run, tables=tables)
@@ -97,34 +193,43 @@ def run_etl(spark: SparkSession, lake: Lake, raw: DataFrame, as_of: AsOf,
         raise
 
 
-def publish_fact(lake: Lake, facts: DataFrame, name: str) -> str:
-    """Publish a fact table partitioned by the UTC date of its events.
+def run_etl(spark: SparkSession, lake: Lake, raw: DataFrame, as_of: AsOf,
+            initial_dim: DataFrame | None = None, threshold: float = health.RECONCILE_THRESHOLD) -> EtlResult:
+    """One ETL run at ``as_of`` over all raw rows; returns the appended audit row and the written table paths."""
+    def update() -> int:
+        rebuild_staging(spark, lake, raw, to_utc(as_of))
+        return lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN).count()
 
-    Lookback reports then read only the folders of their window
-    (:func:`fleetlake.functions.clock.in_window` adds the date bound).
-    """
-    dated = facts.withColumn(EVENT_DATE, F.to_date("event_ts"))
-    return lake.publish(dated.hint("rebalance", EVENT_DATE), "curated", name, partition_by=[EVENT_DATE])[0]
+    return _audited(spark, lake, raw, update, to_utc(as_of), initial_dim, threshold)
 
 
-def read_fact(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    """A published fact table, with its ``event_date`` partition column.
+def run_incremental_etl(spark: SparkSession, lake: Lake, new_rows: DataFrame, as_of: AsOf,
+                        threshold: float = health.RECONCILE_THRESHOLD) -> EtlResult:
+    """One ETL run that takes in only newly filed raw rows; the tables then equal a full rebuild.
 
-    The declared schema keeps a table without rows, and so without files, readable.
+    The audit row counts the new raw rows and those that staging took from them.
     """
-    build = star.fct_events if name == "fct_events" else star.fct_errors
-    facts = build(spark.createDataFrame([], EVENTS_CLEAN), spark.createDataFrame([], DIM_DEVICES), 0)
-    return lake.read(spark, "curated", name, schema=facts.withColumn(EVENT_DATE, F.to_date("event_ts")).schema)
+    def update() -> int:
+        change = upsert_staging(spark, lake, new_rows, to_utc(as_of))
+        return change.added.count() if change else 0
 
+    return _audited(spark, lake, new_rows, update, to_utc(as_of), None, threshold)
 
-def upsert_staging(spark: SparkSession, lake: Lake, slice_rows: DataFrame, as_of: AsOf) -> tuple[str, int]:
-    """Merge a new slice of raw rows into the published staging table.
 
-    The merged table is published as a new snapshot, so readers see either the
-    old or the merged staging, never a half-merged one.
+def publish_fact(lake: Lake, facts: DataFrame, name: str, replace: set[str] | None = None, sources: dict[str, str] | None = None,
+                 dim_path: str | None = None) -> str:
+    """Publish a fact table, or some days of it.
+
+    Staging lies by day, so its rows are written as they come, without another shuffle.
+    Lookback reports read only the folders of their window
+    (:func:`fleetlake.functions.clock.in_window` adds the date bound).
     """
-    stored = lake.read(spark, *STAGING, schema=EVENTS_CLEAN)
-    return lake.publish(staging.merge_into_staging(stored, slice_rows, as_of), *STAGING)
+    return lake.publish_days(facts, "curated", name, replace=replace, sources=sources, stamp=dim_path, clustered=True)
+
+
+def read_fact(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
+    """A published fact table, with its ``event_date`` partition column."""
+    return lake.read(spark, "curated", name)
 
 
 # -- jobs over a tables folder -------------------------------------------------
@@ -139,7 +244,7 @@ def events_clean_job(spark: SparkSession, tables_dir: str, as_of: AsOf | None =
     t = report_clock(spark, as_of).as_of
     lake = _work_lake(spark, "staging")
     raw = read_table(spark, tables_dir, "raw_events")
-    lake.publish(staging.events_clean(raw, t), *STAGING)
+    lake.publish_days(staging.events_clean(raw, t), *STAGING)
     return lake.read(spark, *STAGING, schema=EVENTS_CLEAN)
 
 
@@ -167,8 +272,8 @@ def _facts_job(spark: SparkSession, tables_dir: str, as_of: AsOf | None, name: s
     t = report_clock(spark, as_of).as_of
     lake = _work_lake(spark, name)
     raw = read_table(spark, tables_dir, "raw_events")
-    lake.publish(staging.events_clean(raw, t), *STAGING)
-    clean = lake.read(spark, *STAGING, schema=EVENTS_CLEAN)
+    lake.publish_days(staging.events_clean(raw, t), *STAGING)
+    clean = lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN)
     stored = read_table(spark, tables_dir, "device_versions")
     _, dim_rows = publish_dim_devices(spark, lake, star.latest_device_state(clean), t, initial_dim=stored)
     dim = lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)

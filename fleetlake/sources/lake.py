@@ -12,8 +12,11 @@ newest committed version, so:
 * the switch is one step, and a rerun after a crash starts from the last
   committed version.
 
+Large event tables are kept by day: their versions share the files of days that did
+not change (see ``day_tables``).
+
 One writer per table is assumed. When a catalog database is given, the table
-is also (re)pointed there with ``ALTER TABLE ... SET LOCATION``.
+is also registered there anew with each version (see ``catalog``).
 """
 
 from __future__ import annotations
@@ -26,7 +29,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fleetlake.functions.clock import EVENT_DATE
 from fleetlake.schemas import INGEST_METRICS, PIPELINE_RUNS, QUARANTINE, RAW_EVENTS
+from fleetlake.sources import day_tables
+from fleetlake.sources.catalog import register_version
 
 # Column of the stored quarantine that names the write a row came with.
 WRITE_ID = "write_id"
@@ -93,12 +99,14 @@ def read_snapshot(spark: SparkSession, table_root: str, schema: StructType | Non
         if schema is None:
             raise FileNotFoundError(f"no committed snapshot under {table_root}")
         return spark.createDataFrame([], schema)
+    listed = day_tables.read_day_list(spark, path)
+    if listed is not None:
+        return day_tables.read_days(spark, table_root, listed).select(*(schema or listed.schema).names)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
 
 
-def publish_snapshot(df: DataFrame, table_root: str, catalog_table: str | None = None,
-                     partition_by: list[str] | None = None) -> tuple[str, int]:
+def publish_snapshot(df: DataFrame, table_root: str, catalog_table: str | None = None) -> tuple[str, int]:
     """Write ``df`` as the next version of the table and return ``(path, rows)``.
 
     The row count is observed by the writing tasks themselves (the result
@@ -111,27 +119,36 @@ def publish_snapshot(df: DataFrame, table_root: str, catalog_table: str | None =
     existing = _all_versions(spark, table_root)
     path = version_path(table_root, (existing[-1] + 1) if existing else 1)
     obs = Observation("publish")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     rows = int(obs.get["rows"])
     if catalog_table:
-        point_catalog_table(spark, catalog_table, path)
-        if partition_by and rows:
-            spark.sql(f"ALTER TABLE {catalog_table} RECOVER PARTITIONS")
+        register_version(spark, catalog_table, table_root, path)
     return path, rows
 
 
-def point_catalog_table(spark: SparkSession, table: str, path: str) -> None:
-    """Create or repoint an external Parquet table at ``path`` in one statement."""
-    if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
+def publish_days(rows: DataFrame | None, table_root: str, replace: set[str] | None = None, sources: dict[str, str] | None = None,
+                 stamp: str | None = None, catalog_table: str | None = None, clustered: bool = False) -> str:
+    """Publish a version in which ``rows`` replace the days of ``replace`` (default: all days).
+
+    ``rows`` may hold no other days; a replaced day without rows is gone. Its columns other
+    than ``event_date`` are the table's. With None for ``rows`` only ``stamp`` changes.
+    """
+    spark = rows.sparkSession if rows is not None else SparkSession.active()
+    before = day_tables.read_day_list(spark, current_snapshot_path(spark, table_root))
+    if rows is None:
+        written, schema, kept = {}, before.schema, before.days
     else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        written, schema = day_tables.write_days(day_tables.with_day(rows), table_root, clustered), rows.schema
+        kept = {d: w for d, w in before.days.items() if d not in replace} if before is not None and replace is not None else {}
+    origin = {d: s for d, s in before.sources.items() if d in kept} if before is not None else {}
+    listed = day_tables.DayList(schema, dict(sorted((kept | written).items())), origin | {d: s for d, s in (sources or {}).items() if d in written}, stamp)
+    existing = _all_versions(spark, table_root)
+    path = version_path(table_root, (existing[-1] + 1) if existing else 1)
+    day_tables._write_text(spark, f"{path}/{day_tables.DAYS_FILE}", listed.to_json())
+    day_tables._write_text(spark, f"{path}/_SUCCESS", "")
+    if catalog_table:
+        register_version(spark, catalog_table, table_root, path)
+    return path
 
 
 @dataclass(frozen=True)
@@ -163,8 +180,24 @@ class Lake:
     def catalog_name(self, zone: str, name: str) -> str | None:
         return f"{self.catalog_prefix}_{zone}.{name}" if self.catalog_prefix else None
 
-    def publish(self, df: DataFrame, zone: str, name: str, partition_by: list[str] | None = None) -> tuple[str, int]:
-        return publish_snapshot(df, self.table(zone, name), self.catalog_name(zone, name), partition_by)
+    def publish(self, df: DataFrame, zone: str, name: str) -> tuple[str, int]:
+        return publish_snapshot(df, self.table(zone, name), self.catalog_name(zone, name))
+
+    def publish_days(self, rows: DataFrame | None, zone: str, name: str, **how) -> str:
+        """See :func:`publish_days`."""
+        return publish_days(rows, self.table(zone, name), catalog_table=self.catalog_name(zone, name), **how)
+
+    def day_list(self, spark: SparkSession, zone: str, name: str) -> day_tables.DayList | None:
+        return day_tables.read_day_list(spark, current_snapshot_path(spark, self.table(zone, name)))
+
+    def read_days(self, spark: SparkSession, zone: str, name: str, schema: StructType, days: set[str] | None = None) -> DataFrame:
+        """Rows of a table (or of some of its days) with their ``event_date``, also if it is not kept by day."""
+        listed = self.day_list(spark, zone, name)
+        if listed is not None:
+            return day_tables.read_days(spark, self.table(zone, name), listed, days).select(
+                *[c for c in schema.names if c != EVENT_DATE], EVENT_DATE)
+        rows = day_tables.with_day(self.read(spark, zone, name, schema))
+        return rows if days is None else rows.where(F.col(EVENT_DATE).isin(*days))
 
     def read(self, spark: SparkSession, zone: str, name: str, schema: StructType | None = None,
              initial: DataFrame | None = None) -> DataFrame:

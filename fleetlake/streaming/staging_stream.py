@@ -1,11 +1,8 @@
 """Keeping staging (and its hourly counts) current from the raw zone read as a stream.
 
-Each micro-batch is merged into the published staging table: the batch's best
-valid copy per event id is compared with the stored rows of the same ids only,
-and the winners replace them. The stored table is scanned (never shuffled) and
-the batch's ids are broadcast once their count is checked, so a micro-batch
-costs one pass over staging plus the batch. A late copy that is earlier than
-the stored one replaces it; nothing is dropped as late, so no watermark is set.
+Each micro-batch is merged into the published staging table by ``upsert_staging``, which
+writes only the days that change. A late copy that is earlier than the stored one
+replaces it; nothing is dropped as late, so no watermark is set.
 
 The hourly event and error counts are maintained from the same merge: the
 hours of the replaced rows lose a count and the hours of the winners gain one,
@@ -25,19 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from fleetlake.functions.clock import AsOf, hour_bucket, to_utc, ts_lit
-from fleetlake.functions.sizing import broadcast_if_small
-from fleetlake.operators import staging
-from fleetlake.plans.etl import STAGING
+from fleetlake.functions.clock import AsOf, hour_bucket
+from fleetlake.plans.etl import STAGING, upsert_staging
 from fleetlake.plans.settings import report_clock
-from fleetlake.schemas import CLEAN_COLUMNS, EVENTS_CLEAN, RAW_EVENTS
+from fleetlake.schemas import EVENTS_CLEAN
 from fleetlake.session import configure, new_work_dir
-from fleetlake.sources.lake import Lake
+from fleetlake.sources.lake import Lake, current_snapshot_path
 from fleetlake.sources.streams import read_raw_stream
 
 HOURLY = ("staging", "hourly_event_counts")
-# Raw rows stamped too far ahead of the last merge; they are tried again with every batch.
-AHEAD = ("staging", "events_ahead")
 # Column of the counts snapshot naming the staging version the counts describe.
 SOURCE_COL = "_staging_version"
 HOURLY_SCHEMA = StructType(
@@ -69,63 +62,28 @@ def _publish_counts(lake: Lake, counts: DataFrame, staging_path: str) -> None:
 
 
 def _counts_source(spark: SparkSession, lake: Lake) -> str | None:
-    from fleetlake.sources.lake import current_snapshot_path
-
     if current_snapshot_path(spark, lake.table(*HOURLY)) is None:
         return None
     row = lake.read(spark, *HOURLY).select(SOURCE_COL).limit(1).first()
     return row[0] if row else None
 
 
-def _with_due_rows(spark: SparkSession, lake: Lake, raw_batch: DataFrame, as_of: AsOf) -> DataFrame:
-    """The batch with the rows that waited; those still too far ahead are stored to wait on.
-
-    The table of waiting rows only ever grows by new rows here and keeps those that
-    have come due, so a batch replayed after a stop finds them again. Merging a row
-    twice changes nothing.
-    """
-    columns = [f.name for f in RAW_EVENTS.fields]
-    waiting = lake.read(spark, *AHEAD, schema=RAW_EVENTS)
-    limit = ts_lit(to_utc(as_of) + staging.MAX_CLOCK_SKEW)
-    early = raw_batch.select(*columns).where(F.col("timestamp") > limit)
-    new = early.distinct().exceptAll(waiting.distinct()).checkpoint(eager=True)
-    everything = raw_batch.select(*columns).unionByName(waiting)
-    if not new.isEmpty():
-        lake.publish(waiting.unionByName(new), *AHEAD)
-    return everything
-
-
 def merge_batch(spark: SparkSession, lake: Lake, raw_batch: DataFrame, as_of: AsOf) -> dict:
     """Merge one batch of raw rows into staging and the hourly counts; return row counts.
 
     If a previous attempt stopped between the staging publish and the counts
-    publish, the counts are rebuilt from staging before this batch is merged. Rows
-    whose time lies too far ahead wait in a table of their own until they are due.
+    publish, the counts are rebuilt from staging before this batch is merged.
     """
-    from fleetlake.sources.lake import current_snapshot_path
-
     staging_path = current_snapshot_path(spark, lake.table(*STAGING))
-    stored = lake.read(spark, *STAGING, schema=EVENTS_CLEAN)
     if staging_path is not None and _counts_source(spark, lake) != staging_path:
-        _publish_counts(lake, _counts_of(stored), staging_path)
-
-    raw_batch = _with_due_rows(spark, lake, raw_batch, as_of)
-    incoming = staging.dedupe_earliest(staging.filter_valid_events(raw_batch, as_of)).checkpoint(eager=True)
-    n_in = incoming.count()
-    if n_in == 0:
-        return {"incoming": 0}
-    ids = broadcast_if_small(incoming.select("event_id"), rows=n_in)
-    matched = stored.join(ids, "event_id", "left_semi").select(*CLEAN_COLUMNS).checkpoint(eager=True)
-    winners = staging.dedupe_earliest(matched.unionByName(incoming.select(*CLEAN_COLUMNS))).checkpoint(eager=True)
-    if winners.exceptAll(matched).isEmpty():
-        # Every incoming copy lost to the stored one (a replayed batch or pure
-        # redeliveries): staging and the counts are already right.
-        return {"incoming": n_in, "changed": 0}
-    untouched = stored.join(ids, "event_id", "left_anti").select(*CLEAN_COLUMNS)
-    new_path, rows = lake.publish(untouched.unionByName(winners), *STAGING)
+        _publish_counts(lake, _counts_of(lake.read(spark, *STAGING, schema=EVENTS_CLEAN)), staging_path)
 
+    change = upsert_staging(spark, lake, raw_batch, as_of)
+    if change is None:
+        # A replayed batch or pure redeliveries: staging and the counts are already right.
+        return {"changed": 0}
     counts = lake.read(spark, *HOURLY, schema=HOURLY_SCHEMA).select(*HOURLY_SCHEMA.names)
-    delta = _hour_counts(winners, 1).unionByName(_hour_counts(matched, -1))
+    delta = _hour_counts(change.added, 1).unionByName(_hour_counts(change.replaced, -1))
     merged = (
         counts.unionByName(delta)
         .groupBy("hour_bucket")
@@ -133,8 +91,8 @@ def merge_batch(spark: SparkSession, lake: Lake, raw_batch: DataFrame, as_of: As
              F.sum("error_count").cast("long").alias("error_count"))
         .where(F.col("event_count") > 0)
     )
-    _publish_counts(lake, merged, new_path)
-    return {"incoming": n_in, "staging_rows": rows}
+    _publish_counts(lake, merged, current_snapshot_path(spark, lake.table(*STAGING)))
+    return {"changed": change.added.count(), "days": len(change.days)}
 
 
 def start_staging_stream(spark: SparkSession, raw_stream: DataFrame, lake: Lake, checkpoint: str,
