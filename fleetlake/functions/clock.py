@@ -72,9 +72,3 @@ def utc_hour_text(col: str | Column) -> Column:
     """Two-digit UTC hour, the raw zone's ``hour`` folder."""
     c = F.col(col) if isinstance(col, str) else col
     return F.date_format(c, "HH")
-
-
-def epoch_minute(col: str | Column) -> Column:
-    """Whole minutes since the Unix epoch; names an ingest batch."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.floor(F.unix_micros(c) / F.lit(60_000_000)).cast("long")

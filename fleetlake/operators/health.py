@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import AsOf, ts_lit, to_utc
@@ -132,3 +132,26 @@ def dead_letter_depth(samples: DataFrame, as_of: AsOf, lookback: timedelta = DLQ
         F.coalesce(F.col("depth"), F.lit(0)).cast("long").alias("depth")
     )
 
+
+def dead_letter_backlog(metrics: DataFrame) -> DataFrame:
+    """Rejected messages waiting at the end of each minute with a report: the running total of ``rejected``.
+
+    Reports written twice count once, and late ones count in their own minute. Minutes are
+    summed within their day, and days are added up after, so no task sees all minutes.
+    """
+    minutes = (
+        metrics.distinct()
+        .groupBy(F.date_trunc("minute", "batch_ts").alias("sample_ts"))
+        .agg(F.sum("rejected").alias("_rejected"))
+        .withColumn("_day", F.to_date("sample_ts"))
+    )
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = minutes.groupBy("_day").agg(F.sum("_rejected").alias("_total")).select(
+        "_day", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    so_far = F.sum("_rejected").over(Window.partitionBy("_day").orderBy("sample_ts"))
+    return (
+        minutes.withColumn("_so_far", so_far)
+        .join(F.broadcast(days), "_day")
+        .select("sample_ts", (F.col("_before") + F.col("_so_far")).cast("long").alias("depth"))
+        .orderBy("sample_ts")
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import epoch_minute, utc_date_text, utc_hour_text
+from fleetlake.functions.clock import utc_date_text, utc_hour_text
 from fleetlake.functions.sizing import spread_for_cpu
 from fleetlake.schemas import (
     ALLOWED_FIELDS,
@@ -134,8 +134,8 @@ def parse_events(decoded: DataFrame) -> DataFrame:
     return decoded.select("*", F.explode(F.array(fields)).alias("_fields"))
 
 
-def validate_events(decoded: DataFrame) -> DataFrame:
-    """Check each decoded message against the closed event schema.
+def validate_events(decoded: DataFrame, open_schema: bool = False) -> DataFrame:
+    """Check each decoded message against the closed event schema (an open one ignores other keys).
 
     Adds ``event_id`` (when the payload is an object with a string id),
     ``reject_reason`` (first failing rule, NULL when valid) and the typed
@@ -149,7 +149,7 @@ def validate_events(decoded: DataFrame) -> DataFrame:
         return F.try_element_at(f, F.lit(name))
 
     allowed = F.array(*[F.lit(k) for k in ALLOWED_FIELDS])
-    unknown = F.size(F.array_except(F.map_keys(f), allowed)) > 0
+    unknown = F.lit(False) if open_schema else F.size(F.array_except(F.map_keys(f), allowed)) > 0
     missing = F.lit(False)
     for name in REQUIRED_FIELDS:
         missing = missing | _is_null_value(field(name))
@@ -181,13 +181,13 @@ def validate_events(decoded: DataFrame) -> DataFrame:
     return df.withColumn("reject_reason", reason).withColumn("event_id", event_id)
 
 
-def check_envelopes(envelopes: DataFrame) -> DataFrame:
+def check_envelopes(envelopes: DataFrame, open_schema: bool = False) -> DataFrame:
     """Decode and validate: every envelope with ``payload``, ``event_id`` and ``reject_reason``.
 
     Parsing dominates the cost, so an input that arrives in fewer splits than
     there are cores is spread over all of them first.
     """
-    return validate_events(decode_envelopes(spread_for_cpu(envelopes)))
+    return validate_events(decode_envelopes(spread_for_cpu(envelopes)), open_schema)
 
 
 def flatten_events(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -270,10 +270,10 @@ def ingest_stats(checked: DataFrame, kept: DataFrame, batch_cols: list[str]) ->
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:
-    """Rejected envelopes unchanged, with reason and ``batch_id`` (whole minutes since the epoch)."""
+    """Rejected envelopes unchanged, with reason and ``batch_start``, their UTC minute of arrival."""
     return rejected(checked).select(
         "data", "partition_key", "seq", "arrival_ts", "reject_reason",
-        epoch_minute("arrival_ts").alias("batch_id"),
+        batch_minute().alias("batch_start"),
     )
 
 

@@ -61,3 +61,11 @@ w AS (
   GROUP BY 1
 )
 SELECT coalesce((SELECT depth FROM w ORDER BY minute DESC LIMIT 1), 0)::BIGINT AS depth"""
+
+DEAD_LETTER_BACKLOG_SQL = """
+WITH minutes AS (
+  SELECT date_trunc('minute', batch_ts) AS sample_ts, sum(rejected) AS rejected
+  FROM (SELECT DISTINCT * FROM ingest_metrics) GROUP BY 1
+)
+SELECT sample_ts, CAST(sum(rejected) OVER (ORDER BY sample_ts) AS BIGINT) AS depth FROM minutes ORDER BY sample_ts
+"""

@@ -18,6 +18,7 @@ lineage: a lost executor recomputes from the last written table, not from the ra
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -127,6 +128,11 @@ def upsert_staging(spark: SparkSession, lake: Lake, new_rows: DataFrame, as_of:
     return StagingChange(winners, replaced, days) if days else None
 
 
+def _at_once(*steps) -> list:
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
+
+
 def refresh_star(spark: SparkSession, lake: Lake, as_of: AsOf, initial_dim: DataFrame | None = None) -> dict[str, str]:
     """Bring dimensions and facts up to date with staging; returns the paths of the tables.
 
@@ -145,12 +151,14 @@ def refresh_star(spark: SparkSession, lake: Lake, as_of: AsOf, initial_dim: Data
     known = fresh
     if states:
         known = fresh.unionByName(lake.read_days(spark, *DEVICE_DAYS, schema=states.schema, days=days.keys() - stale).select(*fresh.columns))
-    lake.publish(star.dim_facilities(known), "curated", "dim_facilities")
-    lake.publish(star.dim_firmware(known.withColumnRenamed("first_ts", "event_ts")), "curated", "dim_firmware")
-    dim_path, dim_rows = publish_dim_devices(spark, lake, star.latest_of_days(known), as_of, initial_dim)
+    # Small tables that don't depend on each other are written at the same time.
+    _, _, (dim_path, dim_rows) = _at_once(
+        lambda: lake.publish(star.dim_facilities(known), "curated", "dim_facilities"),
+        lambda: lake.publish(star.dim_firmware(known.withColumnRenamed("first_ts", "event_ts")), "curated", "dim_firmware"),
+        lambda: publish_dim_devices(spark, lake, star.latest_of_days(known), as_of, initial_dim))
     dim = lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
 
-    for name, build in (("fct_events", star.fct_events), ("fct_errors", star.fct_errors)):
+    def update_fact(name: str, build) -> None:
         facts = lake.day_list(spark, "curated", name)
         rewrite = None
         if facts is not None:
@@ -161,6 +169,8 @@ def refresh_star(spark: SparkSession, lake: Lake, as_of: AsOf, initial_dim: Data
             rewrite |= {str(r[0]) for r in touched.join(changed, "device_id", "left_semi").select(EVENT_DATE).distinct().collect()}
         clean = lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN, days=rewrite)
         publish_fact(lake, build(clean, dim, dim_rows), name, rewrite, days, dim_path)
+
+    _at_once(lambda: update_fact("fct_events", star.fct_events), lambda: update_fact("fct_errors", star.fct_errors))
     lake.publish_days(fresh, *DEVICE_DAYS, replace=stale if states else None, sources=days)
     return paths()
 

@@ -267,6 +267,11 @@ def dead_letter_depth_report(spark: SparkSession, tables_dir: str, as_of: AsOf |
     return health.dead_letter_depth(read_table(spark, tables_dir, "dlq_depth_samples"), _clock(spark, as_of))
 
 
+def dead_letter_backlog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of the dead-letter backlog, minute by minute, from the ingest counters."""
+    return health.dead_letter_backlog(read_table(spark, tables_dir, "ingest_metrics"))
+
+
 def device_last_seen_report(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
     """Current devices with their newest event time and minutes of silence."""
     t = _clock(spark, as_of)

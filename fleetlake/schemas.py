@@ -86,7 +86,7 @@ QUARANTINE = _struct(
     ("seq", _L),
     ("arrival_ts", _TS),
     ("reject_reason", _S),
-    ("batch_id", _L),
+    ("batch_start", _TS),
 )
 
 BACKFILL_LINES = _struct(("source_file", _S), ("line_no", _L), ("line", _S))

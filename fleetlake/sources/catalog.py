@@ -58,13 +58,14 @@ def register_folders(spark: SparkSession, table: str, path: str, schema: StructT
     Columns that the files gained since the last time are picked up, too.
     """
     _create_database(spark, table)
-    if not spark.catalog.tableExists(table) or _location(spark, table) != path or spark.table(table).schema != schema:
+    if not spark.catalog.tableExists(table) or _location(spark, table) != path.removeprefix("file:") or spark.table(table).schema != schema:
         fresh = f"{table}__next"
         spark.sql(f"DROP TABLE IF EXISTS {fresh}")
         by = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
         spark.sql(f"CREATE TABLE {fresh} ({_columns(schema)}) USING parquet {by}LOCATION '{path}'")
         _take_over(spark, table, fresh)
-    if partition_by:
+    fs, p = day_tables._path(spark, path)
+    if partition_by and fs.exists(p):
         spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
 

@@ -22,20 +22,22 @@ is also registered there anew with each version (see ``catalog``).
 from __future__ import annotations
 
 import re
+import time
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlake.functions.clock import EVENT_DATE
 from fleetlake.schemas import INGEST_METRICS, PIPELINE_RUNS, QUARANTINE, RAW_EVENTS
-from fleetlake.sources import day_tables
+from fleetlake.sources import day_tables, retention
 from fleetlake.sources.catalog import register_version
 
-# Column of the stored quarantine that names the write a row came with.
+# Columns of the stored quarantine: the write a row came with, in order of time, and its folder.
 WRITE_ID = "write_id"
+ARRIVAL_DAY = "arrival_day"
 _VERSION = re.compile(r"^v(\d{6,})$")
 
 
@@ -118,6 +120,7 @@ def publish_snapshot(df: DataFrame, table_root: str, catalog_table: str | None =
     spark = df.sparkSession
     existing = _all_versions(spark, table_root)
     path = version_path(table_root, (existing[-1] + 1) if existing else 1)
+    retention.remember(path)
     obs = Observation("publish")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     rows = int(obs.get["rows"])
@@ -126,24 +129,22 @@ def publish_snapshot(df: DataFrame, table_root: str, catalog_table: str | None =
     return path, rows
 
 
-def publish_days(rows: DataFrame | None, table_root: str, replace: set[str] | None = None, sources: dict[str, str] | None = None,
+def publish_days(rows: DataFrame, table_root: str, replace: set[str] | None = None, sources: dict[str, str] | None = None,
                  stamp: str | None = None, catalog_table: str | None = None, clustered: bool = False) -> str:
     """Publish a version in which ``rows`` replace the days of ``replace`` (default: all days).
 
     ``rows`` may hold no other days; a replaced day without rows is gone. Its columns other
-    than ``event_date`` are the table's. With None for ``rows`` only ``stamp`` changes.
+    than ``event_date`` are the table's.
     """
-    spark = rows.sparkSession if rows is not None else SparkSession.active()
+    spark = rows.sparkSession
     before = day_tables.read_day_list(spark, current_snapshot_path(spark, table_root))
-    if rows is None:
-        written, schema, kept = {}, before.schema, before.days
-    else:
-        written, schema = day_tables.write_days(day_tables.with_day(rows), table_root, clustered), rows.schema
-        kept = {d: w for d, w in before.days.items() if d not in replace} if before is not None and replace is not None else {}
+    written = day_tables.write_days(day_tables.with_day(rows), table_root, clustered)
+    kept = {d: w for d, w in before.days.items() if d not in replace} if before is not None and replace is not None else {}
     origin = {d: s for d, s in before.sources.items() if d in kept} if before is not None else {}
-    listed = day_tables.DayList(schema, dict(sorted((kept | written).items())), origin | {d: s for d, s in (sources or {}).items() if d in written}, stamp)
+    listed = day_tables.DayList(rows.schema, dict(sorted((kept | written).items())), origin | {d: s for d, s in (sources or {}).items() if d in written}, stamp)
     existing = _all_versions(spark, table_root)
     path = version_path(table_root, (existing[-1] + 1) if existing else 1)
+    retention.remember(path, *(f"{table_root.rstrip('/')}/data/{day_tables.WRITE}={w}" for w in set(written.values())))
     day_tables._write_text(spark, f"{path}/{day_tables.DAYS_FILE}", listed.to_json())
     day_tables._write_text(spark, f"{path}/_SUCCESS", "")
     if catalog_table:
@@ -166,6 +167,11 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.root}/raw/quarantine"
 
+    @property
+    def redrives(self) -> str:
+        """Journals of quarantined messages that were taken in again."""
+        return f"{self.root}/raw/redrives"
+
     @property
     def ingest_metrics(self) -> str:
         return f"{self.root}/raw/ingest_metrics"
@@ -183,7 +189,7 @@ class Lake:
     def publish(self, df: DataFrame, zone: str, name: str) -> tuple[str, int]:
         return publish_snapshot(df, self.table(zone, name), self.catalog_name(zone, name))
 
-    def publish_days(self, rows: DataFrame | None, zone: str, name: str, **how) -> str:
+    def publish_days(self, rows: DataFrame, zone: str, name: str, **how) -> str:
         """See :func:`publish_days`."""
         return publish_days(rows, self.table(zone, name), catalog_table=self.catalog_name(zone, name), **how)
 
@@ -232,18 +238,17 @@ def write_raw_events(rows: DataFrame, path: str, observation: Observation | None
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Append rejected envelopes in ``batch_id`` folders; nothing stored is ever replaced.
+    """Append rejected envelopes in folders by day of arrival; nothing stored is ever replaced.
 
-    Each write carries its own id, by which :func:`read_quarantine` recognises
-    envelopes that a rerun or a replayed stream batch wrote again. A minute with
-    very many rejects is written by several tasks.
+    Each write carries its own id, by which :func:`read_quarantine` finds the newest row
+    of an envelope that a rerun wrote again. A row without a reason clears its envelope.
     """
     (
-        rejects.select(*[f.name for f in QUARANTINE.fields])
-        .withColumn(WRITE_ID, F.lit(uuid4().hex))
-        .hint("rebalance", "batch_id")
+        rejects.select(*[f.name for f in QUARANTINE.fields], F.to_date("arrival_ts").alias(ARRIVAL_DAY))
+        .withColumn(WRITE_ID, F.lit(f"{time.time_ns():020d}-{uuid4().hex}"))
         .write.mode("append")
-        .partitionBy("batch_id")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy(ARRIVAL_DAY)
         .parquet(path)
     )
 
@@ -263,13 +268,13 @@ def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Every rejected envelope once, however often its batch was written."""
+    """Every rejected envelope once, with the reason that was found last."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], QUARANTINE)
     stored = spark.read.schema(StructType([*QUARANTINE.fields, StructField(WRITE_ID, StringType())])).parquet(path)
-    first_write = F.min(WRITE_ID).over(Window.partitionBy("seq"))
-    return (stored.withColumn("_first", first_write).where(F.col(WRITE_ID) == F.col("_first"))
-            .select(*[f.name for f in QUARANTINE.fields]))
+    newest = F.max(F.struct(WRITE_ID, *[c for c in QUARANTINE.names if c != "seq"])).alias("_newest")
+    return (stored.groupBy("seq").agg(newest).select("seq", "_newest.*").where("reject_reason is not null")
+            .select(*QUARANTINE.names))
 
 
 def read_ingest_metrics(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ can prune columns and push filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake.schemas import RAW_EVENTS, TABLE_SCHEMAS
 from fleetlake.session import configure
@@ -29,12 +29,20 @@ def read_raw_events(spark: SparkSession, path: str, merge_schema: bool = False)
 
     Partition discovery turns the folders into the ``dt`` and ``hour`` string
     columns, so a filter on them prunes whole folders. New partitions are seen
-    on every read. ``merge_schema`` reconciles files written with extra columns.
+    on every read. With ``merge_schema``, columns that only some files have are read
+    too (see :func:`raw_schema`), as NULL where a file lacks them.
     """
     configure(spark)
-    reader = spark.read.option("basePath", path)
-    if merge_schema:
-        merged = reader.option("mergeSchema", "true").parquet(path)
-        # Discovery takes the folder names for a date and a number.
-        return merged.withColumns({"dt": F.col("dt").cast("string"), "hour": F.lpad(F.col("hour").cast("string"), 2, "0")})
-    return reader.schema(RAW_EVENTS).parquet(path)
+    schema = raw_schema(spark, path) if merge_schema else RAW_EVENTS
+    return spark.read.option("basePath", path).schema(schema).parquet(path)
+
+
+def raw_schema(spark: SparkSession, path: str) -> StructType:
+    """The event columns and, in order of name, all others that any file of the raw zone has.
+
+    It does not depend on which folder is read first. The folder names stay text.
+    """
+    found = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(path).schema
+    known = set(RAW_EVENTS.names)
+    more = sorted((f for f in found.fields if f.name not in known), key=lambda f: f.name)
+    return StructType([*RAW_EVENTS.fields[:-2], *more, *RAW_EVENTS.fields[-2:]])
