@@ -1,9 +1,11 @@
 """Phrases whose words occur together more often than apart, per language.
 
-All phrases of two and three words are counted exactly. Tasks count chunks of text into
+Phrases of two and three words are counted exactly. Tasks count chunks of text into
 counting quotient filters (see ``quotient_filter``) and cut them into key ranges; filters
 of the same range are merged a few at a time, so the number of filters passed on grows in
-proportion to the text and no task sees more than a few of them.
+proportion to the text and no task sees more than a few of them. A phrase cannot be more
+frequent than its parts, so phrases with a part known to be rare are never counted: first
+come words, then pairs, then phrases of three.
 
 Words are lower-cased (A-Z only). Spaces and tabs separate words; line breaks and
 ``. , ; : ! ?`` also end a piece, which no phrase crosses.
@@ -24,12 +26,12 @@ from fleetlake.llm.common import prepare, save, span_hashes
 from fleetlake.llm.quotient_filter import ID_BITS, CountingFilter, pack, unpack
 
 # Characters counted at once; longer texts are cut where a piece ends.
-CHUNK_CHARS = 1 << 22
+CHUNK_CHARS = 1 << 21
 # Filters are cut into, and merged from, up to 2 ** FAN_BITS at a time.
 FAN_BITS = 5
 # Ids from here on are given to words whose hash another word has too.
 FIRST_SPARE_ID = (1 << ID_BITS) - (1 << 24)
-# Size of the bit map that tells rare words apart; it is sent to all tasks.
+# Size of the bit maps that tell rare words and pairs apart; they are sent to all tasks.
 BITMAP_BITS = 1 << 25
 
 ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -93,7 +95,7 @@ def _with_own_ids(words: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     With ids of 42 bits, a hundred million different words share about a thousand.
     """
     shared = words.groupBy("id").agg(F.min("word").alias("_least"), F.max("word").alias("_most")).where("_least <> _most").drop("_most")
-    moved = (words.join(shared, "id").where(F.col("word") != F.col("_least")).select("word").distinct().orderBy("word"))
+    moved = words.join(F.broadcast(shared), "id").where(F.col("word") != F.col("_least")).select("word").distinct().orderBy("word")
     spare = {row.word: FIRST_SPARE_ID + i for i, row in enumerate(moved.toLocalIterator())}
     if not spare:
         return words, spare
@@ -101,9 +103,9 @@ def _with_own_ids(words: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return words.join(F.broadcast(table), "word", "left").withColumn("id", F.coalesce("_spare", "id")).drop("_spare"), spare
 
 
-def _bitmap(frequent: DataFrame) -> np.ndarray:
-    """One bit for each remainder of the ids of frequent words, a fixed number of bits in all."""
-    place = F.col("id") % BITMAP_BITS + 1
+def _bitmap(frequent: DataFrame, key_col: str) -> np.ndarray:
+    """One bit for each remainder of the keys of frequent rows, a fixed number of bits in all."""
+    place = F.pmod(F.col(key_col), F.lit(BITMAP_BITS)) + 1
     rows = frequent.groupBy(F.bitmap_bucket_number(place).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     found = np.zeros((BITMAP_BITS // 32768, 4096), np.uint8)
     for row in rows.toLocalIterator():
@@ -111,37 +113,50 @@ def _bitmap(frequent: DataFrame) -> np.ndarray:
     return found.reshape(-1)
 
 
-def phrase_keys(data: bytes, spare: dict[str, int], frequent: np.ndarray, id_bits: int = ID_BITS) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all runs of two and three words within a piece, but for those with a word known to be rare."""
+def _in_bitmap(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    place = keys % np.uint64(BITMAP_BITS)
+    return bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+def phrase_keys(data: bytes, spare: dict[str, int], words: np.ndarray, pairs: np.ndarray | None = None,
+                id_bits: int = ID_BITS) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all pairs of words within a piece, but for those with a word known to be rare.
+
+    Given the bit map of frequent ``pairs``, keys of three words in a row instead.
+    """
     data = data.translate(_LOWER)
     raw = np.frombuffer(data, np.uint8)
     between = _SEPARATES[raw]
     edges = np.flatnonzero(between[1:] != between[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     ids = word_ids(data, starts, ends, id_bits)
-    place = ids % np.uint64(BITMAP_BITS)
-    common = frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+    common = _in_bitmap(ids, words)
     if spare:
-        words = [w.encode() for w in spare]
-        sizes = np.array([len(w) for w in words])
+        moved = [w.encode() for w in spare]
+        sizes = np.array([len(w) for w in moved])
         stops = np.cumsum(sizes + 1)
-        taken = np.unique(word_ids(b" " + b" ".join(words) + b" ", stops - sizes, stops, id_bits))
+        taken = np.unique(word_ids(b" " + b" ".join(moved) + b" ", stops - sizes, stops, id_bits))
         for i in np.flatnonzero(np.isin(ids, taken)):
             own = spare.get(data[starts[i]:ends[i]].decode())
             if own is not None:
                 ids[i], common[i] = own, True
-    piece = np.cumsum(_ENDS_PIECE[raw])[starts]
+    piece = np.cumsum(_ENDS_PIECE[raw], dtype=np.int32)[starts]
     two = np.flatnonzero((piece[1:] == piece[:-1]) & common[1:] & common[:-1])
-    three = two[:-1][(two[1:] == two[:-1] + 1)] if len(two) else two
-    none = np.zeros(len(two), np.uint64)
-    keys = pack(ids[two], ids[two + 1], none), pack(ids[three], ids[three + 1], ids[three + 2])
-    return np.concatenate([keys[0][0], keys[1][0]]), np.concatenate([keys[0][1], keys[1][1]])
+    keys = pack(ids[two], ids[two + 1], np.zeros(len(two), np.uint64))
+    if pairs is None:
+        return keys
+    two = two[_in_bitmap(keys[0], pairs)]
+    three = two[:-1][two[1:] == two[:-1] + 1]
+    return pack(ids[three], ids[three + 1], ids[three + 2])
 
 
-def count_phrases(texts: DataFrame, spare: dict[str, int], frequent: np.ndarray, least: int,
+def count_phrases(texts: DataFrame, spare: dict[str, int], words: np.ndarray, pairs: np.ndarray | None, least: int, chunks: int,
                   chunk_chars: int = CHUNK_CHARS, id_bits: int = ID_BITS, fan_bits: int = FAN_BITS) -> DataFrame:
-    """``lang``, the ids ``w1``, ``w2``, ``w3`` (0: none) and count ``f`` of phrases that occur ``least`` times."""
-    shared = texts.sparkSession.sparkContext.broadcast((spare, frequent))
+    """Phrases that occur ``least`` times: ``lang``, ids ``w1``, ``w2``, ``w3`` (0: none), part of their ``key`` and count ``f``.
+
+    ``words`` and ``pairs`` are as for ``phrase_keys``; ``chunks`` is about how many chunks the texts fill.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((spare, words, pairs))
     fields = "lang string, range long, chunk long, filter binary"
 
     def rows(lang: str, found: CountingFilter, prefix: int, skip: int, chunk: int) -> pd.DataFrame:
@@ -152,7 +167,7 @@ def count_phrases(texts: DataFrame, spare: dict[str, int], frequent: np.ndarray,
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, data in _chunks(batches, chunk_chars):
             found = CountingFilter.of(*phrase_keys(data, *shared.value, id_bits))
-            # Chunks are told apart by what they hold; equal ones may share a number.
+            # Chunks are dealt by what they hold.
             yield rows(lang, found, 0, 0, int(found.high[-1] >> np.uint64(1)) if len(found.high) else 0)
 
     def merged(group: pd.DataFrame, skip: int) -> CountingFilter:
@@ -166,17 +181,17 @@ def count_phrases(texts: DataFrame, spare: dict[str, int], frequent: np.ndarray,
             found = merged(group, skip)
             often = found.counts >= least
             ids = unpack(found.high[often], found.low[often])
-            return pd.DataFrame({"lang": key[0], **{f"w{i + 1}": w.astype(np.int64) for i, w in enumerate(ids)}, "f": found.counts[often]})
+            return pd.DataFrame({"lang": key[0], **{f"w{i + 1}": w.astype(np.int64) for i, w in enumerate(ids)},
+                                 "key": found.high[often].astype(np.int64), "f": found.counts[often]})
         return run
 
-    filters, skip = save(texts.mapInPandas(count, fields), "phrase-filters"), fan_bits
-    groups = filters.agg(F.count_distinct("chunk")).first()[0]
-    while groups > 1 << fan_bits:
-        groups = -(-groups >> fan_bits)
-        dealt = filters.withColumn("chunk", F.pmod(F.xxhash64(F.lit(skip), "chunk"), F.lit(groups)))
+    filters, skip = texts.mapInPandas(count, fields), fan_bits
+    while chunks > 1 << fan_bits:
+        chunks = -(-chunks >> fan_bits)
+        dealt = filters.withColumn("chunk", F.pmod(F.xxhash64(F.lit(skip), "chunk"), F.lit(chunks)))
         filters = save(dealt.groupBy("lang", "range", "chunk").applyInPandas(merge_and_split(skip), fields), "phrase-filters")
         skip += fan_bits
-    return filters.groupBy("lang", "range").applyInPandas(frequent_phrases(skip), "lang string, w1 long, w2 long, w3 long, f long")
+    return filters.groupBy("lang", "range").applyInPandas(frequent_phrases(skip), "lang string, w1 long, w2 long, w3 long, key long, f long")
 
 
 def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
@@ -213,7 +228,12 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, inside_perce
     words, spare = _with_own_ids(save(count_words(texts, chunk_chars, id_bits), "words"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = words.where(F.col("n") >= least).select("lang", "id", "word", "n")
-    phrases = save(count_phrases(texts, spare, _bitmap(frequent), least, chunk_chars, id_bits, fan_bits), "phrases")
+    # Words have six or seven letters on average, and every task ends with a chunk that is not full.
+    chunks = texts.rdd.getNumPartitions() + 7 * (totals.agg(F.sum("n")).first()[0] or 0) // chunk_chars
+    count = lambda pairs: save(count_phrases(texts, spare, common, pairs, least, chunks, chunk_chars, id_bits, fan_bits), "phrases")
+    common = _bitmap(frequent, "id")
+    pairs = count(None)
+    phrases = pairs.unionByName(count(_bitmap(pairs, "key"))).drop("key")
 
     zero = F.lit(0).cast("long")
     singles = frequent.select("lang", F.col("id").alias("w1"), zero.alias("w2"), zero.alias("w3"), F.col("n").alias("f"))
