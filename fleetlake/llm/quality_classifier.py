@@ -26,7 +26,7 @@ from fleetlake.llm.common import blocks, prepare, save, span_hashes, text_bytes,
 
 BUCKETS = 1 << 18
 # Training rows per part; a model of few labelled rows is trained in one piece.
-ROWS_PER_PART = 10_000
+ROWS_PER_PART = 5_000
 
 # Stands for every pair of equal tokens.
 REPEAT = np.uint64(1)
@@ -100,7 +100,7 @@ def sigmoid(x):
 
 
 def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id",
-                max_documents: int = 100_000, passes: int = 4, rates: Rates = Rates()) -> np.ndarray:
+                max_documents: int = 20_000, passes: int = 4, rates: Rates = Rates()) -> np.ndarray:
     """Weights of all buckets and the intercept, learned from rows labelled 0 or above.
 
     Uses about ``max_documents`` rows, picked by a hash of their ids. Rows without a
@@ -112,10 +112,11 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     order = F.xxhash64(F.lit(5), F.col(id_col))
     chosen = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) * F.lit(rows) < max_documents * 1_000_000
     parts = max(1, math.ceil(min(rows, max_documents) / ROWS_PER_PART))
-    sample = save(known.where(chosen).select(
+    sample = known.where(chosen).select(
         F.pmod(order, F.lit(parts)).cast("int").alias("part"), order.alias("place"),
-        F.coalesce(text_col, F.lit("")).alias("text"), (F.col(label_col) > 0).cast("double").alias("label")), "labelled-texts")
-    dealt = sample.repartition(parts, "part").sortWithinPartitions("part", "place", "text")
+        F.coalesce(text_col, F.lit("")).alias("text"), (F.col(label_col) > 0).cast("double").alias("label"))
+    # Each part is written as one file, in the order in which every pass reads it.
+    dealt = save(sample.repartition(parts, "part").sortWithinPartitions("part", "place", "text"), "labelled-texts")
     state = np.zeros((2, BUCKETS + 1))
     for _ in range(passes):
         shared = spark.sparkContext.broadcast(state)
