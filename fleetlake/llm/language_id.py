@@ -13,8 +13,6 @@ import os
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
-from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -29,8 +27,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 SLICE = 48
 # Probability of a character that no piece covers, the same in every language.
 UNCOVERED = 1e-7
-# Words remembered per Python worker before the memory starts afresh.
-REMEMBERED = 600_000
+# Memory that a task may fill with the scores of words before it starts afresh.
+REMEMBERED_BYTES = 48 << 20
 UNDETERMINED = "und"
 
 
@@ -47,6 +45,10 @@ def vocabulary_pieces(model_path: str) -> set[str]:
 def words_of(text: str | None) -> Counter:
     """How often each lower-cased word, cut into slices, occurs in a text."""
     words = Counter(LETTERS.findall((text or "").lower()))
+    for word in [w for w in words if not w.isalpha()]:  # superscripts, fractions and Roman numerals are no letters
+        n = words.pop(word)
+        for part in "".join(c if c.isalpha() else " " for c in word).split():
+            words[part] += n
     for word in [w for w in words if len(w) > SLICE]:
         n = words.pop(word)
         for i in range(0, len(word), SLICE):
@@ -136,12 +138,6 @@ def fit_pieces(training: DataFrame, id_col: str, text_col: str, lang_col: str, p
     return languages, {p: tuple(max(model[k].get(p, 0.0), UNCOVERED) for k in languages) for p in seen}
 
 
-@lru_cache(maxsize=1)
-def _memory_of(model: int) -> dict[str, tuple[float, ...]]:
-    """Word scores under one model, shared by all tasks of a Python worker."""
-    return {}
-
-
 def identify(docs: DataFrame, languages: list[str], table: dict[str, tuple[float, ...]],
              text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, its posterior probability under equal priors.
@@ -151,13 +147,14 @@ def identify(docs: DataFrame, languages: list[str], table: dict[str, tuple[float
     """
     prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((languages, table))
-    version = uuid4().int
     longest = max(map(len, table), default=1)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names, pieces = shared.value
-        memory = _memory_of(version)
+        memory: dict[str, tuple[float, ...]] = {}
+        # An entry takes some 230 bytes, and 32 more for each language.
+        remembered = REMEMBERED_BYTES // (230 + 32 * len(names))
         for texts in batches:
             out = []
             for text in texts:
@@ -165,7 +162,7 @@ def identify(docs: DataFrame, languages: list[str], table: dict[str, tuple[float
                 if not words or not names:
                     out.append((UNDETERMINED, 0.0))
                     continue
-                if len(memory) > REMEMBERED:
+                if len(memory) > remembered:
                     memory.clear()
                 rows = []
                 for word in words:

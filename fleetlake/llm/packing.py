@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,8 +26,8 @@ from fleetlake.llm.common import prepare, save
 
 PIECES_PER_GROUP = 20_000
 END = 0
-# Words remembered per Python worker (some 200 bytes each) before the memory starts afresh.
-REMEMBERED = 1_200_000
+# Words remembered by a task before its memory starts afresh: some 200 bytes each, 60 MB in all.
+REMEMBERED = 300_000
 # The local search moves pieces into so many of the emptiest other sequences.
 SEARCHED = 256
 
@@ -52,12 +53,13 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Marks such as an end-of-text sign have ids of their own, wherever a text spells them out.
+        self.marks = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)", re.IGNORECASE)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit little-endian integers, with an end mark."""
-        words = [_plain(text).replace("\n", " ").split(" ") for text in texts]
+        words = [[] if self.marks.search(text) else _plain(text).replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = {w for found in words for w in found if w not in self.known}
@@ -70,12 +72,16 @@ class WordTokenizer:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         end = np.array([END], "<u2").tobytes()
         known = self.known
-        return [np.frombuffer(b"".join([known[w] for w in found]) + end, "<u2").astype("<u4") for found in words]
+        return [np.frombuffer(b"".join([known[w] for w in found]) + end, "<u2").astype("<u4") if found else self._whole(text)
+                for text, found in zip(texts, words)]
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, END], "<u4")
 
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokeniser per Python worker, so that later tasks know the words of earlier ones."""
+    """One tokeniser per Python worker; reading its vocabulary takes a while."""
     return WordTokenizer(path)
 
 
@@ -99,6 +105,7 @@ def tokenize_pieces(docs: DataFrame, capacity: int, tokenizer: str | None = None
                     part = ids[start:start + capacity]
                     out.append((doc, piece, start, len(part), part.tobytes()))
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
+        words.known.clear()
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
         run, "doc_id long, piece int, start long, length long, ids binary")

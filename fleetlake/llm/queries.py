@@ -30,10 +30,12 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents moved from the files they lie in to 40 shards of equal bytes."""
     table = read_corpus_table(spark, tables_dir, "documents")
-    files = sorted(path.rpartition("/")[2] for path in table.inputFiles())
+    # Folders of a partitioned table may hold files of the same name, so files go by their whole path.
+    path = F.col("_metadata.file_path").alias("file")
+    files = [row.file for row in table.select(path).distinct().orderBy("file").toLocalIterator()]
     shards = spark.createDataFrame(list(enumerate(files)), "old_shard int, file string")
-    docs = table.select("doc_id", "text", F.col("_metadata.file_name").alias("file")).join(F.broadcast(shards), "file", "left")
-    moved = resharding.reshard(docs.drop("file"), SHARDS)
+    docs = table.select("doc_id", "text", path).join(F.broadcast(shards), "file", "left").drop("file")
+    moved = resharding.reshard(docs, SHARDS)
     data = F.coalesce("text", F.lit("")).cast("binary")
     return moved.select("doc_id", (F.octet_length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"),
                         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

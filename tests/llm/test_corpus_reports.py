@@ -210,3 +210,30 @@ def test_source_mix(spark, odd_tables, docs):
     assert all(abs(taken[s] - target[s]) <= 128 for s in names)
     again = by_id(queries.source_mix(spark, odd_tables))
     assert again == found
+
+
+def test_documents_in_folders_with_equal_file_names_are_resharded_once(spark, odd_tables, tmp_path):
+    docs = spark.read.parquet(f"{odd_tables}/documents.parquet").coalesce(1)
+    docs.withColumn("part", F.col("doc_id") % 5).write.partitionBy("part").parquet(f"{tmp_path}/documents.parquet")
+    found = queries.resharded_documents(spark, str(tmp_path)).select("doc_id").collect()
+    assert sorted(r.doc_id for r in found) == sorted(r.doc_id for r in docs.select("doc_id").collect())
+
+
+def test_token_ids_of_texts_that_spell_out_special_tokens():
+    from tokenizers import Tokenizer
+
+    from fleetlake.llm.packing import WordTokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a <|startoftext|> b", "A<|ENDOFTEXT|>b.", "x <|endoftext|", "plain, text.", "", " <|endoftext|>"]
+    plain = Tokenizer.from_file(path)
+    assert [ids.tolist() for ids in WordTokenizer(path).encode(texts)] == [
+        [*plain.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+
+
+def test_signs_that_are_no_letters_name_no_language(spark):
+    from fleetlake.llm.language_id import identify
+
+    docs = spark.createDataFrame([("² ½ Ⅷ 12",), ("m² ab",)], "text string")
+    found = identify(docs, ["en", "fr"], {"m": (0.5, 0.1), "ab": (0.5, 0.1)}).collect()
+    assert [r.lang_pred for r in found] == ["und", "en"]
