@@ -28,8 +28,6 @@ PIECES_PER_GROUP = 20_000
 END = 0
 # Words remembered by a task before its memory starts afresh: some 200 bytes each, 60 MB in all.
 REMEMBERED = 300_000
-# The local search moves pieces into so many of the emptiest other sequences.
-SEARCHED = 256
 
 
 def _plain(text: str) -> str:
@@ -133,59 +131,151 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Local search that empties the emptiest sequences into the room of the others.
+class _Rooms:
+    """Where pieces fit: all open sequences, by what each could hold if one of its pieces, or none, left."""
+
+    def __init__(self, lengths: list[int], capacity: int):
+        self.lengths, self.capacity = lengths, capacity
+        self.sizes = 0  # bit s is set while a piece of size s would exactly fill some sequence
+        self.rooms: dict[int, int] = defaultdict(int)  # per size, a bit for the free room of each such sequence
+        self.holders: dict[tuple[int, int], set[int]] = defaultdict(set)
+
+    def _places(self, members: list[int], fill: int) -> list[tuple[int, int]]:
+        room = self.capacity - fill
+        return [(room + taken, room) for taken in {0, *(self.lengths[i] for i in members)}]
+
+    def add(self, sequence: int, members: list[int], fill: int) -> None:
+        for size, room in self._places(members, fill):
+            self.holders[size, room].add(sequence)
+            self.rooms[size] |= 1 << room
+            self.sizes |= 1 << size
+
+    def remove(self, sequence: int, members: list[int], fill: int) -> None:
+        for size, room in self._places(members, fill):
+            self.holders[size, room].discard(sequence)
+            if not self.holders[size, room]:
+                self.rooms[size] &= ~(1 << room)
+                if not self.rooms[size]:
+                    self.sizes &= ~(1 << size)
+
+    def tightest(self, give: int, widest: int) -> tuple[int, int] | None:
+        """Size and free room of the sequence that ``give`` tokens fill best in exchange for a smaller piece or none."""
+        sizes = self.sizes >> give
+        left = 0
+        while sizes and left < widest:
+            skip = (sizes & -sizes).bit_length() - 1
+            left, sizes = left + skip, sizes >> skip
+            room = self.rooms[give + left].bit_length() - 1
+            if room > left:
+                return give + left, room
+            left, sizes = left + 1, sizes >> 1
+        return None
+
 
-    A step moves one piece, or swaps one or two pieces of the emptiest sequence for
-    one smaller piece of a fuller one, so the sum of squared fills grows with every
-    step. Sequences left empty are dropped.
+def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
+    """Local search that empties the emptiest sequences into the room of all others.
+
+    A step gives one or two pieces of the emptiest sequence to a fuller one and takes
+    back one smaller piece or none, so the sum of squared fills grows with every step.
+    Partners are looked up by free room among all open sequences. When no step is left
+    for a sequence, the next emptiest has its turn; after all had one, they start again,
+    as exchanges among fuller sequences may have made room. The search ends when two
+    passes in a row emptied nothing, or once no more sequences are left than all tokens need.
     """
+    bins = [list(b) for b in bins]
     fill = [sum(lengths[i] for i in b) for b in bins]
-    others = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=lambda b: -fill[b])
-    while others:
-        low = others.pop()
-        others = others[-SEARCHED:]
-        if sum(capacity - fill[b] for b in others) < fill[low]:
-            break
-        for full in others:
-            while bins[low] and (step := _best_step(bins[low], bins[full], lengths, capacity - fill[full])):
-                gain, give, take = step
-                bins[low] = [i for i in bins[low] if i not in give] + take
-                bins[full] = [i for i in bins[full] if i not in take] + give
-                fill[low] -= gain
-                fill[full] += gain
-        if bins[low]:
-            break
-    return [b for b in bins if b]
-
-
-def _best_step(low: list[int], full: list[int], lengths: list[int], room: int) -> tuple[int, list[int], list[int]] | None:
-    """The exchange that fills most of ``room``: pieces to give to the fuller sequence and to take back."""
-    gives = [[i] for i in low] + [[i, j] for n, i in enumerate(low[:24]) for j in low[n + 1:24]]
-    best = None
-    for give in gives:
-        size = sum(lengths[i] for i in give)
-        for take in [[], *([j] for j in full)]:
-            gain = size - sum(lengths[j] for j in take)
-            if 0 < gain <= room and (best is None or gain > best[0]):
-                best = (gain, give, take)
+    needed, count = -(-sum(fill) // capacity), len(bins)
+    if count <= needed:
+        return bins
+    idle = 0
+    while count > needed and idle < 2:
+        before, steps = count, 0
+        rooms = _Rooms(lengths, capacity)
+        turns = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: -fill[b])
+        for b in turns:
+            rooms.add(b, bins[b], fill[b])
+        while turns and count > needed:
+            low = turns.pop()
+            rooms.remove(low, bins[low], fill[low])
+            widest = capacity - min((fill[b] for b in turns[-1:]), default=capacity)
+            while bins[low] and (step := _best_step(bins[low], fill[low], rooms, widest)):
+                _exchange(low, step, bins, fill, rooms)
+                steps += 1
+            count -= not bins[low]
+        idle = 0 if count < before else idle + 1 if steps else 2
+    return _join_small([b for b in bins if b], lengths, capacity)
+
+
+def _exchange(low: int, step: tuple[list[int], int, int], bins: list[list[int]], fill: list[int], rooms: _Rooms) -> None:
+    """Carry out one step between the sequence ``low`` and one that has the place."""
+    give, size, room = step
+    full = next(iter(rooms.holders[size, room]))
+    rooms.remove(full, bins[full], fill[full])
+    take = [next(i for i in bins[full] if rooms.lengths[i] == size - room)] if size > room else []
+    gain = sum(rooms.lengths[i] for i in give) - (size - room)
+    bins[low] = [i for i in bins[low] if i not in give] + take
+    bins[full] = [i for i in bins[full] if i not in take] + give
+    fill[low] -= gain
+    fill[full] += gain
+    if fill[full] < rooms.capacity:
+        rooms.add(full, bins[full], fill[full])
+
+
+def _best_step(low: list[int], fill: int, rooms: _Rooms, widest: int) -> tuple[list[int], int, int] | None:
+    """The exchange that raises the sum of squared fills most: pieces to give, and where they go."""
+    lengths, capacity = rooms.lengths, rooms.capacity
+    kinds: dict[int, list[int]] = defaultdict(list)
+    for i in low:
+        kinds[lengths[i]].append(i)
+    gives = {size: same[:1] for size, same in kinds.items()}
+    for a, same in kinds.items():
+        for b, others in kinds.items():
+            if a < b:
+                gives.setdefault(a + b, [same[0], others[0]])
+        if len(same) > 1:
+            gives.setdefault(2 * a, same[:2])
+    best, most = None, 0
+    for give, pieces in gives.items():
+        if place := rooms.tightest(give, widest):
+            size, room = place
+            gain = give - (size - room)
+            squares = gain * (capacity - room - fill + gain)
+            if squares > most:
+                best, most = (pieces, size, room), squares
     return best
 
 
+def _join_small(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
+    """Join sequences that are at most half full, until no more than one is left."""
+    out, small, fill = [], [], 0
+    for members in bins:
+        size = sum(lengths[i] for i in members)
+        if 2 * size > capacity:
+            out.append(members)
+        elif 2 * (fill + size) > capacity:
+            out.append(small + members)
+            small, fill = [], 0
+        else:
+            small, fill = small + members, fill + size
+    return out + [small] if small else out
+
+
 def _packer(capacity: int, length_col: str, columns: list[str], level: int, last: bool):
-    """Packs one group; sequences with room stay open unless this is the last round."""
+    """Packs one group. Sequences with room stay open unless this is the last round; ``_free`` marks
+    those of them that are at most half full, of which a group has one at most."""
 
     def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         lengths = group[length_col].tolist()
         bins = improve(best_fit(lengths, capacity), lengths, capacity)
-        sequence, offset, open_ = (np.zeros(len(group), t) for t in (np.int64, np.int64, bool))
+        sequence, offset, open_, free = (np.zeros(len(group), t) for t in (np.int64, np.int64, bool, bool))
         for n, members in enumerate(bins):
             at = 0
             for i in members:
                 sequence[i], offset[i] = (level << 56) + (key[0] << 24) + n, at
                 at += lengths[i]
             open_[members] = not last and at < capacity
-        return group[columns].assign(sequence_id=sequence, offset=offset, _open=open_)
+            free[members] = not last and 2 * at <= capacity
+        return group[columns].assign(sequence_id=sequence, offset=offset, _open=open_, _free=free)
 
     return run
 
@@ -196,7 +286,7 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     rest = save(pieces.select(*kept), "pieces")
     schema = spark.createDataFrame([], rest.schema).withColumns(
-        {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "_open": F.lit(True)}).schema
+        {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "_open": F.lit(True), "_free": F.lit(True)}).schema
     done, level, count = None, 0, rest.count()
     while True:
         groups = max(1, math.ceil(count / PIECES_PER_GROUP))
@@ -205,13 +295,14 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
         deal = F.pmod(F.xxhash64(F.lit(level), F.monotonically_increasing_id()), F.lit(groups)).alias("_group")
         packed = rest.withColumn("_group", deal).groupBy("_group").applyInPandas(_packer(capacity, length_col, kept, level, last), schema)
         if last:
-            final = packed.drop("_open")
+            final = packed.drop("_open", "_free")
             return final if done is None else done.union(final)
         packed = save(packed, "packed")
-        left = packed.where("_open").count()
-        if left > count / 2:  # pieces too long to share sequences; another round would not help
-            final = packed.drop("_open")
-            return final if done is None else done.union(final)
-        full = packed.where("not _open").drop("_open")
+        left, going_on = packed.where("_open").count(), F.col("_open")
+        if left > count / 2:
+            # Most pieces are too long to share sequences, so new groups would pack them no better.
+            # Only what each group could not fill half goes on.
+            left, going_on = packed.where("_free").count(), F.col("_free")
+        full = packed.where(~going_on).drop("_open", "_free")
         done = full if done is None else done.union(full)
-        rest, count, level = packed.where("_open").select(*kept), left, level + 1
+        rest, count, level = packed.where(going_on).select(*kept), left, level + 1
