@@ -1,12 +1,13 @@
 """Personal data in texts: fixed rules, and a skip-chain random field around them.
 
 The rules find e-mail addresses, IP addresses, card numbers and phone numbers. The
-random field then judges the words that look related, those with a digit or an @.
-Each has a label; potentials tie it to its shape and neighbours, to the label of the
-word before, and, over any distance, to the label of the last word of the same form
-or shape. Messages pass along these links until the labels of a document agree. What
-the rules found is fixed; words that the field is sure about add further spans, such
-as a number repeated elsewhere without its prefix.
+random field then judges what else looks related: numbers, in one or several groups of
+digits, and words with an @. Each has a label; potentials tie it to its shape and the
+word before, to the label of a direct neighbour, and, over any distance, to the label
+of the last one that ends in the same digits or has the same name before its @. Messages
+pass along these links until the labels of a document agree. What the rules found is
+fixed; where the field is sure, it adds further spans, such as a phone number repeated
+elsewhere without its prefix.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ OTHER = len(KINDS)
 LABELS = len(KINDS) + 1
 FEATURES = 4096
 # The field adds a word if its probability of being personal data is at least this.
-SURE = 0.95
+SURE = 0.8
 PASSES = 8
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,by_rule:boolean>>"
 
@@ -38,7 +39,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_CANDIDATE = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+# Words with an @, and numbers with their groups of digits. Neither begins within a word already seen.
+_CANDIDATE = re.compile(r"(?<![^\x20\x09-\x0D@])[^\x20\x09-\x0D@]*+@[^\x20\x09-\x0D]*+|(?:\+|\()?(?<![0-9])[0-9]++(?:[ ().-]{1,2}[0-9]++)*+")
+# Numbers that end in so many equal digits are taken for repeats of each other.
+SAME_DIGITS = 7
 _EDGE = ".,;:!?\"'()[]{}<>|=*#$%&"
 
 Span = tuple[int, int, int]  # start, end, kind
@@ -79,23 +83,36 @@ def _shape(word: str) -> str:
     return re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", shape)[:40]
 
 
+def _features(word: str, before: str) -> list[int]:
+    clues = (f"s{_shape(word)}", f"w{before}", f"l{min(len(word), 24)}", "bias")
+    return [crc32(c.encode("utf-8", "surrogatepass")) % FEATURES for c in clues]
+
+
+def _same(word: str) -> str | None:
+    """What repeats of a number or address have in common, however they are written."""
+    if "@" in word:
+        name = word.split("@")[0].lower()
+        return f"{name}@" if len(name) > 2 else None
+    digits = "".join(c for c in word if c.isdigit())
+    return digits[-SAME_DIGITS:] if len(digits) >= SAME_DIGITS else None
+
+
 class Field:
-    """The candidate words of a text with their features and links."""
+    """The candidates of a text with their features and links."""
 
     def __init__(self, text: str, rules: list[Span]):
-        self.spans, self.features, self.rule = [], [], []
+        self.spans, self.words, self.before, self.rule, self.same = [], [], [], [], []
         self.near: list[tuple[int, int]] = []
         self.far: list[tuple[int, int]] = []
         last: dict[str, int] = {}
         at_rule = 0
         for n, match in enumerate(_CANDIDATE.finditer(text)):
-            word = match[0].strip(_EDGE)
+            word = match[0].strip(_EDGE) if "@" in match[0] else match[0]
             start = match.start() + match[0].find(word) if word else match.start()
             end = start + len(word)
-            shape = _shape(word)
             before = text[max(0, match.start() - 24):match.start()].split()
-            clues = (f"s{shape}", f"w{before[-1].lower() if before else ''}", f"l{min(len(word), 24)}", "bias")
-            self.features.append([crc32(c.encode("utf-8", "surrogatepass")) % FEATURES for c in clues])
+            self.words.append(word)
+            self.before.append(before[-1].lower() if before else "")
             while at_rule < len(rules) and rules[at_rule][1] <= start:
                 at_rule += 1
             kinds = [k for a, b, k in rules[at_rule:at_rule + 4] if a < end and b > start]
@@ -103,10 +120,44 @@ class Field:
             self.spans.append((start, end))
             if n and match.start() - self.spans[n - 1][1] <= 2:
                 self.near.append((n - 1, n))
-            for form in {word.lower(), shape}:
-                if form in last:
-                    self.far.append((last[form], n))
-                last[form] = n
+            self.same.append(_same(word))
+            if self.same[n] is not None:
+                if self.same[n] in last:
+                    self.far.append((last[self.same[n]], n))
+                last[self.same[n]] = n
+        self.features = [_features(w, b) for w, b in zip(self.words, self.before)]
+
+
+def _shortened(word: str) -> str:
+    """The number without its first group of digits, or the address without its last part."""
+    if "@" in word:
+        return word.rpartition(".")[0] or word
+    return re.sub(r"^[+(]*[0-9]{1,4}[ ().-]*", "", word)
+
+
+def _examples(field: Field) -> list[tuple[list[int], int, list[float]]]:
+    """Features, label and counts of linked labels to learn from.
+
+    What the rules found is fixed and needs no learning, and repeats of it have no known
+    label. In their place stands each match in a shortened form: personal if linked to
+    the match, and nothing if it stands alone or repeats a harmless number.
+    """
+    counts = _neighbour_counts(field)
+    known = {s for s, k in zip(field.same, field.rule) if k != OTHER and s is not None}
+    out, plain = [], []
+    for word, before, features, kind, same, links in zip(field.words, field.before, field.features, field.rule, field.same, counts):
+        if kind == OTHER:
+            if same not in known:
+                plain.append((features, OTHER, links.tolist()))
+        elif same is not None:
+            short = _features(_shortened(word), before)
+            for label, linked in ((kind, kind), (OTHER, OTHER), (OTHER, None)):
+                alike = np.zeros(2 * LABELS)
+                alike[:LABELS] = links[:LABELS]
+                if linked is not None:
+                    alike[LABELS + linked] = 1
+                out.append((short, label, alike.tolist()))
+    return out + plain
 
 
 def _neighbour_counts(field: Field) -> np.ndarray:
@@ -156,12 +207,12 @@ def _normal(logs: np.ndarray) -> np.ndarray:
     return p / p.sum(axis=1, keepdims=True)
 
 
-def fit_potentials(docs: DataFrame, id_col: str, text_col: str, max_documents: int = 20_000, steps: int = 150) -> Potentials:
-    """Fit by pseudo-likelihood: every word's label given its features and its neighbours' labels.
+def fit_potentials(docs: DataFrame, id_col: str, text_col: str, max_documents: int = 20_000,
+                   max_examples: int = 20, steps: int = 300) -> Potentials:
+    """Fit by pseudo-likelihood: the label of each example given its features and its neighbours' labels.
 
-    The labels are those of the rules. About ``max_documents`` documents are used,
-    picked by a hash of their ids, with up to 50 candidate words of each; the features
-    of these words are all that reaches the driver.
+    About ``max_documents`` documents are used, picked by a hash of their ids, with up to
+    ``max_examples`` of each, shortened matches first. These are all that reaches the driver.
     """
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,33 +220,38 @@ def fit_potentials(docs: DataFrame, id_col: str, text_col: str, max_documents: i
             out = []
             for text in batch["text"]:
                 if text and (field := Field(text, rule_spans(text))).rule:
-                    out += list(zip(field.features, field.rule, _neighbour_counts(field).tolist()))[:50]
+                    out += _examples(field)[:max_examples]
             yield pd.DataFrame(out, columns=["features", "label", "links"])
 
     share = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) * F.lit(docs.count()) < max_documents * 1_000_000
     seen = (docs.where(share).select(F.col(text_col).alias("text"))
             .mapInPandas(words, "features array<int>, label int, links array<double>").toPandas())
+    return _learn(np.array(seen["features"].tolist(), np.int64).reshape(-1, 4), seen["label"].to_numpy(np.int64),
+                  np.array(seen["links"].tolist(), float).reshape(-1, 2 * LABELS), steps)
+
+
+def _learn(features: np.ndarray, labels: np.ndarray, links: np.ndarray, steps: int) -> Potentials:
     weights = np.zeros((FEATURES + 2 * LABELS, LABELS))
-    if len(seen):
-        features, links = np.array(seen["features"].tolist()), np.array(seen["links"].tolist())
-        truth = np.eye(LABELS)[seen["label"]]
+    if len(labels):
+        truth = np.eye(LABELS)[labels]
         squares = np.full_like(weights, 1e-6)
         for _ in range(steps):
             error = _normal(weights[features].sum(axis=1) + links @ weights[FEATURES:]) - truth
-            slope = 1e-3 * weights
+            slope = 1e-5 * weights
             for k in range(features.shape[1]):
-                np.add.at(slope, features[:, k], error / len(seen))
-            slope[FEATURES:] += links.T @ error / len(seen)
+                np.add.at(slope, features[:, k], error / len(labels))
+            slope[FEATURES:] += links.T @ error / len(labels)
+            # A link says the same whichever end it is read from.
+            pairs = slope[FEATURES:].reshape(2, LABELS, LABELS)
+            pairs += pairs.transpose(0, 2, 1).copy()
             squares += slope ** 2
             weights -= 0.5 * slope / np.sqrt(squares)
-    pairs = weights[FEATURES:].reshape(2, LABELS, LABELS)
-    # A pair's potential is what either end says about the other.
-    near, far = ((p + p.T) / 2 for p in pairs)
+    near, far = weights[FEATURES:].reshape(2, LABELS, LABELS)
     return Potentials(weights[:FEATURES], near, far)
 
 
 def added_spans(text: str, rules: list[Span], potentials: Potentials) -> list[Span]:
-    """Words that the field takes for personal data outside what the rules found."""
+    """Numbers and words that the field takes for personal data outside what the rules found."""
     field = Field(text, rules)
     if not field.rule:
         return []
