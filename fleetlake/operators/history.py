@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import AsOf, ts_lit
@@ -43,6 +44,46 @@ def device_version_changes(dim: DataFrame) -> DataFrame:
     )
 
 
+def _plain(name: str) -> Column:
+    """Without spaces at either end, and ASCII letters in lower case."""
+    return F.translate(F.trim(name), ascii_uppercase, ascii_lowercase).alias(name)
+
+
+def events_by_version(clean: DataFrame) -> DataFrame:
+    """Staging events with the number of the device version they were sent under.
+
+    A version is a run of events of a device, in order of event time and id, that name
+    the same firmware and facility. Runs are found within each hour of a device first,
+    so that no task sorts all events of a busy one; then the runs are joined over hours.
+    """
+    state = ["firmware_version", "facility_id"]
+    events = clean.withColumns({c: _plain(c) for c in ["device_id", *state]}).withColumn("_hour", F.date_trunc("hour", "event_ts"))
+    in_hour = Window.partitionBy("device_id", "_hour").orderBy("event_ts", "event_id")
+    along = Window.partitionBy("device_id").orderBy("_hour", "_run")
+
+    def changes(over: Window) -> Column:
+        now = F.struct(*state)
+        return F.when(now == F.lag(now).over(over), 0).otherwise(1)
+
+    events = events.withColumn("_opens", changes(in_hour)).withColumn("_run", F.sum("_opens").over(in_hour)).drop("_opens")
+    key = ["device_id", "_hour", "_run"]
+    runs = events.select(*key, *state).distinct().withColumn("_opens", changes(along))
+    numbered = runs.select(*key, F.sum("_opens").over(along).alias("version_no"))
+    return events.join(numbered, key).drop("_hour", "_run")
+
+
+def versions_of_events(events: DataFrame) -> DataFrame:
+    """One row per device version of :func:`events_by_version`, with its validity, events and errors."""
+    following = Window.partitionBy("device_id").orderBy("version_no")
+    return (
+        events.groupBy("device_id", "version_no", "firmware_version", "facility_id")
+        .agg(F.min("event_ts").alias("valid_from"), F.count(F.lit(1)).alias("event_count"),
+             F.count_if(F.col("event_type") == "error").alias("error_count"))
+        .withColumn("valid_to", F.lead("valid_from").over(following))
+        .select("device_id", "version_no", "firmware_version", "facility_id", "valid_from", "valid_to", "event_count", "error_count")
+    )
+
+
 def firmware_upgrade_effect(changes: DataFrame, facts: DataFrame, dim: DataFrame,
                             window: timedelta = timedelta(days=7), dim_rows: int | None = None) -> DataFrame:
     """Error rate in the ``window`` before and after each firmware transition, per old and new version.

@@ -19,6 +19,7 @@ from fleetlake.operators.ingest import numeric_value, single_json_object
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 SILENCE = timedelta(minutes=30)
+INCIDENT_GAP = timedelta(minutes=5)
 # Relative standard error of the approximate device counts (5% is five standard errors).
 APPROX_RSD = 0.01
 
@@ -278,6 +279,32 @@ def device_outages(clean: DataFrame, as_of: AsOf, lookback: timedelta = WEEK, si
     )
 
 
+def error_incidents(clean: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFrame:
+    """Storms of errors per device: errors at most ``gap`` apart belong to one incident.
+
+    Errors in the same ``gap``-long slot of time always do, so each slot is first
+    reduced to one row per error code. Only these rows are put in order per device,
+    and their number is bounded by the time covered, not by the errors in a storm.
+    """
+    micros = int(gap.total_seconds() * 1_000_000)
+    slots = (
+        clean.where(_is_error())
+        .groupBy("device_id", F.floor(F.unix_micros("event_ts") / F.lit(micros)).alias("_slot"), "error_code")
+        .agg(F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"), F.count(F.lit(1)).alias("_errors"))
+    )
+    by_slot = Window.partitionBy("device_id").orderBy("_slot")
+    so_far = by_slot.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.max("_last").over(by_slot.rangeBetween(Window.unboundedPreceding, -1))
+    starts = F.min("_first").over(by_slot.rangeBetween(Window.currentRow, Window.currentRow))
+    opens = F.col("_before").isNull() | (F.unix_micros("_starts") - F.unix_micros("_before") > micros)
+    return (
+        slots.withColumns({"_before": before, "_starts": starts})
+        .withColumn("started_at", F.max(F.when(opens, F.col("_starts"))).over(so_far))
+        .groupBy("device_id", "started_at")
+        .agg(F.max("_last").alias("ended_at"), F.sum("_errors").alias("error_count"), F.countDistinct("error_code").alias("code_count"))
+    )
+
+
 def device_metrics_hourly(clean: DataFrame) -> DataFrame:
     """Readings per device, hour and metric: how many, least, greatest and mean.
 

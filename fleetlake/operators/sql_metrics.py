@@ -150,6 +150,19 @@ SELECT device_id, event_ts AS silent_from,
 FROM clean WHERE event_ts >= {_WEEK}
 QUALIFY coalesce(resumed_at, {AS_OF}) - event_ts > INTERVAL 30 MINUTE"""
 
+# Errors of a device at most five minutes apart, as one row.
+ERROR_INCIDENTS_SQL = f"""WITH {RAW_CTE}, {FILTERED_CTE}, {CLEAN_CTE},
+marked AS (
+  SELECT *, coalesce(event_ts - lag(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts) > INTERVAL 5 MINUTE, true) AS opens
+  FROM clean WHERE event_type = 'error'
+),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY device_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS incident FROM marked
+)
+SELECT device_id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*)::BIGINT AS error_count,
+       count(DISTINCT error_code)::BIGINT AS code_count
+FROM numbered GROUP BY device_id, incident"""
+
 # Numbers in metrics_json per device, hour and key.
 DEVICE_METRICS_HOURLY_SQL = f"""WITH {RAW_CTE}, {FILTERED_CTE}, {CLEAN_CTE},
 sent AS (

@@ -112,3 +112,27 @@ SELECT device_id, changed_at, old_firmware, new_firmware, old_facility, new_faci
   FROM stored
   WINDOW w AS (PARTITION BY device_id ORDER BY valid_from, device_sk)
 ) WHERE pos > 1"""
+
+# Runs of events of a device with the same firmware and facility, in order of event time.
+DEVICE_HISTORY_BY_EVENT_TIME_SQL = f"""WITH {RAW_CTE}, {FILTERED_CTE}, {CLEAN_CTE},
+named AS (
+  SELECT lower(trim(device_id, ' ')) AS device_id, lower(trim(firmware_version, ' ')) AS firmware_version,
+         lower(trim(facility_id, ' ')) AS facility_id, event_ts, event_id, event_type
+  FROM clean
+),
+marked AS (
+  SELECT *, coalesce((firmware_version, facility_id) <> (lag(firmware_version) OVER w, lag(facility_id) OVER w), true) AS opens
+  FROM named WINDOW w AS (PARTITION BY device_id ORDER BY event_ts, event_id)
+),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY device_id ORDER BY event_ts, event_id ROWS UNBOUNDED PRECEDING)::BIGINT AS version_no
+  FROM marked
+),
+versions AS (
+  SELECT device_id, version_no, firmware_version, facility_id, min(event_ts) AS valid_from, count(*)::BIGINT AS event_count,
+         count(*) FILTER (WHERE event_type = 'error')::BIGINT AS error_count
+  FROM numbered GROUP BY ALL
+)
+SELECT device_id, version_no, firmware_version, facility_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY device_id ORDER BY version_no) AS valid_to, event_count, error_count
+FROM versions"""

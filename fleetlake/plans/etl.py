@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import EVENT_DATE, AsOf, to_utc, ts_lit
 from fleetlake.functions.sizing import broadcast_if_small
-from fleetlake.operators import health, staging, star
+from fleetlake.operators import health, history, staging, star
 from fleetlake.plans.settings import report_clock
 from fleetlake.schemas import DIM_DEVICES, EVENTS_CLEAN, RAW_EVENTS
 from fleetlake.session import configure, new_work_dir
@@ -43,6 +43,8 @@ EARLY = ("staging", "events_ahead")
 # States that each device reported per day.
 DEVICE_DAYS = ("staging", "device_days")
 DIM_DEVICES_TABLE = ("curated", "dim_devices")
+# Every event with the device version it was sent under.
+EVENT_VERSIONS = ("curated", "fct_event_versions")
 TABLES = (STAGING, ("curated", "dim_facilities"), ("curated", "dim_firmware"), DIM_DEVICES_TABLE, ("curated", "fct_events"), ("curated", "fct_errors"))
 
 
@@ -310,3 +312,12 @@ def run_etl_job(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None)
     stored = read_table(spark, tables_dir, "device_versions")
     run_etl(spark, lake, raw, t, initial_dim=stored)
     return read_audit(spark, lake.audit)
+
+
+def device_history_by_event_time_job(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
+    """Write an event fact that names the device version each event was sent under; return the versions."""
+    configure(spark)
+    lake = Lake(new_work_dir(spark, "device-history"))
+    clean = staging.events_clean(read_table(spark, tables_dir, "raw_events"), report_clock(spark, as_of).as_of)
+    lake.publish(history.events_by_version(clean), *EVENT_VERSIONS)
+    return history.versions_of_events(lake.read(spark, *EVENT_VERSIONS))

@@ -293,6 +293,11 @@ def device_outages_report(spark: SparkSession, tables_dir: str, as_of: AsOf | No
     return metrics.device_outages(events_clean_report(spark, tables_dir, t), t)
 
 
+def error_incidents_report(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
+    """Each storm of errors from one device as a single row, for on-call staff."""
+    return metrics.error_incidents(events_clean_report(spark, tables_dir, as_of))
+
+
 def device_metrics_hourly_report(spark: SparkSession, tables_dir: str, as_of: AsOf | None = None) -> DataFrame:
     """Number, range and mean of every reading per device, hour and metric."""
     return metrics.device_metrics_hourly(events_clean_report(spark, tables_dir, as_of))

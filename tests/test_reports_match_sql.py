@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetlake.operators import sql_health, sql_metrics, sql_quality, sql_staging, sql_star
-from fleetlake.plans import reports
+from fleetlake.plans import etl, reports
 from tests.conftest import assert_same_rows
 
 # name: (report job, DuckDB statement, columns whose order the result fixes)
@@ -42,6 +42,8 @@ CASES = {
     "firmware_upgrade_effect": (reports.firmware_upgrade_effect_report, sql_metrics.FIRMWARE_UPGRADE_EFFECT_SQL,
                                 ["old_firmware", "new_firmware"]),
     "device_outages": (reports.device_outages_report, sql_metrics.DEVICE_OUTAGES_SQL, None),
+    "error_incidents": (reports.error_incidents_report, sql_metrics.ERROR_INCIDENTS_SQL, None),
+    "device_history_by_event_time": (etl.device_history_by_event_time_job, sql_star.DEVICE_HISTORY_BY_EVENT_TIME_SQL, None),
     "device_metrics_hourly": (reports.device_metrics_hourly_report, sql_metrics.DEVICE_METRICS_HOURLY_SQL, None),
     "raw_partition_sizes": (reports.raw_partition_sizes_report, sql_quality.RAW_PARTITION_SIZES_SQL, None),
     "reconcile_counts": (reports.reconcile_counts_report, sql_health.RECONCILE_COUNTS_SQL, None),
