@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from fleetlake.llm.common import blocks, prepare, save, text_bytes, window_hashes, word_hashes
 
 # Texts of fewer words, or with more than half their words in repeated runs, always fail.
+# A language and length needs so many documents for a band of its own.
+MIN_CLASS = 10
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # A measure may stray from the median of its like by this many median deviations ...
@@ -133,18 +135,29 @@ def rate_documents(docs: DataFrame, text_col: str = "text", lang_col: str | None
 
 
 def with_verdict(measured: DataFrame, family: Column) -> DataFrame:
-    """Add ``kept`` to measured rows, by the bands of their family and length (in doublings)."""
+    """Add ``kept`` to measured rows, by the bands of their family and length (in doublings).
+
+    Where fewer than ``MIN_CLASS`` documents share both, the band is that of the whole
+    family, and for a family as small, that of all documents. So no document is
+    measured against itself alone, unless the table holds nothing else.
+    """
     keyed = measured.withColumn("_family", family).withColumn("_length", F.floor(F.log2(F.col("n_words") + 1)))
-    key = ["_family", "_length"]
-    fit = keyed.where(~F.col("base_failed"))
-    middle = save(fit.groupBy(key).agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_mid") for m in MEASURES]), "middles")
-    bands = save(fit.join(F.broadcast(middle), key).groupBy(key).agg(
-        *[F.first(f"{m}_mid").alias(f"{m}_mid") for m in MEASURES],
+    key, at = ["_family", "_length"], ["_level", "_of", "_long"]
+    levels = F.explode(F.array(*[F.struct(F.lit(n).alias("_level"), of.alias("_of"), long.cast("long").alias("_long"))
+                                 for n, (of, long) in enumerate([(F.col("_family"), F.col("_length")), (F.col("_family"), F.lit(-1)), (F.lit(""), F.lit(-1))])]))
+    fit = keyed.where(~F.col("base_failed")).select(*MEASURES, levels.alias("_at")).select(*MEASURES, "_at.*")
+    middle = save(fit.groupBy(at).agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_mid") for m in MEASURES]), "middles")
+    bands = save(fit.join(F.broadcast(middle), at).groupBy(at).agg(
+        F.count(F.lit(1)).alias("_documents"), *[F.first(f"{m}_mid").alias(f"{m}_mid") for m in MEASURES],
         *[F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_mid")), 0.5, 1000).alias(f"{m}_dev") for m in MEASURES]), "bands")
+    band = F.struct(*[f"{m}_{what}" for m in MEASURES for what in ("mid", "dev")])
+    large = bands.where((F.col("_documents") >= MIN_CLASS) | (F.col("_level") == 2))
+    chosen = (keyed.select(key).distinct().select(*key, levels.alias("_at")).select(*key, "_at.*").join(F.broadcast(large), at)
+              .groupBy(key).agg(F.min_by(band, "_level").alias("_band")).select(*key, "_band.*"))
     width = {m: F.greatest(F.lit(SLACK[m]), DEVIATIONS * F.col(f"{m}_dev")) for m in MEASURES}
     off = {m: F.col(m) - F.col(f"{m}_mid") for m in MEASURES}
     inside = ((off["chars_per_token"] >= -width["chars_per_token"]) & (off["byte_share"] <= width["byte_share"])
               & (off["token_entropy"] >= -width["token_entropy"]))
-    return (keyed.join(F.broadcast(bands), key, "left")
+    return (keyed.join(F.broadcast(chosen), key, "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
             .select(*measured.columns, "kept"))
