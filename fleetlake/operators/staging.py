@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import AsOf, ts_lit, to_utc, utc_date_text, utc_hour_text
-from fleetlake.functions.sizing import spread_for_cpu
 from fleetlake.schemas import CLEAN_COLUMNS, RAW_EVENT_COLUMNS, REQUIRED_FIELDS
 
 # Columns that must be non-null in staging (the required wire fields).
@@ -55,20 +54,17 @@ def clean_order() -> list[Column]:
 def dedupe_earliest(events: DataFrame, key: str = "event_id") -> DataFrame:
     """One row per ``key``: the first in :func:`clean_order`.
 
-    Written as ``row_number() == 1`` so Catalyst inserts a partial group limit
-    before the shuffle; only one candidate per key and map task is exchanged.
+    Rows are dealt by key before they are sorted. Few events have copies, so sorting
+    each split of the input first, to drop some copies early, would save next to nothing and
+    take memory for a whole split, which unpacks to many times its size.
     """
     w = Window.partitionBy(key).orderBy(*clean_order())
-    return events.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return events.repartition(key).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def events_clean(raw: DataFrame, as_of: AsOf, max_skew: timedelta = MAX_CLOCK_SKEW) -> DataFrame:
-    """The staging table: valid raw rows, one per ``event_id``, earliest copy first.
-
-    The first-copy sort runs map-side too, so a raw input arriving in fewer
-    splits than there are cores is spread over all of them first.
-    """
-    return dedupe_earliest(spread_for_cpu(filter_valid_events(raw, as_of, max_skew)))
+    """The staging table: valid raw rows, one per ``event_id``, earliest copy first."""
+    return dedupe_earliest(filter_valid_events(raw, as_of, max_skew))
 
 
 def merge_into_staging(staging: DataFrame, slice_rows: DataFrame, as_of: AsOf,

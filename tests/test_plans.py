@@ -64,3 +64,10 @@ def test_reports_read_stored_staging_and_only_the_days_of_their_window(spark, sm
     plan = _plan(reports.device_health_report(spark, small_tables))
     assert "raw_events" not in plan and "report-staging" in plan
     assert any("PartitionFilters" in line and "event_date" in line and ">=" in line for line in plan.splitlines())
+
+
+def test_events_are_dealt_by_id_before_they_are_sorted(spark, small_tables):
+    """Sorting the splits of the input first takes memory for a whole split."""
+    plan = staging.events_clean(read_table(spark, small_tables, "raw_events"), AS_OF)._jdf.queryExecution().executedPlan().toString()
+    before_the_shuffle = plan[plan.index("Exchange"):]
+    assert "Sort" in plan and "Sort" not in before_the_shuffle and "WindowGroupLimit" not in before_the_shuffle
