@@ -10,6 +10,8 @@ applies, in the order of :data:`fleetlake.schemas.REJECT_REASONS`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +105,13 @@ def _metric_value(x: Column) -> Column:
 
 def numeric_value(x: Column) -> Column:
     """A JSON number as a double; NULL for anything else, and for numbers too large for a double."""
-    return F.when(_schema(x).rlike(NUMERIC_VARIANT), _metric_value(x))
+    number = F.try_variant_get(x, "$", "double")
+    return F.when(_schema(x).rlike(NUMERIC_VARIANT) & (F.abs(number) < float("inf")), number)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def single_json_object(text: Column) -> Column:
@@ -114,11 +122,13 @@ def single_json_object(text: Column) -> Column:
     the hash out of its place. The strict parser rejects single quotes, NaN and
     repeated keys.
     """
-    mark = F.md5(text.cast("binary"))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    alone = (F.try_variant_get(wrapped, "$[1]", "string") == mark) & _schema(first).startswith("OBJECT<")
-    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
+    def fields(mark: Column) -> Column:
+        wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+        # Only an object can be read as a map.
+        return _once(wrapped, lambda w: F.when(F.try_variant_get(w, "$[1]", "string") == mark,
+                                               F.try_variant_get(w, "$[0]", "map<string,variant>")))
+
+    return _once(F.md5(text.cast("binary")), fields)
 
 
 def parse_events(decoded: DataFrame) -> DataFrame:

@@ -311,12 +311,14 @@ def device_metrics_hourly(clean: DataFrame) -> DataFrame:
     Each key of ``metrics_json`` with a finite JSON number is a reading. Anything else
     is passed over, and so is text that is not exactly one JSON object.
     """
+    # The optimiser repeats the parse in filters of its own before a plain explode, and repeats
+    # the value in a filter on it. So texts without readings are dropped after counting.
     sent = clean.select("device_id", hour_bucket("event_ts").alias("hour_bucket"),
-                        F.explode(single_json_object(F.col("metrics_json"))).alias("metric", "_sent"))
+                        F.explode_outer(single_json_object(F.col("metrics_json"))).alias("metric", "_sent"))
     return (
         sent.withColumn("_value", numeric_value(F.col("_sent")))
-        .where(F.col("_value").isNotNull())
         .groupBy("device_id", "hour_bucket", "metric")
-        .agg(F.count(F.lit(1)).alias("readings"), F.min("_value").alias("min_value"), F.max("_value").alias("max_value"),
+        .agg(F.count("_value").alias("readings"), F.min("_value").alias("min_value"), F.max("_value").alias("max_value"),
              F.avg("_value").alias("mean_value"))
+        .where("readings > 0")
     )

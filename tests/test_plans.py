@@ -6,7 +6,7 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from fleetlake.operators import ingest, staging, star
+from fleetlake.operators import ingest, metrics, staging, star
 from fleetlake.plans import reports
 from fleetlake.sources.tables import read_table
 
@@ -71,3 +71,9 @@ def test_events_are_dealt_by_id_before_they_are_sorted(spark, small_tables):
     plan = staging.events_clean(read_table(spark, small_tables, "raw_events"), AS_OF)._jdf.queryExecution().executedPlan().toString()
     before_the_shuffle = plan[plan.index("Exchange"):]
     assert "Sort" in plan and "Sort" not in before_the_shuffle and "WindowGroupLimit" not in before_the_shuffle
+
+
+def test_metrics_are_parsed_once_per_event(spark, small_tables):
+    clean = read_table(spark, small_tables, "raw_events").withColumnRenamed("timestamp", "event_ts")
+    plan = metrics.device_metrics_hourly(clean)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.count("parse_json") == 1
