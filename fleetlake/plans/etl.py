@@ -96,6 +96,13 @@ class StagingChange:
     days: set[str]
 
 
+def better_copies(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming rows that come before the stored copy of their event; of equal copies the stored one stays."""
+    both = stored.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
+    first = F.row_number().over(Window.partitionBy("event_id").orderBy(*staging.clean_order(), "_new"))
+    return both.withColumn("_first", first).where("_first = 1 and _new").select(*incoming.columns)
+
+
 def upsert_staging(spark: SparkSession, lake: Lake, new_rows: DataFrame, as_of: AsOf) -> StagingChange | None:
     """Merge new raw rows into staging; returns what changed, or None if nothing did.
 
@@ -110,20 +117,21 @@ def upsert_staging(spark: SparkSession, lake: Lake, new_rows: DataFrame, as_of:
     ids = broadcast_if_small(incoming.select("event_id"), rows=incoming.count())
     days_of = lambda rows: {str(r[0]) for r in rows.select(EVENT_DATE).distinct().collect()}
 
+    # Few incoming events have a stored copy. Only these are compared as whole rows; all others are new.
     index = lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN).select("event_id", EVENT_DATE)
-    found_in = days_of(index.join(ids, "event_id", "left_semi"))
-    stored = lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN, days=found_in).join(ids, "event_id", "left_semi")
-    # Of equal copies the stored one stays, so repeats change nothing.
-    both = stored.withColumn("_new", F.lit(False)).unionByName(with_day(incoming).withColumn("_new", F.lit(True)))
-    first = F.row_number().over(Window.partitionBy("event_id").orderBy(*staging.clean_order(), "_new"))
-    winners = both.withColumn("_first", first).where("_first = 1 and _new").drop("_first", "_new").checkpoint(eager=True)
-    winner_ids = broadcast_if_small(winners.select("event_id"))
-    replaced = stored.join(winner_ids, "event_id", "left_semi").select(*winners.columns).checkpoint(eager=True)
+    known = index.join(ids, "event_id", "left_semi").checkpoint(eager=True)
+    known_ids = broadcast_if_small(known.select("event_id"))
+    stored = lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN, days=days_of(known)).join(known_ids, "event_id", "left_semi")
+    incoming = with_day(incoming)
+    better = better_copies(stored, incoming.join(known_ids, "event_id", "left_semi").select(*incoming.columns)).checkpoint(eager=True)
+    better_ids = broadcast_if_small(better.select("event_id"))
+    winners = incoming.join(known_ids, "event_id", "left_anti").select(*incoming.columns).unionByName(better)
+    replaced = stored.join(better_ids, "event_id", "left_semi").select(*winners.columns).checkpoint(eager=True)
     days = days_of(winners.unionByName(replaced))
     if days:
         # A table that is not kept by day yet is written as a whole this once.
         whole = lake.day_list(spark, *STAGING) is None
-        kept = lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN, days=None if whole else days).join(winner_ids, "event_id", "left_anti")
+        kept = lake.read_days(spark, *STAGING, schema=EVENTS_CLEAN, days=None if whole else days).join(better_ids, "event_id", "left_anti")
         merged = kept.select(*winners.columns).unionByName(winners)
         lake.publish_days(merged.select(*EVENTS_CLEAN.names), *STAGING, replace=None if whole else days)
     hold_back_early_rows(spark, lake, new_rows, as_of)

@@ -124,3 +124,13 @@ def test_rows_held_back_by_an_earlier_run_count_once_they_are_due(spark):
     assert etl.read_fact(spark, lake, "fct_events").count() == 1
     etl.run_incremental_etl(spark, lake, _raw(spark), datetime(2026, 3, 9, 12) - timedelta(hours=1))
     assert etl.read_fact(spark, lake, "fct_events").count() == 2
+
+
+def test_only_events_with_a_stored_copy_are_compared(spark, monkeypatch):
+    lake, compared = _lake(), []
+    etl.rebuild_staging(spark, lake, _raw(spark, _event(1, 13), _event(2, 13, minute=5)), EARLIER)
+    compare = etl.better_copies
+    monkeypatch.setattr(etl, "better_copies", lambda stored, incoming: compared.extend(r.event_id for r in incoming.collect()) or compare(stored, incoming))
+    etl.upsert_staging(spark, lake, _raw(spark, _event(2, 13, minute=1), _event(3, 14), _event(4, 14)), LATER)
+    assert compared == ["ev-2"]
+    assert {(r.event_id, r.event_ts.minute) for r in lake.read(spark, *etl.STAGING).collect()} == {("ev-1", 0), ("ev-2", 1), ("ev-3", 0), ("ev-4", 0)}
