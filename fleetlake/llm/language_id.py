@@ -12,14 +12,14 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import prepare, save
+from fleetlake.llm.common import blocks, prepare, save
 
 # Letters in a row; digits, punctuation and markup say nothing about the language.
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -29,6 +29,8 @@ SLICE = 48
 UNCOVERED = 1e-7
 # Memory that a task may fill with the scores of words before it starts afresh.
 REMEMBERED_BYTES = 48 << 20
+# New words scored together.
+WORDS_AT_ONCE = 10_000
 UNDETERMINED = "und"
 
 
@@ -56,18 +58,31 @@ def words_of(text: str | None) -> Counter:
     return words
 
 
-def forward(word: str, table: dict[str, tuple[float, ...]], languages: int, longest: int) -> list[float]:
-    """Log probability of a word in each language, summed over its segmentations."""
-    none = (UNCOVERED,) * languages
-    reached = [[1.0] * languages]
-    for end in range(1, len(word) + 1):
-        total = [a * b for a, b in zip(reached[end - 1], table.get(word[end - 1:end], none))]
-        for start in range(max(0, end - longest), end - 1):
-            piece = table.get(word[start:end])
-            if piece:
-                total = [t + a * b for t, a, b in zip(total, reached[start], piece)]
+def forward(words: Sequence[str], place: dict[str, int], probability: np.ndarray, longest: int) -> np.ndarray:
+    """Log probability of each word in each language, summed over its segmentations.
+
+    ``probability`` has a row per piece, found by ``place``, and a last row of zeros. All words
+    advance together, one character at a time, in order of length.
+    """
+    order = sorted(range(len(words)), key=lambda i: -len(words[i]))
+    ordered = [words[i] for i in order]
+    sizes = np.array([len(w) for w in ordered])
+    languages, none = probability.shape[1], len(probability) - 1
+    out = np.empty((len(words), languages))
+    reached = [np.ones((len(words), languages))]
+    for end in range(1, int(sizes.max(initial=0)) + 1):
+        alive = ordered[:np.count_nonzero(sizes >= end)]
+        total = np.zeros((len(alive), languages))
+        for start in (end - 1, *range(max(0, end - longest), end - 1)):
+            found = np.array([place.get(w[start:end], none) for w in alive])
+            used = probability[found]
+            if start == end - 1:
+                used[found == none] = UNCOVERED
+            total += reached[start][:len(alive)] * used
         reached.append(total)
-    return np.log(reached[-1]).tolist()
+        ended = np.flatnonzero(sizes[:len(alive)] == end)
+        out[np.array(order)[ended]] = total[ended]
+    return np.log(out)
 
 
 def _expected_use(word: str, probability: dict[str, float], longest: int) -> list[tuple[str, float]]:
@@ -152,27 +167,28 @@ def identify(docs: DataFrame, languages: list[str], table: dict[str, tuple[float
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names, pieces = shared.value
+        place = {piece: i for i, piece in enumerate(pieces)}
+        probability = np.array([*pieces.values(), (0.0,) * len(names)])
         memory: dict[str, tuple[float, ...]] = {}
         # An entry takes some 230 bytes, and 32 more for each language.
         remembered = REMEMBERED_BYTES // (230 + 32 * len(names))
         for texts in batches:
-            out = []
-            for text in texts:
-                words = words_of(text)
-                if not words or not names:
-                    out.append((UNDETERMINED, 0.0))
-                    continue
+            texts, out = texts.fillna("").tolist(), []
+            for lo, hi in blocks(texts):
+                found = [words_of(text) for text in texts[lo:hi]]
                 if len(memory) > remembered:
                     memory.clear()
-                rows = []
-                for word in words:
-                    row = memory.get(word)
-                    if row is None:
-                        row = memory[word] = tuple(forward(word, pieces, len(names), longest))
-                    rows.append(row)
-                total = np.fromiter(words.values(), float, len(words)) @ np.array(rows)
-                best = int(total.argmax())
-                out.append((names[best], float(1 / np.exp(total - total[best]).sum())))
+                new = list({w for words in found for w in words if w not in memory}) if names else []
+                for i in range(0, len(new), WORDS_AT_ONCE):
+                    part = new[i:i + WORDS_AT_ONCE]
+                    memory.update(zip(part, map(tuple, forward(part, place, probability, longest).tolist())))
+                for words in found:
+                    if not words or not names:
+                        out.append((UNDETERMINED, 0.0))
+                        continue
+                    total = np.fromiter(words.values(), float, len(words)) @ np.array([memory[w] for w in words])
+                    best = int(total.argmax())
+                    out.append((names[best], float(1 / np.exp(total - total[best]).sum())))
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
