@@ -21,10 +21,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_ARROW_BATCH = 256
 # Characters hashed at once; a longer text is hashed whole, on its own.
 BLOCK_CHARS = 1 << 19
+# Written files collect this many bytes in memory before they go to disk.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Session settings of the corpus jobs: the library's own, and small Arrow batches.
+    """Session settings of the corpus jobs: the library's own, and small batches of rows.
 
     Python workers on this machine also find the package where the session found it;
     on other machines it has to be installed or shipped with the job.
@@ -32,6 +34,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     configure(spark)
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_ARROW_BATCH))
+    # A batch of the usual 4,096 texts fills arrays of tens of MB, for which executors keep enlarging their heap.
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(ROWS_PER_ARROW_BATCH))
     return spark
 
 
@@ -46,7 +50,7 @@ def save(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage: later jobs read files that outlive any executor.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
