@@ -22,12 +22,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import prepare, save
+from fleetlake.llm.common import blocks, prepare, save, span_hashes, text_bytes
 
 PIECES_PER_GROUP = 20_000
 END = 0
-# Words remembered by a task before its memory starts afresh: some 200 bytes each, 60 MB in all.
-REMEMBERED = 300_000
+# Words remembered by a task before its memory starts afresh: some 35 bytes each, 35 MB in all.
+REMEMBERED = 1_000_000
+# Lower-case letters, then punctuation or nothing: two runs that are tokenised on their own.
+LETTERS_AND_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 def _plain(text: str) -> str:
@@ -48,30 +50,76 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         # Marks such as an end-of-text sign have ids of their own, wherever a text spells them out.
         self.marks = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)", re.IGNORECASE)
-        self.known: dict[str, bytes] = {}
+        # Letters need no normalising and no pattern to split them, so the model takes many words as one text.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with an empty memory: sorted hashes of words, and where the ids of each lie."""
+        self.hashes, self.starts, self.sizes = (np.empty(0, t) for t in (np.uint64, np.int64, np.int64))
+        self.ids = np.empty(0, "<u2")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit little-endian integers, with an end mark."""
-        words = [[] if self.marks.search(text) else _plain(text).replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = {w for found in words for w in found if w not in self.known}
-        # A full stop or comma after a letter is a token of its own.
-        stopped = {w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
-        bare = [w for w in (new - stopped) | {w[:-1] for w in stopped} | {".", ","} if w not in self.known]
-        for word, ids in zip(bare, self.tokenizer.encode_batch_fast(bare, add_special_tokens=False)):
-            self.known[word] = np.array(ids.ids, "<u2").tobytes()
-        for word in stopped:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        end = np.array([END], "<u2").tobytes()
-        known = self.known
-        return [np.frombuffer(b"".join([known[w] for w in found]) + end, "<u2").astype("<u4") if found else self._whole(text)
-                for text, found in zip(texts, words)]
+        out: list[np.ndarray] = []
+        for lo, hi in blocks(texts):
+            marked = {i for i in range(lo, hi) if self.marks.search(texts[i])}
+            ids, bounds = self._by_word(["" if i in marked else _plain(texts[i]) for i in range(lo, hi)])
+            out += [self._whole(texts[i]) if i in marked else np.append(ids[start:end], END).astype("<u4")
+                    for i, start, end in zip(range(lo, hi), bounds, bounds[1:])]
+        return out
+
+    def _by_word(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        """The ids of all texts, put together from those of their words, and where each text's begin."""
+        data, text_at, space = text_bytes(texts)
+        edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
+        words, first, word = np.unique(span_hashes(data, starts, ends, fold_case=False), return_index=True, return_inverse=True)
+        if len(self.hashes) > REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self.hashes, words)
+        new = np.ones(len(words), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != words[inside]
+        if new.any():
+            raw = data.tobytes()
+            found = self._ids_of([raw[s:e].decode() for s, e in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
+            self.hashes = np.insert(self.hashes, at[new], words[new])
+            self.starts = np.insert(self.starts, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes = np.insert(self.sizes, at[new], sizes)
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u2")])
+            at = np.searchsorted(self.hashes, words)
+        sizes = self.sizes[at][word]
+        until = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(self.starts[at][word] - until[:-1], sizes) + np.arange(until[-1])
+        return self.ids[places], until[np.searchsorted(starts, text_at)].tolist()
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """Ids of different words. Those of letters are read as one text, which takes a fraction of the time."""
+        spelled = [found.groups() if (found := LETTERS_AND_MARKS.fullmatch(w)) else ("", w) for w in words]
+        letters = list({first for first, _ in spelled if first})
+        ids = np.array(self.letters.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u2")
+        ends = (2 * np.flatnonzero(self.ends_word[ids]) + 2).tolist()
+        if len(ends) != len(letters):  # the tokens don't tell where a word ends
+            return [np.array(e.ids, "<u2").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        data, known = ids.tobytes(), {"": b""}
+        known.update((word, data[start:end]) for word, start, end in zip(letters, [0, *ends], ends))
+        others = list({rest for _, rest in spelled if rest not in known})
+        for rest, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[rest] = np.array(found.ids, "<u2").tobytes()
+        return [known[first] + known[rest] for first, rest in spelled]
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, END], "<u4")
@@ -103,7 +151,7 @@ def tokenize_pieces(docs: DataFrame, capacity: int, tokenizer: str | None = None
                     part = ids[start:start + capacity]
                     out.append((doc, piece, start, len(part), part.tobytes()))
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
-        words.known.clear()
+        words.forget()
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
         run, "doc_id long, piece int, start long, length long, ids binary")

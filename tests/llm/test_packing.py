@@ -1,5 +1,6 @@
 """The local search of sequence packing, and packing in several groups."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -41,3 +42,28 @@ def test_groups_leave_one_small_sequence(spark, monkeypatch):
         fills[r.sequence_id] = r.offset + r.length
     assert max(fills.values()) <= 100
     assert sum(2 * f <= 100 for f in fills.values()) <= 1
+
+
+def test_ids_put_together_from_words_are_those_of_the_whole_text():
+    """The texts are made up; they mix letters, marks, digits, rare spaces and special signs."""
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["", "  ", "It's DON'T a's!? 3.14, x,y. (z)", "É éa, naïve—dash x²", "a <|endoftext|> b",
+             "café's ok! ok, ok.", "abc def\x85g\r\nj\x0bk", "x" * 3000 + " end.", "ΑΣ UPPER"]
+    for _ in range(2):  # the second time, all words are remembered
+        for text, ids in zip(texts, words.encode(texts)):
+            assert ids.tolist() == [*words.tokenizer.encode(text, add_special_tokens=False).ids, packing.END]
+
+
+def test_new_words_of_letters_are_tokenised_together():
+    """Reading each word on its own took most of the time. The words are made up."""
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole, single = words.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, batch, **how):
+            single.extend(batch)
+            return whole.encode_batch_fast(batch, **how)
+
+    words.tokenizer = Recorder()
+    words.encode(["nerhanwh tioouly, elhanwh.", "tioouly nerhanly! 7"])
+    assert sorted(single) == ["!", ",", ".", "7"]
