@@ -130,21 +130,22 @@ def merge_changes(dim: DataFrame, opened: DataFrame, run_at: AsOf, rows: int) ->
     ``opened`` holds the run's new versions with their keys. Equal to
     :func:`fleetlake.operators.star.scd2_merge` with absent devices kept, for
     a batch holding only states that differ from the device's current row: each
-    batch device's current row closes at ``run_at`` and its new row opens.
+    batch device's current row closes at ``run_at`` and its new row opens. The
+    dimension is read once and, unless very many devices changed, not shuffled.
     """
     at = ts_lit(run_at)
-    ids = broadcast_if_small(opened.select("device_id"), rows=rows)
-    touched = dim.join(ids, "device_id", "left_semi")
-    closed = touched.select(
+    changed = broadcast_if_small(opened.select("device_id", F.lit(True).alias("_changed")), rows=rows)
+    closes = F.col("is_current") & F.col("_changed").isNotNull()
+    stored = dim.join(changed, "device_id", "left").select(
         "device_sk", "device_id", "firmware_version", "facility_id", "valid_from",
-        F.when(F.col("is_current"), at).otherwise(F.col("valid_to")).alias("valid_to"),
-        F.lit(False).alias("is_current"),
+        F.when(closes, at).otherwise(F.col("valid_to")).alias("valid_to"),
+        (F.col("is_current") & ~closes).alias("is_current"),
     )
     new_rows = opened.select(
         "device_sk", "device_id", "firmware_version", "facility_id", at.alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
     )
-    return dim.join(ids, "device_id", "left_anti").unionByName(closed).unionByName(new_rows)
+    return stored.unionByName(new_rows)
 
 
 def replay_hourly_etl(spark: SparkSession, lake: Lake, raw: DataFrame, first_run: AsOf = REPLAY_FIRST_RUN,
@@ -162,15 +163,16 @@ def replay_hourly_etl(spark: SparkSession, lake: Lake, raw: DataFrame, first_run
     changes = device_state_changes(raw, first, last_run)
     order = F.concat(F.lpad(F.col("k").cast("string"), 12, "0"), F.col("device_id"))
     keyed = with_dense_index(changes.withColumn("_order", order), "_order", "device_sk").drop("_order")
-    keyed = keyed.checkpoint(eager=True)
-    sizes = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n")).orderBy("k")
+    # One folder per run, so that a run reads its own changes only.
+    folder = new_work_dir(spark, "replay-changes")
+    keyed.withColumn("run", F.col("k")).hint("rebalance", "run").write.partitionBy("run").parquet(folder)
+    sizes = spark.read.schema(keyed.schema).parquet(folder).groupBy("k").agg(F.count(F.lit(1)).alias("n")).orderBy("k")
     for k, n in ((int(r["k"]), int(r["n"])) for r in sizes.collect()):
         run_at: datetime = first + timedelta(hours=k)
         dim = lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
-        merged = merge_changes(dim, keyed.where(F.col("k") == k).drop("k"), run_at, n)
-        # Small results end in one file, large ones in several of a good size.
-        merged = merged.hint("rebalance")
-        lake.publish(merged, *DIM_DEVICES_TABLE)
+        opened = spark.read.schema(keyed.schema).parquet(f"{folder}/run={k}").drop("k")
+        # Each split of the old version is written as one file; small files share a split.
+        lake.publish(merge_changes(dim, opened, run_at, n), *DIM_DEVICES_TABLE)
     return lake.read(spark, *DIM_DEVICES_TABLE, schema=DIM_DEVICES)
 
 

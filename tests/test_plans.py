@@ -4,6 +4,7 @@ evaluation, and hot-key operators aggregate map-side."""
 from __future__ import annotations
 
 import io
+import tempfile
 from contextlib import redirect_stdout
 
 from fleetlake.operators import ingest, metrics, staging, star
@@ -77,3 +78,15 @@ def test_metrics_are_parsed_once_per_event(spark, small_tables):
     clean = read_table(spark, small_tables, "raw_events").withColumnRenamed("timestamp", "event_ts")
     plan = metrics.device_metrics_hourly(clean)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("parsejson") + plan.count("parse_json") == 1
+
+
+def test_a_replayed_run_reads_the_dimension_once_and_does_not_shuffle_it(spark):
+    from fleetlake.plans.replay import merge_changes
+    from fleetlake.schemas import DIM_DEVICES
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([], DIM_DEVICES).write.parquet(f"{folder}/dim")
+    opened = spark.createDataFrame([(1, "d", "1.0", "f")], "device_sk long, device_id string, firmware_version string, facility_id string")
+    merged = merge_changes(spark.read.schema(DIM_DEVICES).parquet(f"{folder}/dim"), opened, "2026-03-02T01:05:00Z", 1)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "hashpartitioning" not in plan
