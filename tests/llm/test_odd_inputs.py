@@ -14,7 +14,7 @@ WORD_REPORTS = [queries.phrase_collocations, queries.spelling_variants_of_words]
 CLASHING = ["size", "score", "kept", "shard", "slot", "file", "piece", "length", "ids", "lang_pred", "spans", "target",
             "toxic", "n_words", "component_id", "learned", "token", "word", "n", "offset", "_group", "_size", "old_shard", "passes", "quality", "form", "chunk"]
 TEXTS = [None, "", " \t\n ", "one", "7 7 7", " ", "Ünïcode \U0001f600 text", "the same text twice, word for word", "the same text twice, word for word",
-         "word " * 30_000, "x" * 60_000, "4111 1111 1111 1111 and +1 (555) 010-9999 and a@b.example and 10.0.0.1"]
+         "observatory and observatory", "word " * 30_000, "x" * 60_000, "4111 1111 1111 1111 and +1 (555) 010-9999 and a@b.example and 10.0.0.1"]
 
 
 def write_tables(spark, source, folder, texts):
