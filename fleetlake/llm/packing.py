@@ -308,12 +308,13 @@ def _join_small(bins: list[list[int]], lengths: list[int], capacity: int) -> lis
     return out + [small] if small else out
 
 
-def _packer(capacity: int, length_col: str, columns: list[str], level: int, last: bool):
-    """Packs one group. Sequences with room stay open unless this is the last round; ``_free`` marks
-    those of them that are at most half full, of which a group has one at most."""
+def _packer(capacity: int, level: int, last: bool):
+    """Packs the lengths of one group. Sequences with room stay open unless this is the last round; ``_free``
+    marks those of them that are at most half full, of which a group has one at most."""
 
     def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        lengths = group[length_col].tolist()
+        group = group.sort_values("_piece", ignore_index=True)
+        lengths = group["_length"].tolist()
         bins = improve(best_fit(lengths, capacity), lengths, capacity)
         sequence, offset, open_, free = (np.zeros(len(group), t) for t in (np.int64, np.int64, bool, bool))
         for n, members in enumerate(bins):
@@ -323,34 +324,39 @@ def _packer(capacity: int, length_col: str, columns: list[str], level: int, last
                 at += lengths[i]
             open_[members] = not last and at < capacity
             free[members] = not last and 2 * at <= capacity
-        return group[columns].assign(sequence_id=sequence, offset=offset, _open=open_, _free=free)
+        return group[["_piece", "_length"]].assign(sequence_id=sequence, offset=offset, _open=open_, _free=free)
 
     return run
 
 
 def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` (the place in the sequence) to pieces of 1 to ``capacity`` tokens."""
-    spark = prepare(pieces.sparkSession)
+    """Add ``sequence_id`` and ``offset`` (the place in the sequence) to pieces of 1 to ``capacity`` tokens.
+
+    Only numbers and lengths of pieces are dealt into groups. The pieces themselves, with
+    their tokens, meet their places in one join at the end.
+    """
+    prepare(pieces.sparkSession)
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    rest = save(pieces.select(*kept), "pieces")
-    schema = spark.createDataFrame([], rest.schema).withColumns(
-        {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "_open": F.lit(True), "_free": F.lit(True)}).schema
+    stored = save(pieces.select(*kept, F.monotonically_increasing_id().alias("_piece")), "pieces")
+    rest = stored.select("_piece", F.col(length_col).alias("_length"))
     done, level, count = None, 0, rest.count()
     while True:
         groups = max(1, math.ceil(count / PIECES_PER_GROUP))
         last = groups == 1
 
-        deal = F.pmod(F.xxhash64(F.lit(level), F.monotonically_increasing_id()), F.lit(groups)).alias("_group")
-        packed = rest.withColumn("_group", deal).groupBy("_group").applyInPandas(_packer(capacity, length_col, kept, level, last), schema)
+        deal = F.pmod(F.xxhash64(F.lit(level), "_piece"), F.lit(groups)).alias("_group")
+        # A group takes seconds to pack but few bytes, so the number of tasks is set by groups and not by size.
+        packed = rest.select("*", deal).repartition(2 * groups, "_group").groupBy("_group").applyInPandas(
+            _packer(capacity, level, last), "_piece long, _length int, sequence_id long, offset long, _open boolean, _free boolean")
         if last:
-            final = packed.drop("_open", "_free")
-            return final if done is None else done.union(final)
+            places = packed if done is None else done.union(packed)
+            return stored.join(places.select("_piece", "sequence_id", "offset").hint("shuffle_hash"), "_piece").drop("_piece")
         packed = save(packed, "packed")
         left, going_on = packed.where("_open").count(), F.col("_open")
         if left > count / 2:
             # Most pieces are too long to share sequences, so new groups would pack them no better.
             # Only what each group could not fill half goes on.
             left, going_on = packed.where("_free").count(), F.col("_free")
-        full = packed.where(~going_on).drop("_open", "_free")
+        full = packed.where(~going_on)
         done = full if done is None else done.union(full)
-        rest, count, level = packed.where(going_on).select(*kept), left, level + 1
+        rest, count, level = packed.where(going_on).select("_piece", "_length"), left, level + 1

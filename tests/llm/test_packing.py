@@ -67,3 +67,24 @@ def test_new_words_of_letters_are_tokenised_together():
     words.tokenizer = Recorder()
     words.encode(["nerhanwh tioouly, elhanwh.", "tioouly nerhanly! 7"])
     assert sorted(single) == ["!", ",", ".", "7"]
+
+
+def test_tokens_stay_out_of_the_groups(spark, monkeypatch):
+    """Groups that held the tokens of 20,000 pieces took hundreds of MB."""
+    sizes = spark.sparkContext.accumulator(0)
+    packer = packing._packer
+
+    def measured(*how):
+        run = packer(*how)
+
+        def pack_group(key, group):
+            sizes.add(int(group.memory_usage(deep=True).sum()))
+            return run(key, group)
+
+        return pack_group
+
+    monkeypatch.setattr(packing, "_packer", measured)
+    pieces = spark.range(100).select("id", F.lit(40).alias("length"), F.repeat(F.lit("x"), 10_000).cast("binary").alias("ids"))
+    rows = packing.pack(pieces, 100).collect()
+    assert len(rows) == 100 and all(len(r.ids) == 10_000 for r in rows)
+    assert 0 < sizes.value < 100 * 100
