@@ -94,12 +94,13 @@ def write_days(rows: DataFrame, table_root: str, clustered: bool = False) -> dic
     """Write rows by their ``event_date`` and return which write holds each of the days found.
 
     Nothing refers to the files yet: they become part of the table with the next version.
-    ``clustered`` rows lie by day already and are written as they are.
+    ``clustered`` rows lie by day already and are written as they are. Days are stored for
+    long and copied from table to table, so they are packed tighter than Spark does by default.
     """
     spark, write = rows.sparkSession, uuid4().hex
     rows = rows if clustered else rows.hint("rebalance", EVENT_DATE)
     root = f"{table_root.rstrip('/')}/data/{WRITE}={write}"
-    rows.write.partitionBy(EVENT_DATE).parquet(root)
+    rows.write.option("compression", "zstd").partitionBy(EVENT_DATE).parquet(root)
     fs, p = _path(spark, root)
     names = (status.getPath().getName() for status in fs.listStatus(p))
     return {name.partition("=")[2]: write for name in names if name.startswith(f"{EVENT_DATE}=")}

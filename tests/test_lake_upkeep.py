@@ -14,7 +14,7 @@ from fleetlake.operators import health, ingest, sql_health
 from fleetlake.plans import catalog, etl, redrive, reports
 from fleetlake.schemas import ENVELOPES, INGEST_METRICS
 from fleetlake.sources import lake as lakes
-from fleetlake.sources import retention
+from fleetlake.sources import day_tables, retention
 from fleetlake.sources.tables import read_raw_events, read_table
 from tests.conftest import assert_same_rows
 
@@ -137,3 +137,12 @@ def test_dead_letter_backlog(spark, mid_tables, odd_tables):
     for tables in (mid_tables, odd_tables):
         assert_same_rows(reports.dead_letter_backlog_report(spark, tables), tables, sql_health.DEAD_LETTER_BACKLOG_SQL, ["sample_ts"])
     assert health.dead_letter_backlog(spark.createDataFrame([], INGEST_METRICS)).count() == 0
+
+
+def test_stored_days_take_less_room_than_plain_parquet(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("event_id"), F.to_date(F.lit("2026-03-09")).alias("event_date"))
+    rows.write.partitionBy("event_date").parquet(f"{tmp_path}/plain")
+    day_tables.write_days(rows, f"{tmp_path}/table", clustered=True)
+    plain, stored = (sum(f.stat().st_size for f in (tmp_path / d).rglob("*.parquet")) for d in ("plain", "table"))
+    assert stored < 0.8 * plain
+    assert spark.read.parquet(f"{tmp_path}/table/data").select("event_id").distinct().count() == 20_000
