@@ -7,8 +7,9 @@ densification). Groups of bins form bands; texts that agree on a band share a
 bucket. A bucket proposes a star, each member with one hub, so the number of
 pairs grows with the members and not with their square. Every proposed pair is
 confirmed on the full shingle sets, once. Buckets whose members the confirmed links
-leave in different groups propose further stars, with other hubs, until a turn adds
-no link. Hubs that have met everyone leave their bucket, so later turns are small.
+leave in different groups propose further stars, with other hubs, as long as that
+leaves them with clearly fewer groups. So a bucket takes part in few turns, however
+many members it has. Hubs that have met everyone leave their bucket.
 
 Texts that still share a bucket but no group may have a long passage in common and
 little else. They are compared by their rarest shingles: similar texts must agree on
@@ -31,6 +32,8 @@ from fleetlake.llm.common import blocks, mix, prepare, save, shingle_set, word_h
 _ATTEMPTS = 64
 # Members of a bucket that meet all its others in one turn, after the first turn.
 HUBS = 4
+# A bucket has further turns while each leaves it with at most this share of its groups.
+SHRINKING = 0.75
 # Shingles are counted in so many slots; shingles that share a slot count together.
 SLOTS = 1 << 20
 
@@ -249,9 +252,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
 
     links = tried = None
+    settled = []
+    members = members.withColumn("groups", F.lit(None).cast("long"))
     turn = 0
     while True:
-        hubs = save(_hubs(members, turn), "hubs")
+        mixed = save(_hubs(members, turn), "hubs")
+        hubs = mixed.where("goes_on").select("bucket", "hubs", "groups")
+        settled.append(members.join(mixed.where("not goes_on"), "bucket", "left_semi").select("bucket", "id", "component"))
         pairs = _star_pairs(members, hubs, percent)
         if not turn:  # most groups are whole once each document is linked to the hub it shares most buckets with
             pairs = pairs.groupBy("b", "group_b").agg(F.max(F.struct("shared", "a", "group_a")).alias("top")).select("top.*", "b", "group_b")
@@ -261,9 +268,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
         new = save(confirmed_links(pairs, texts, words, percent)
                    .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), "confirmed")
-        members = members.join(hubs, "bucket")
+        members = members.drop("groups").join(hubs, "bucket")
         if turn:  # a hub has met everyone in its bucket
             members = members.where(~F.array_contains("hubs.id", F.col("id")))
+        else:  # one hub alone does not tell whether a bucket's groups belong together
+            members = members.withColumn("groups", F.lit(None).cast("long"))
         members = members.drop("hubs")
         if not new.isEmpty():
             links = new if links is None else links.union(new)
@@ -275,18 +284,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         turn += 1
 
     # Hubs that leave have met everyone; the others in buckets of several groups have not.
+    labels = None if links is None else connected_components(links)
+    for part in settled:
+        members = members.select("bucket", "id", "component").union(part)
+    if labels is not None:
+        members = _relabel(members, labels.select(F.col("id").alias("a"), F.col("component").alias("to")), "component")
     members = save(members, "buckets")
-    apart = save(members.join(_hubs(members, turn).select("bucket"), "bucket", "left_semi").select("id", "component").distinct(), "apart")
+    several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = save(members.join(several, "bucket", "left_semi").select("id", "component").distinct(), "apart")
     if not apart.isEmpty():
         unmet = save(texts.join(apart, "id"), "unmet")
         pairs = save(possible_pairs(save(rarest_shingles(unmet, words, percent), "shingles"), percent), "pairs")
         new = save(confirmed_links(pairs, unmet, words, percent)
                    .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), "confirmed")
-        links = new if links is None else links.union(new)
+        if not new.isEmpty():
+            labels = connected_components(new if links is None else links.union(new))
 
     of_set = sets.select("set_key", F.col("first_id").alias("id"))
-    if links is not None:
-        of_set = of_set.join(connected_components(links), "id", "left")
+    if labels is not None:
+        of_set = of_set.join(labels, "id", "left")
     else:
         of_set = of_set.withColumn("component", F.col("id"))
     of_set = save(of_set.select("set_key", F.coalesce("component", "id").alias("component")), "groups")
@@ -297,16 +313,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _hubs(members: DataFrame, turn: int) -> DataFrame:
-    """The ``hubs`` of every ``bucket`` with members of several groups.
+    """The ``hubs`` of every ``bucket`` with members of several groups, how many ``groups``, and whether it ``goes_on``.
 
     The first turn takes each bucket's smallest id, which copies share over all their
-    buckets; later turns take a few members in an order of their own.
+    buckets; later turns take a few members in an order of their own. A bucket does not
+    go on if the turn before (which left its count in ``groups``) joined few of its groups.
     """
     orders = [F.xxhash64(F.lit(turn * HUBS + k), "id") for k in range(HUBS)] if turn else [F.col("id")]
-    first = [F.min(F.struct(o.alias("order"), "id", "n_shingles", "component")) for o in orders]
-    plain = [F.struct(h["id"].alias("id"), h["n_shingles"].alias("n_shingles"), h["component"].alias("component")) for h in first]
-    return (members.groupBy("bucket").agg(F.array_distinct(F.array(*plain)).alias("hubs"), (F.min("component") < F.max("component")).alias("mixed"))
-            .where("mixed").drop("mixed"))
+    names = [f"hub{k}" for k in range(len(orders))]
+    first = [F.min(F.struct(o.alias("order"), "id", "n_shingles", "component")).alias(name) for o, name in zip(orders, names)]
+    by_group = members.groupBy("bucket", "component").agg(F.min("groups").alias("before"), *first)
+    plain = [F.struct(h["id"].alias("id"), h["n_shingles"].alias("n_shingles"), h["component"].alias("component")) for h in map(F.min, names)]
+    return (by_group.groupBy("bucket").agg(F.array_distinct(F.array(*plain)).alias("hubs"), F.count(F.lit(1)).alias("groups"), F.min("before").alias("before"))
+            .where("groups > 1").withColumn("goes_on", F.coalesce(F.col("groups") <= SHRINKING * F.col("before"), F.lit(True))).drop("before"))
 
 
 def _star_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
